@@ -11,12 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans import basics, reports
+from blotter.plans import basics, estimates, events, jobs, models, places, quality, reports, trends, updates
+from blotter.plans import validation
 from blotter.plans.typing import dedupe_incident_rows as _dedupe
 from blotter.plans.typing import normalize_incidents as _normalize
 from blotter.plans.typing import read_typed_table, write_typed_table
 from blotter.session import job_folder
 from blotter.sources import tables
+from blotter.sources.sinks import write_table
+from blotter.streaming import feeds
 
 
 def raw_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,3 +151,279 @@ def python_function_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pyspark.sql import types as T
     raw = raw_incidents(spark, tables_dir).select("PdId", "Time")
     return basics.python_function_column(raw, "Time", basics.time_to_hour, T.StringType(), name="hour_label")
+
+
+# --- quality and dictionaries ------------------------------------------------------------
+
+def validate_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate every row id; write typed valid rows and quarantined rows; return the verdicts."""
+    checked = validation.validate_incidents(
+        raw_incidents(spark, tables_dir), tables.offense_codes(spark, tables_dir), tables.districts(spark, tables_dir))
+    folder = job_folder(spark, "validation")
+    write_table(checked, f"{folder}/checked")
+    stored = spark.read.parquet(f"{folder}/checked")
+    clean, quarantine = validation.split_validated(stored)
+    write_typed_table(clean, f"{folder}/clean")
+    write_table(quarantine, f"{folder}/quarantine")
+    return validation.validation_result(stored)
+
+
+def distinct_incidents_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.distinct_incidents_by_category(raw_incidents(spark, tables_dir))
+
+
+def multi_offense_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.multi_offense_incidents(raw_incidents(spark, tables_dir))
+
+
+def category_pairs_in_incident(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.category_pairs_in_incident(raw_incidents(spark, tables_dir))
+
+
+def canonical_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.canonical_categories(raw_incidents(spark, tables_dir))
+
+
+def offense_code_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.offense_code_mismatch(raw_incidents(spark, tables_dir), tables.offense_codes(spark, tables_dir))
+
+
+def offense_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.offense_code_counts(raw_incidents(spark, tables_dir), tables.offense_codes(spark, tables_dir))
+
+
+def incidents_by_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    typed = quality.typed_with_offense_code(raw_incidents(spark, tables_dir))
+    return quality.incidents_by_severity(typed, tables.offense_codes(spark, tables_dir))
+
+
+def weekday_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.weekday_mismatch(typed_incidents(spark, tables_dir))
+
+
+def data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.data_quality_summary(raw_incidents(spark, tables_dir))
+
+
+def resolution_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.resolution_rate_by_category(raw_incidents(spark, tables_dir))
+
+
+def arrest_rate_district_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.arrest_rate_district_year(typed_incidents(spark, tables_dir))
+
+
+def top_address_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.top_address_hotspots(raw_incidents(spark, tables_dir))
+
+
+def density_grid_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.density_grid_counts(raw_incidents(spark, tables_dir))
+
+
+# --- places ------------------------------------------------------------------------------
+
+def assign_district_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.assign_district_by_location(raw_incidents(spark, tables_dir), tables.districts(spark, tables_dir))
+
+
+def coordinate_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.coordinate_outliers(raw_incidents(spark, tables_dir), tables.districts(spark, tables_dir))
+
+
+def district_mismatch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.district_mismatch_counts(raw_incidents(spark, tables_dir), tables.districts(spark, tables_dir))
+
+
+def incidents_per_capita(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.incidents_per_capita(raw_incidents(spark, tables_dir), tables.districts(spark, tables_dir))
+
+
+def kmeans_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    points = models.hotspot_points(raw_incidents(spark, tables_dir), tables.districts(spark, tables_dir))
+    return models.kmeans_hotspots(spark, points, k=8)
+
+
+# --- trends ------------------------------------------------------------------------------
+
+def yearly_category_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.yearly_category_trend(typed_incidents(spark, tables_dir))
+
+
+def monthly_yoy_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.monthly_yoy_change(typed_incidents(spark, tables_dir))
+
+
+def cumulative_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.cumulative_monthly_counts(typed_incidents(spark, tables_dir))
+
+
+def daily_counts_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.daily_counts_filled(typed_incidents(spark, tables_dir))
+
+
+def rolling_district_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.rolling_district_daily(typed_incidents(spark, tables_dir), tables.districts(spark, tables_dir))
+
+
+def anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.anomaly_days(typed_incidents(spark, tables_dir), tables.districts(spark, tables_dir))
+
+
+def day_hour_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.day_hour_matrix(typed_incidents(spark, tables_dir))
+
+
+def category_hour_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.category_hour_pivot(typed_incidents(spark, tables_dir))
+
+
+def top_categories_per_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.top_categories_per_district(typed_incidents(spark, tables_dir))
+
+
+def district_year_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.district_year_rank(typed_incidents(spark, tables_dir))
+
+
+def district_peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.district_peak_hour(typed_incidents(spark, tables_dir))
+
+
+def holiday_vs_ordinary_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.holiday_vs_ordinary_hours(typed_incidents(spark, tables_dir))
+
+
+def rollup_district_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.rollup_district_category(raw_incidents(spark, tables_dir))
+
+
+def cube_year_district_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.cube_year_district_category(typed_incidents(spark, tables_dir))
+
+
+def monthly_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.monthly_count_forecast(typed_incidents(spark, tables_dir), tables.districts(spark, tables_dir))
+
+
+def category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.category_classifier(spark, typed_incidents(spark, tables_dir))
+
+
+# --- events in space and time ------------------------------------------------------------
+
+def near_repeat_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.near_repeat_pairs(raw_incidents(spark, tables_dir))
+
+
+def address_incident_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.address_incident_sessions(raw_incidents(spark, tables_dir))
+
+
+# --- estimates ---------------------------------------------------------------------------
+
+def approx_distinct_incidents_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_distinct_incidents_by_district(raw_incidents(spark, tables_dir))
+
+
+def approx_top_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_top_addresses(raw_incidents(spark, tables_dir))
+
+
+def approx_daily_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_daily_count_quantiles(typed_incidents(spark, tables_dir),
+                                                  tables.districts(spark, tables_dir))
+
+
+def approx_update_lag_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_update_lag_percentiles(tables.incident_updates(spark, tables_dir))
+
+
+def stratified_sample_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.stratified_sample_by_district(dedupe_incident_rows(spark, tables_dir))
+
+
+# --- the update feed ---------------------------------------------------------------------
+
+def _merged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return updates.merge_incident_updates(raw_incidents(spark, tables_dir), tables.incident_updates(spark, tables_dir))
+
+
+def merge_incident_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the feed into the incident rows and write the merged table (a rerun rewrites it identically)."""
+    path = f"{job_folder(spark, 'merged_incidents')}"
+    write_table(_merged(spark, tables_dir), path)
+    return spark.read.parquet(path)
+
+
+def resolution_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = job_folder(spark, "resolution_history")
+    write_table(updates.resolution_history(tables.incident_updates(spark, tables_dir)), path)
+    return spark.read.parquet(path)
+
+
+def open_cases_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return updates.open_cases_by_district(raw_incidents(spark, tables_dir), _merged(spark, tables_dir))
+
+
+def reclassification_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return updates.reclassification_counts(raw_incidents(spark, tables_dir), _merged(spark, tables_dir))
+
+
+def update_to_resolution_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return updates.update_to_resolution_hours(raw_incidents(spark, tables_dir),
+                                              tables.incident_updates(spark, tables_dir))
+
+
+# --- streaming over the stored tables ----------------------------------------------------
+
+def _stream_source(tables_dir: str, name: str) -> str:
+    # A glob names the one file as a stream source (a plain file path is not accepted).
+    path = tables.table_path(tables_dir, name)
+    return path[:-1] + "[" + path[-1] + "]"
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+
+
+def stream_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = job_folder(spark, "update_windows")
+    _run(feeds.start_update_windows(spark, _stream_source(tables_dir, tables.INCIDENT_UPDATES),
+                                    f"{folder}/counts", f"{folder}/late", f"{folder}/checkpoint"))
+    return feeds.read_window_counts(spark, f"{folder}/counts")
+
+
+def stream_late_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = job_folder(spark, "update_windows")
+    _run(feeds.start_update_windows(spark, _stream_source(tables_dir, tables.INCIDENT_UPDATES),
+                                    f"{folder}/counts", f"{folder}/late", f"{folder}/checkpoint"))
+    return feeds.read_late_updates(spark, f"{folder}/late")
+
+
+def stream_dedupe_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = job_folder(spark, "update_dedupe")
+    _run(feeds.start_update_dedupe(spark, _stream_source(tables_dir, tables.INCIDENT_UPDATES),
+                                   f"{folder}/out", f"{folder}/checkpoint"))
+    return spark.read.parquet(f"{folder}/out")
+
+
+def stream_running_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = job_folder(spark, "category_totals")
+    _run(feeds.start_category_totals(spark, _stream_source(tables_dir, tables.INCIDENT_REPORTS),
+                                     f"{folder}/out", f"{folder}/checkpoint"))
+    return feeds.read_latest_totals(spark, f"{folder}/out")
+
+
+def stream_incident_updates_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = job_folder(spark, "update_upserts")
+    _run(feeds.start_update_upserts(spark, _stream_source(tables_dir, tables.INCIDENT_UPDATES),
+                                    f"{folder}/changes", f"{folder}/checkpoint"))
+    base = updates.report_base(raw_incidents(spark, tables_dir))
+    return feeds.read_upserted_table(spark, base, f"{folder}/changes")
+
+
+# --- the whole report --------------------------------------------------------------------
+
+def incident_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.incident_report_run(spark, raw_incidents(spark, tables_dir), job_folder(spark, "report"))

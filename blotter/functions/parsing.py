@@ -55,9 +55,9 @@ def decimal_number(text: Column | str) -> Column:
 
 
 def exact_decimal(text: Column | str) -> Column:
-    """The same numbers as :func:`decimal_number`, kept exact as decimal(38, 18)."""
+    """The same numbers as :func:`decimal_number`, kept exact as decimal(30, 12)."""
     text = _col(text)
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("decimal(38,18)"))
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("decimal(30,12)"))
 
 
 def row_id(text: Column | str) -> Column:
