@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from blotter.plans.typing import normalize_incidents
 from blotter.plans.updates import apply_folded, fold_updates, refold
 from blotter.schema import RAW_SCHEMA, UPDATES_SCHEMA
-from blotter.sources.export_csv import CSV_OPTIONS
+from blotter.sources.export_csv import CSV_READ_OPTIONS
 
 # How far out of order arrivals may be before copies are treated as too old.
 ARRIVAL_SLACK = "1 hour"
@@ -215,7 +215,7 @@ def start_csv_ingest(spark: SparkSession, watch_folder: str, table_path: str, ch
     so a file whose header does not match fails instead of binding columns by
     position.
     """
-    reader = (spark.readStream.schema(RAW_SCHEMA).options(**CSV_OPTIONS)
+    reader = (spark.readStream.schema(RAW_SCHEMA).options(**CSV_READ_OPTIONS)
               .option("enforceSchema", "false"))
     if trigger.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", trigger.max_files_per_trigger)
