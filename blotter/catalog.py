@@ -163,7 +163,7 @@ def validate_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_table(checked, f"{folder}/checked")
     stored = spark.read.parquet(f"{folder}/checked")
     clean, quarantine = validation.split_validated(stored)
-    write_typed_table(clean, f"{folder}/clean")
+    write_typed_table(clean, f"{folder}/clean", cluster=True)
     write_table(quarantine, f"{folder}/quarantine")
     return validation.validation_result(stored)
 

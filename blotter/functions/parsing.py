@@ -92,17 +92,28 @@ def is_placeholder_point(lon: Column, lat: Column) -> Column:
     return (lon == F.lit(PLACEHOLDER_LON)) & (lat == F.lit(PLACEHOLDER_LAT))
 
 
+def epoch_minutes(date_text: Column | str, time_text: Column | str) -> Column:
+    """Minutes since 1970-01-01 00:00 of a strict date plus a strict ``HH:mm`` time; else null."""
+    return F.unix_date(strict_date(date_text)).cast("bigint") * 1440 + strict_minute_of_day(time_text)
+
+
+def minutes_to_timestamp(minutes: Column | str) -> Column:
+    """Timestamp without time zone for a count of minutes since 1970-01-01 00:00."""
+    return F.expr(f"timestampadd(MINUTE, {_sql(minutes)}, TIMESTAMP_NTZ'1970-01-01 00:00:00')")
+
+
+def _sql(c: Column | str) -> str:
+    if isinstance(c, str):
+        return f"`{c}`"
+    raise TypeError("pass a column name")
+
+
 def incident_timestamp(date_text: Column | str, time_text: Column | str) -> Column:
     """Timestamp (no time zone) of a strict date plus a strict ``HH:mm`` time; else null."""
     date = strict_date(date_text)
     minutes = strict_minute_of_day(time_text)
-    return F.when(
-        date.isNotNull() & minutes.isNotNull(),
-        F.make_timestamp_ntz(
-            F.year(date), F.month(date), F.dayofmonth(date),
-            (minutes / 60).cast("int"), minutes % 60, F.lit(0),
-        ),
-    )
+    return F.when(date.isNotNull() & minutes.isNotNull(),
+                  F.to_timestamp_ntz(date) + F.make_dt_interval(mins=minutes))
 
 
 def starts_with_arrest(resolution: Column | str) -> Column:

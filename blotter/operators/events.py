@@ -12,27 +12,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def count_close_pairs(events: DataFrame, keys: list[str], t: str, within: int) -> DataFrame:
-    """Per group of ``keys``: unordered pairs of events with ``|t1 - t2| <= within``.
+def count_close_pairs_between_groups(events: DataFrame, key: str, group: str, t: str, within: int) -> DataFrame:
+    """Per ``key``: unordered pairs of events with ``|t1 - t2| <= within`` and different ``group`` values.
 
-    ``t`` is an integer time (e.g. minutes). Buckets are ``within + 1`` wide,
-    so pairs inside one bucket always qualify and are counted as
-    ``m * (m - 1) / 2``. Pairs across neighbouring buckets are counted by a
-    range window over each bucket plus a copy of the previous bucket's events.
+    One shuffle on ``(key, bucket)`` serves every window: for each event, the
+    events of the previous bucket within reach (all, and those of its own
+    group) and the size of its bucket (all, and its own group). Pairs inside
+    a bucket are ``(m^2 - sum m_g^2) / 2``; pairs across buckets are summed
+    per event. Nothing is paired explicitly.
     """
     width = within + 1
-    ev = events.select(*keys, F.col(t).alias("__t")).withColumn("__b", F.floor(F.col("__t") / width))
-    inside = ev.groupBy(*keys, "__b").agg(F.count(F.lit(1)).alias("__m")) \
-        .select(*keys, (F.col("__m") * (F.col("__m") - 1) / 2).cast("bigint").alias("__p"))
-    own = ev.withColumn("__prev", F.lit(0))
-    shifted = ev.withColumn("__b", F.col("__b") + 1).withColumn("__prev", F.lit(1))
-    both = own.unionByName(shifted)
-    w = Window.partitionBy(*keys, "__b").orderBy("__t").rangeBetween(-within, 0)
-    cross = both.withColumn("__c", F.sum("__prev").over(w)).where(F.col("__prev") == 0) \
-        .select(*keys, F.col("__c").cast("bigint").alias("__p"))
-    # Equal times from the previous bucket cannot occur (buckets are disjoint), so the
-    # window counts exactly the earlier-bucket events at most ``within`` before.
-    return inside.unionByName(cross).groupBy(*keys).agg(F.sum("__p").alias("n_pairs"))
+    bucket = F.floor(F.col(t) / width)
+    # Each event appears in its own bucket and, as a "previous" copy, in the next one.
+    copies = F.explode(F.array(
+        F.struct(bucket.alias("b"), F.lit(0).alias("prev")),
+        F.struct((bucket + 1).alias("b"), F.lit(1).alias("prev")),
+    )).alias("__c")
+    both = events.select(key, group, F.col(t).alias("__t"), copies) \
+        .select(key, group, "__t", F.col("__c.b").alias("__b"), F.col("__c.prev").alias("__prev")) \
+        .repartition(key, "__b")
+    reach = (-within, 0)
+    w_all = Window.partitionBy(key, "__b").orderBy("__t").rangeBetween(*reach)
+    w_grp = Window.partitionBy(key, "__b", group).orderBy("__t").rangeBetween(*reach)
+    own_rows = F.lit(1) - F.col("__prev")
+    scored = both.select(
+        key, "__prev",
+        (F.sum("__prev").over(w_all) - F.sum("__prev").over(w_grp)).alias("__cross"),
+        (F.sum(own_rows).over(Window.partitionBy(key, "__b"))
+         - F.sum(own_rows).over(Window.partitionBy(key, "__b", group))).alias("__in"),
+    ).where(F.col("__prev") == 0)
+    per_key = scored.groupBy(key).agg(F.sum("__cross").alias("__cross"), F.sum("__in").alias("__in"))
+    return per_key.select(key, (F.col("__cross") + F.col("__in") / 2).cast("bigint").alias("n_pairs"))
 
 
 def sessionize(events: DataFrame, key: str, t: str, gap: int, bucket: int, extra: list[str]) -> DataFrame:

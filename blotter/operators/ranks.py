@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.session import shared_folder
+
 # Sketch accuracy; its rank error is at most n / ACCURACY.
 ACCURACY = 100_000
 
@@ -33,7 +35,10 @@ def kth_smallest(df: DataFrame, keys: list[str], value: str, q: float, out_col:
     if not 0.0 < q <= 1.0:
         raise ValueError("q must be in (0, 1]")
     delta = 3.0 / ACCURACY
-    vals = df.select(*keys, F.col(value).alias("__v")).where(F.col("__v").isNotNull())
+    shared_folder(df.sparkSession)
+    # The values are read three times; a reliable checkpoint (in the shared
+    # checkpoint folder) computes the upstream plan once and cuts its lineage.
+    vals = df.select(*keys, F.col(value).alias("__v")).where(F.col("__v").isNotNull()).checkpoint(eager=True)
     pct = F.array(F.lit(max(0.0, q - delta)), F.lit(min(1.0, q + delta)))
     bounds = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),

@@ -6,33 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import parsing as P
-from blotter.operators.events import count_close_pairs, sessionize
+from blotter.operators.events import count_close_pairs_between_groups, sessionize
 
 
 def address_events(raw: DataFrame) -> DataFrame:
     """Distinct (incident, address, minute) events; rows without address or a strict date and time drop out.
 
-    ``t`` counts minutes since 1970-01-01 (no time zone).
+    ``t`` counts minutes since 1970-01-01 00:00 (no time zone).
     """
-    ts = P.incident_timestamp("Date", "Time")
     rows = raw.select(F.col("IncidntNum").alias("incident_id"), F.col("Address").alias("address"),
-                      ts.alias("ts")).where(F.col("address").isNotNull() & F.col("ts").isNotNull())
-    return rows.distinct().withColumn(
-        "t", (F.expr("timestampdiff(MINUTE, TIMESTAMP_NTZ'1970-01-01 00:00:00', ts)")).cast("bigint"))
+                      P.epoch_minutes("Date", "Time").alias("t"))
+    return rows.where(F.col("address").isNotNull() & F.col("t").isNotNull()).distinct()
 
 
 def near_repeat_pairs(raw: DataFrame, minutes: int = 60) -> DataFrame:
     """Pairs of different incidents at the same address within ``minutes`` of each other, per address.
 
-    All close pairs at an address, minus the close pairs that share an
-    incident number, both counted without forming pairs.
+    Pairs are counted per (address, time bucket) without being formed, so a
+    busy address spreads over as many tasks as it has active hours.
     """
     ev = address_events(raw)
-    every = count_close_pairs(ev, ["address"], "t", minutes)
-    same = count_close_pairs(ev, ["address", "incident_id"], "t", minutes) \
-        .groupBy("address").agg(F.sum("n_pairs").alias("same"))
-    out = every.join(same, "address", "left").select(
-        "address", (F.col("n_pairs") - F.coalesce("same", F.lit(0))).cast("bigint").alias("n_pairs"))
+    out = count_close_pairs_between_groups(ev, "address", "incident_id", "t", minutes)
     return out.where(F.col("n_pairs") > 0)
 
 
@@ -55,11 +49,14 @@ GROUP BY 1
 def address_incident_sessions(raw: DataFrame, gap_minutes: int = 120) -> DataFrame:
     """Bursts of incidents per address separated by quiet gaps longer than ``gap_minutes``."""
     ev = address_events(raw)
-    tagged = sessionize(ev, "address", "t", gap_minutes, bucket=1440, extra=["incident_id", "ts"])
-    return tagged.groupBy("address", "session_start").agg(
-        F.min("ts").alias("s"), F.max("ts").alias("session_end"),
+    tagged = sessionize(ev, "address", "t", gap_minutes, bucket=1440, extra=["incident_id"])
+    sessions = tagged.groupBy("address", "session_start").agg(
+        F.max("t").alias("end"),
         F.count(F.lit(1)).alias("n_events"), F.count_distinct("incident_id").alias("n_incidents"),
-    ).select("address", F.col("s").alias("session_start"), "session_end", "n_events", "n_incidents")
+    )
+    return sessions.select(
+        "address", P.minutes_to_timestamp("session_start").alias("session_start"),
+        P.minutes_to_timestamp("end").alias("session_end"), "n_events", "n_incidents")
 
 
 ADDRESS_INCIDENT_SESSIONS_SQL = """

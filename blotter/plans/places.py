@@ -80,3 +80,66 @@ FROM districts d LEFT JOIN (
   SELECT upper(regexp_replace(PdDistrict, '^\\s+|\\s+$', '', 'g')) AS district, count(*) AS n
   FROM incident_reports GROUP BY 1) c ON c.district = d.district
 """
+
+
+# Reference SQL (DuckDB) for the point-in-polygon lookup: crossing number over the
+# polygon edges plus an exact on-edge test; the smallest containing district_id wins.
+_LOCATED_SQL = r"""
+edges AS (
+  SELECT district_id, district, boundary[i] AS a, boundary[(i % len(boundary)) + 1] AS c
+  FROM (SELECT *, unnest(range(1, len(boundary) + 1)) AS i FROM districts)),
+hits AS (
+  SELECT p.k, e.district_id, e.district,
+         sum(CASE WHEN ((e.a.lat > p.lat) <> (e.c.lat > p.lat))
+                   AND p.lon < (e.c.lon - e.a.lon) * (p.lat - e.a.lat) / (e.c.lat - e.a.lat) + e.a.lon
+                  THEN 1 ELSE 0 END) AS crossings,
+         bool_or((e.c.lon - e.a.lon) * (p.lat - e.a.lat) = (e.c.lat - e.a.lat) * (p.lon - e.a.lon)
+                 AND p.lon BETWEEN least(e.a.lon, e.c.lon) AND greatest(e.a.lon, e.c.lon)
+                 AND p.lat BETWEEN least(e.a.lat, e.c.lat) AND greatest(e.a.lat, e.c.lat)) AS on_edge
+  FROM pts p JOIN edges e ON p.lon IS NOT NULL AND p.lat IS NOT NULL
+  GROUP BY 1, 2, 3),
+located AS (
+  SELECT k, arg_min(district, district_id) AS located_district FROM hits
+  WHERE crossings % 2 = 1 OR on_edge GROUP BY 1)
+"""
+
+_DECIMAL = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'"
+
+ASSIGN_DISTRICT_BY_LOCATION_SQL = f"""
+WITH pts AS (
+  SELECT DISTINCT CAST(PdId AS BIGINT) AS k, PdDistrict AS stated,
+         CASE WHEN regexp_full_match(X, {_DECIMAL}) THEN CAST(X AS DOUBLE) END AS lon,
+         CASE WHEN regexp_full_match(Y, {_DECIMAL}) THEN CAST(Y AS DOUBLE) END AS lat
+  FROM incident_reports),
+{_LOCATED_SQL}
+SELECT p.k AS pd_id, p.stated AS stated_district, l.located_district FROM pts p LEFT JOIN located l USING (k)
+"""
+
+COORDINATE_OUTLIERS_SQL = f"""
+WITH pts AS (
+  SELECT DISTINCT CAST(PdId AS BIGINT) AS k, X, Y,
+         CASE WHEN regexp_full_match(X, {_DECIMAL}) THEN CAST(X AS DOUBLE) END AS lon,
+         CASE WHEN regexp_full_match(Y, {_DECIMAL}) THEN CAST(Y AS DOUBLE) END AS lat
+  FROM incident_reports),
+{_LOCATED_SQL}
+SELECT * FROM (
+  SELECT p.k AS pd_id, p.X, p.Y,
+         CASE WHEN p.X IS NULL OR p.Y IS NULL THEN 'missing'
+              WHEN p.lon IS NULL OR p.lat IS NULL THEN 'unparsable'
+              WHEN p.lon = -120.5 AND p.lat = 90.0 THEN 'placeholder'
+              WHEN l.located_district IS NULL THEN 'outside' END AS reason
+  FROM pts p LEFT JOIN located l USING (k))
+WHERE reason IS NOT NULL
+"""
+
+DISTRICT_MISMATCH_COUNTS_SQL = f"""
+WITH pts AS (
+  SELECT row_number() OVER () AS k, upper(regexp_replace(PdDistrict, '^\\s+|\\s+$', '', 'g')) AS stated,
+         CASE WHEN regexp_full_match(X, {_DECIMAL}) THEN CAST(X AS DOUBLE) END AS lon,
+         CASE WHEN regexp_full_match(Y, {_DECIMAL}) THEN CAST(Y AS DOUBLE) END AS lat
+  FROM incident_reports),
+{_LOCATED_SQL}
+SELECT p.stated, l.located_district AS located,
+       coalesce(p.stated = l.located_district, false) AS agrees, count(*) AS n
+FROM pts p LEFT JOIN located l USING (k) GROUP BY 1, 2, 3
+"""

@@ -59,8 +59,16 @@ def dedupe_incident_rows(raw: DataFrame) -> DataFrame:
     return normalize_incidents(distinct_rows(raw.select(*RAW_COLUMNS)))
 
 
-def write_typed_table(typed: DataFrame, path: str) -> None:
-    """Write the typed table in year/month folders, replacing any earlier run."""
+def write_typed_table(typed: DataFrame, path: str, cluster: bool = False) -> None:
+    """Write the typed table in year/month folders, replacing any earlier run.
+
+    With ``cluster`` the rows are first range-partitioned by year, month and
+    row id, so each task writes a few contiguous months (few, full files)
+    even when the input was hash-shuffled; a busy month still spreads over
+    several tasks because the row id splits it.
+    """
+    if cluster:
+        typed = typed.repartitionByRange(*TYPED_PARTITIONS, "pd_id")
     write_table(typed, path, partition_by=TYPED_PARTITIONS, mode="overwrite")
 
 

@@ -223,3 +223,23 @@ def start_csv_ingest(spark: SparkSession, watch_folder: str, table_path: str, ch
     writer = (typed.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", table_path))
     return trigger.apply(writer).start()
+
+
+# Reference SQL (DuckDB) for the final results of the update-stream jobs.
+_ONCE_SQL = "SELECT DISTINCT * FROM incident_updates"
+
+UPDATE_DEDUPE_SQL = _ONCE_SQL
+
+LATE_UPDATES_SQL = f"""
+SELECT update_id, pd_id, event_time, received_at,
+       CAST(floor((epoch_us(received_at) - epoch_us(event_time)) / 1000000) AS BIGINT) AS lateness_seconds
+FROM ({_ONCE_SQL}) WHERE epoch_us(received_at) - epoch_us(event_time) > 86400000000
+"""
+
+WINDOW_COUNTS_SQL = f"""
+SELECT date_trunc('hour', event_time) AS window_start, source, count(*) AS n
+FROM ({_ONCE_SQL}) WHERE epoch_us(received_at) - epoch_us(event_time) <= 86400000000
+GROUP BY 1, 2
+"""
+
+RUNNING_CATEGORY_TOTALS_SQL = "SELECT Category AS category, count(*) AS n FROM incident_reports GROUP BY 1"

@@ -110,4 +110,4 @@ def test_kth_smallest_exact_with_hot_and_null_groups(spark):
 def test_events_drop_bad_rows(spark):
     raw, _ = _raw_events(spark, n=200)
     ev = events.address_events(raw)
-    assert ev.where(F.col("address").isNull() | F.col("ts").isNull()).count() == 0
+    assert ev.where(F.col("address").isNull() | F.col("t").isNull()).count() == 0

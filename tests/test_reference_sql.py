@@ -9,6 +9,7 @@ import pytest
 
 from blotter import catalog
 from blotter.plans import basics, events, places, quality, reports, trends, typing, updates, validation
+from blotter.streaming import feeds
 from tests.conftest import duck_for
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
 
@@ -56,6 +57,13 @@ CASES = [
     (catalog.top_address_hotspots, quality.TOP_ADDRESS_HOTSPOTS_SQL, True),
     (catalog.density_grid_counts, quality.DENSITY_GRID_COUNTS_SQL, False),
     (catalog.incidents_per_capita, places.INCIDENTS_PER_CAPITA_SQL, False),
+    (catalog.assign_district_by_location, places.ASSIGN_DISTRICT_BY_LOCATION_SQL, False),
+    (catalog.coordinate_outliers, places.COORDINATE_OUTLIERS_SQL, False),
+    (catalog.district_mismatch_counts, places.DISTRICT_MISMATCH_COUNTS_SQL, False),
+    (catalog.stream_window_counts, feeds.WINDOW_COUNTS_SQL, False),
+    (catalog.stream_late_updates, feeds.LATE_UPDATES_SQL, False),
+    (catalog.stream_dedupe_updates, feeds.UPDATE_DEDUPE_SQL, False),
+    (catalog.stream_running_category_totals, feeds.RUNNING_CATEGORY_TOTALS_SQL, False),
     (catalog.yearly_category_trend, trends.YEARLY_CATEGORY_TREND_SQL, False),
     (catalog.monthly_yoy_change, trends.MONTHLY_YOY_CHANGE_SQL, False),
     (catalog.cumulative_monthly_counts, trends.CUMULATIVE_MONTHLY_COUNTS_SQL, False),
