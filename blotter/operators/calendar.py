@@ -10,10 +10,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.session import shared_folder
+
+
+def materialize(aggregated: DataFrame) -> DataFrame:
+    """Compute an aggregated (small) frame once and cut its lineage.
+
+    The frame is written to the shared checkpoint folder, so the span
+    subqueries and the gap-filling join read the stored rows instead of each
+    re-scanning and re-aggregating the source, and a lost executor does not
+    force a recomputation from the raw scan.
+    """
+    shared_folder(aggregated.sparkSession)
+    return aggregated.checkpoint(eager=True)
+
+
+def span(df: DataFrame, col: str) -> tuple[Column, Column]:
+    """Smallest and largest non-null value of ``col``, as columns of one scalar subquery.
+
+    Both bounds come from a single aggregate that Spark evaluates once.
+    """
+    bounds = df.agg(F.struct(F.min(col).alias("lo"), F.max(col).alias("hi"))).scalar()
+    return bounds.getField("lo"), bounds.getField("hi")
+
 
 def day_span(df: DataFrame, date_col: str) -> tuple[Column, Column]:
     """First and last non-null day of ``date_col``, as scalar-subquery columns."""
-    return (df.agg(F.min(date_col)).scalar(), df.agg(F.max(date_col)).scalar())
+    return span(df, date_col)
 
 
 def day_calendar(anchor: DataFrame, first: Column, last: Column, name: str = "incident_date") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.functions import parsing as P
-from blotter.operators.calendar import month_calendar, month_index
+from blotter.operators.calendar import materialize, month_calendar, month_index, span
 from blotter.operators.counting import count_by
 from blotter.operators.joins import small_side
 from blotter.plans.places import with_located_district
@@ -89,8 +89,8 @@ def district_monthly_history(typed: DataFrame, districts: DataFrame) -> DataFram
     kept = typed.select(P.clean_label("district").alias("district"),
                         month_index(F.col("incident_year"), F.col("incident_month")).alias("month_idx")) \
         .where(F.col("month_idx").isNotNull()).join(names, "district", "left_semi")
-    counts = count_by(kept, "district", "month_idx")
-    first, last = counts.agg(F.min("month_idx")).scalar(), counts.agg(F.max("month_idx")).scalar()
+    counts = materialize(count_by(kept, "district", "month_idx"))
+    first, last = span(counts, "month_idx")
     months = month_calendar(typed, first, last)
     grid = names.select("district", F.explode(F.sequence(first, last)).alias("month_idx"))
     return grid.join(counts, ["district", "month_idx"], "left").join(months, "month_idx") \

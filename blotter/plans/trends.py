@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import parsing as P
-from blotter.operators.calendar import day_calendar, day_span, month_calendar, month_index
+from blotter.operators.calendar import day_calendar, day_span, materialize, month_calendar, month_index, span
 from blotter.operators.counting import count_by
 from blotter.operators.joins import small_side
 from blotter.plans.typing import with_typed
@@ -44,8 +44,9 @@ FROM c a LEFT JOIN c b ON b.category = a.category AND b.incident_year = a.incide
 def monthly_counts_filled(typed: DataFrame) -> DataFrame:
     """Rows per month from the first to the last month with rows, empty months as 0."""
     dated = typed.where(F.col("incident_date").isNotNull())
-    counts = count_by(dated, month_index(F.col("incident_year"), F.col("incident_month")).alias("month_idx"))
-    first, last = counts.agg(F.min("month_idx")).scalar(), counts.agg(F.max("month_idx")).scalar()
+    counts = materialize(count_by(dated, month_index(F.col("incident_year"), F.col("incident_month"))
+                                  .alias("month_idx")))
+    first, last = span(counts, "month_idx")
     months = month_calendar(typed, first, last)
     return months.join(counts, "month_idx", "left").withColumn("n", F.coalesce("n", F.lit(0).cast("bigint")))
 
@@ -90,7 +91,7 @@ FROM (SELECT incident_year, incident_month, count(*) AS n FROM typed
 def daily_counts_filled(typed: DataFrame) -> DataFrame:
     """Rows per day from the first to the last incident date, days without rows as 0."""
     dated = typed.where(F.col("incident_date").isNotNull())
-    counts = count_by(dated, "incident_date")
+    counts = materialize(count_by(dated, "incident_date"))
     first, last = day_span(counts, "incident_date")
     days = day_calendar(typed, first, last)
     return days.join(counts, "incident_date", "left").select(
@@ -115,7 +116,7 @@ def district_daily_filled(typed: DataFrame, districts: DataFrame) -> DataFrame:
     names = small_side(districts.select("district").distinct())
     kept = typed.select(P.clean_label("district").alias("district"), "incident_date") \
         .where(F.col("incident_date").isNotNull()).join(names, "district", "left_semi")
-    counts = count_by(kept, "district", "incident_date")
+    counts = materialize(count_by(kept, "district", "incident_date"))
     first, last = day_span(counts, "incident_date")
     grid = names.select("district", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 DAY")))
                         .alias("incident_date"))
@@ -293,13 +294,16 @@ def _is_holiday(date_col: str):
 
 def holiday_vs_ordinary_hours(typed: DataFrame) -> DataFrame:
     """Mean rows per hour on holiday dates against ordinary dates, over every day of the span."""
-    kept = typed.where(F.col("incident_date").isNotNull() & F.col("incident_hour").isNotNull())
-    counts = count_by(kept.withColumn("holiday", _is_holiday("incident_date")), "incident_hour", "holiday")
     dated = typed.where(F.col("incident_date").isNotNull())
-    first, last = day_span(dated, "incident_date")
+    by_day_hour = materialize(count_by(dated, "incident_date", "incident_hour"))
+    first, last = day_span(by_day_hour, "incident_date")
+    kept = by_day_hour.where(F.col("incident_hour").isNotNull())
+    counts = kept.withColumn("holiday", _is_holiday("incident_date")).groupBy("incident_hour", "holiday") \
+        .agg(F.sum("n").alias("n"))
     days = day_calendar(typed, first, last).withColumn("holiday", _is_holiday("incident_date"))
-    n_holiday = days.agg(F.count_if("holiday")).scalar()
-    n_ordinary = days.agg(F.count_if(~F.col("holiday"))).scalar()
+    day_counts = days.agg(F.struct(F.count_if("holiday").alias("h"), F.count_if(~F.col("holiday")).alias("o"))) \
+        .scalar()
+    n_holiday, n_ordinary = day_counts.getField("h"), day_counts.getField("o")
     hours = typed.sparkSession.range(24).select(F.col("id").cast("int").alias("incident_hour"))
     per_hour = counts.groupBy("incident_hour").agg(
         F.sum(F.when(F.col("holiday"), F.col("n")).otherwise(0)).alias("h"),
