@@ -16,7 +16,7 @@ from blotter.plans import validation
 from blotter.plans.typing import dedupe_incident_rows as _dedupe
 from blotter.plans.typing import normalize_incidents as _normalize
 from blotter.plans.typing import read_typed_table, write_typed_table
-from blotter.session import job_folder
+from blotter.session import job_folder, table_folder
 from blotter.sources import tables
 from blotter.sources.sinks import write_table
 from blotter.streaming import feeds
@@ -34,7 +34,7 @@ def typed_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type the export, write it in year/month folders (replacing any earlier run), read it back."""
-    path = job_folder(spark, "typed_incidents")
+    path = table_folder(spark, "typed_incidents", tables_dir)
     write_typed_table(typed_incidents(spark, tables_dir), path)
     return read_typed_table(spark, path)
 
@@ -159,7 +159,7 @@ def validate_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate every row id; write typed valid rows and quarantined rows; return the verdicts."""
     checked = validation.validate_incidents(
         raw_incidents(spark, tables_dir), tables.offense_codes(spark, tables_dir), tables.districts(spark, tables_dir))
-    folder = job_folder(spark, "validation")
+    folder = table_folder(spark, "validation", tables_dir)
     write_table(checked, f"{folder}/checked")
     stored = spark.read.parquet(f"{folder}/checked")
     clean, quarantine = validation.split_validated(stored)
@@ -351,13 +351,13 @@ def _merged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_incident_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the feed into the incident rows and write the merged table (a rerun rewrites it identically)."""
-    path = f"{job_folder(spark, 'merged_incidents')}"
+    path = table_folder(spark, "merged_incidents", tables_dir)
     write_table(_merged(spark, tables_dir), path)
     return spark.read.parquet(path)
 
 
 def resolution_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = job_folder(spark, "resolution_history")
+    path = table_folder(spark, "resolution_history", tables_dir)
     write_table(updates.resolution_history(tables.incident_updates(spark, tables_dir)), path)
     return spark.read.parquet(path)
 
@@ -426,4 +426,5 @@ def stream_incident_updates_upsert(spark: SparkSession, tables_dir: str) -> Data
 # --- the whole report --------------------------------------------------------------------
 
 def incident_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.incident_report_run(spark, raw_incidents(spark, tables_dir), job_folder(spark, "report"))
+    return jobs.incident_report_run(spark, raw_incidents(spark, tables_dir),
+                                    table_folder(spark, "report", tables_dir))

@@ -7,6 +7,7 @@ tests and single-machine runs work unchanged.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -40,3 +41,13 @@ def shared_folder(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
     return f"{shared_folder(spark)}/blotter/{name}/{uuid.uuid4().hex}"
+
+
+def table_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of a job's output table for one source: the same on every run.
+
+    Batch jobs overwrite it, so a rerun replaces the table instead of adding
+    a second copy.
+    """
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    return f"{shared_folder(spark)}/blotter/{name}/{digest}"
