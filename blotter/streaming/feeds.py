@@ -193,12 +193,60 @@ def start_update_upserts(spark: SparkSession, source: str, changes_path: str, ch
     return trigger.apply(writer).start()
 
 
+def _snapshot_ids(spark: SparkSession, changes_path: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{changes_path}/_snapshots")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return sorted(int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
+                  if st.isDirectory() and st.getPath().getName().startswith("upto="))
+
+
+def _current_folds(spark: SparkSession, changes_path: str, until: int | None = None) -> DataFrame:
+    """The newest snapshot (if any) plus the change sets written after it (up to ``until``)."""
+    snaps = _snapshot_ids(spark, changes_path)
+    parts = []
+    upto = -1
+    if snaps:
+        upto = snaps[-1]
+        parts.append(spark.read.parquet(f"{changes_path}/_snapshots/upto={upto}"))
+    last = until if until is not None else float("inf")
+    if any(upto < i <= last for i in _batch_ids(spark, changes_path)):
+        newer = spark.read.parquet(changes_path).where(F.col("batch_id") > upto)
+        if until is not None:
+            newer = newer.where(F.col("batch_id") <= until)
+        parts.append(newer.drop("batch_id"))
+    if not parts:
+        return spark.createDataFrame([], fold_schema())
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def read_upserted_table(spark: SparkSession, base: DataFrame, changes_path: str) -> DataFrame:
     """The incident table: base rows merged with every folded change set written so far."""
-    if not _batch_ids(spark, changes_path):
-        return apply_folded(base, spark.createDataFrame([], fold_schema()))
-    changes = spark.read.parquet(changes_path).drop("batch_id")
-    return apply_folded(base, refold(changes))
+    return apply_folded(base, refold(_current_folds(spark, changes_path)))
+
+
+def compact_changes(spark: SparkSession, changes_path: str) -> int | None:
+    """Fold the newest snapshot and all later change sets into a new snapshot.
+
+    The snapshot keeps versions and deletion markers (not just the merged
+    rows), so changes that arrive later with lower versions still merge
+    correctly. Readers use the newest snapshot plus the change sets after
+    it; earlier folders are left in place. Returns the last batch id covered.
+    """
+    ids = _batch_ids(spark, changes_path)
+    if not ids:
+        return None
+    upto = ids[-1]
+    if _snapshot_ids(spark, changes_path)[-1:] == [upto]:
+        return upto
+    # Only change sets up to ``upto`` are folded, even if a batch lands meanwhile.
+    refold(_current_folds(spark, changes_path, until=upto)).write.mode("overwrite").parquet(f"{changes_path}/_snapshots/upto={upto}")
+    return upto
 
 
 def fold_schema() -> str:

@@ -94,6 +94,32 @@ def test_upserts_across_restarts_equal_batch_merge(spark, sf001, feed, feed_part
     assert_same_rows(spark_rows(got), spark_rows(updates.merge_incident_updates(raw, feed)))
 
 
+def test_compaction_keeps_versions_and_deletions(spark):
+    # Invented changes: v3 DELETE compacted first, then a late v2 UPSERT must not revive the row;
+    # v2 sets a category, a late v1 with another category must not override it.
+    root = _scratch()
+    changes = f"{root}/changes"
+    schema = UPDATES_SCHEMA
+
+    def batch(rows, batch_id):
+        df = spark.createDataFrame(rows, schema)
+        updates.fold_updates(df).write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+
+    import datetime as dt
+    t = dt.datetime(2020, 1, 1)
+    batch([(1, 10, 3, "DELETE", None, None, t, t, "cad", None),
+           (2, 20, 2, "UPSERT", None, "NEW", t, t, "cad", None)], 0)
+    assert feeds.compact_changes(spark, changes) == 0
+    batch([(3, 10, 2, "UPSERT", "NONE", None, t, t, "cad", None),
+           (4, 20, 1, "UPSERT", "ARREST, BOOKED", "OLD", t, t, "cad", None)], 1)
+    base = spark.createDataFrame([(10, "A", "NONE"), (20, "B", "NONE")], "pd_id bigint, category string, resolution string")
+    before = sorted(feeds.read_upserted_table(spark, base, changes).collect())
+    assert feeds.compact_changes(spark, changes) == 1
+    after = sorted(feeds.read_upserted_table(spark, base, changes).collect())
+    assert before == after
+    assert [(r.pd_id, r.category, r.resolution, r.version) for r in after] == [(20, "NEW", "ARREST, BOOKED", 2)]
+
+
 def test_running_totals_equal_category_counts(spark, sf001):
     raw = tables.incident_reports(spark, sf001)
     folder = _scratch()
