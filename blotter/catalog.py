@@ -221,6 +221,18 @@ def density_grid_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.density_grid_counts(raw_incidents(spark, tables_dir))
 
 
+def category_share_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.category_share_by_district(raw_incidents(spark, tables_dir))
+
+
+def resolution_mix_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.resolution_mix_by_category(raw_incidents(spark, tables_dir))
+
+
+def weekday_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.weekday_counts(typed_incidents(spark, tables_dir))
+
+
 # --- places ------------------------------------------------------------------------------
 
 def assign_district_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:

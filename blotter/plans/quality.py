@@ -327,3 +327,45 @@ def typed_with_offense_code(raw: DataFrame) -> DataFrame:
     """Typed rows plus the offense code cut from ``PdId``."""
     return normalize_incidents(raw).withColumn("offense_code", (F.col("pd_id") % 100000).cast("int"))
 
+
+
+def category_share_by_district(raw: DataFrame) -> DataFrame:
+    """Per cleaned district and cleaned category: rows and their share of the district's rows.
+
+    Null districts and categories are their own values. The district totals
+    come from a window over the aggregated pairs (one row per pair).
+    """
+    counts = count_by(raw, P.clean_label("PdDistrict").alias("district"),
+                      P.clean_label("Category").alias("category"))
+    total = F.sum("n").over(Window.partitionBy("district"))
+    return counts.withColumn("share", F.col("n") / total)
+
+
+CATEGORY_SHARE_BY_DISTRICT_SQL = f"""
+SELECT district, category, n, n / sum(n) OVER (PARTITION BY district) AS share
+FROM (SELECT {_clean_sql('PdDistrict')} AS district, {_clean_sql('Category')} AS category, count(*) AS n
+      FROM incident_reports GROUP BY 1, 2)
+"""
+
+
+def resolution_mix_by_category(raw: DataFrame) -> DataFrame:
+    """Per cleaned category: rows per stored resolution and their share of the category's rows."""
+    counts = count_by(raw, P.clean_label("Category").alias("category"), F.col("Resolution").alias("resolution"))
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("category")))
+
+
+RESOLUTION_MIX_BY_CATEGORY_SQL = f"""
+SELECT category, resolution, n, n / sum(n) OVER (PARTITION BY category) AS share
+FROM (SELECT {_clean_sql('Category')} AS category, Resolution AS resolution, count(*) AS n
+      FROM incident_reports GROUP BY 1, 2)
+"""
+
+
+def weekday_counts(typed: DataFrame) -> DataFrame:
+    """Rows per stored weekday name (exact text, null its own group), largest first."""
+    return count_by(typed, "day_of_week").orderBy(F.desc("n"), F.asc_nulls_last("day_of_week"))
+
+
+WEEKDAY_COUNTS_SQL = with_typed(
+    "SELECT day_of_week, count(*) AS n FROM typed GROUP BY 1 ORDER BY n DESC, day_of_week ASC NULLS LAST"
+)

@@ -51,6 +51,9 @@ CASES = [
     (catalog.offense_code_counts, quality.OFFENSE_CODE_COUNTS_SQL, False),
     (catalog.incidents_by_severity, quality.INCIDENTS_BY_SEVERITY_SQL, False),
     (catalog.weekday_mismatch, quality.WEEKDAY_MISMATCH_SQL, False),
+    (catalog.category_share_by_district, quality.CATEGORY_SHARE_BY_DISTRICT_SQL, False),
+    (catalog.resolution_mix_by_category, quality.RESOLUTION_MIX_BY_CATEGORY_SQL, False),
+    (catalog.weekday_counts, quality.WEEKDAY_COUNTS_SQL, True),
     (catalog.data_quality_summary, quality.DATA_QUALITY_SUMMARY_SQL, False),
     (catalog.resolution_rate_by_category, quality.RESOLUTION_RATE_BY_CATEGORY_SQL, False),
     (catalog.arrest_rate_district_year, quality.ARREST_RATE_DISTRICT_YEAR_SQL, False),
