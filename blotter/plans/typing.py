@@ -54,6 +54,16 @@ def distinct_rows(raw: DataFrame) -> DataFrame:
     return raw.groupBy("PdId").agg(*[F.first(c).alias(c) for c in others]).select(*raw.columns)
 
 
+def distinct_by_row_id(raw: DataFrame, **columns) -> DataFrame:
+    """One row per numeric row id (``pd_id``) with the given columns (name -> expression).
+
+    Grouping on the numeric id leaves the result hash-partitioned by
+    ``pd_id``, so a following join on ``pd_id`` needs no second shuffle.
+    """
+    projected = raw.select(P.row_id("PdId").alias("pd_id"), *[c.alias(n) for n, c in columns.items()])
+    return projected.groupBy("pd_id").agg(*[F.first(n).alias(n) for n in columns])
+
+
 def dedupe_incident_rows(raw: DataFrame) -> DataFrame:
     """Typed rows, one per offense row id."""
     return normalize_incidents(distinct_rows(raw.select(*RAW_COLUMNS)))

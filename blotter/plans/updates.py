@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import parsing as P
 from blotter.operators.ranks import kth_smallest
-from blotter.plans.typing import distinct_rows
+from blotter.plans.typing import distinct_by_row_id
 
 _CLEAN = "upper(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
 
@@ -53,9 +53,7 @@ def refold(folds: DataFrame) -> DataFrame:
 
 def report_base(raw: DataFrame) -> DataFrame:
     """The stored category and resolution of each offense row id."""
-    rows = distinct_rows(raw.select("PdId", "Category", "Resolution"))
-    return rows.select(P.row_id("PdId").alias("pd_id"), F.col("Category").alias("category"),
-                       F.col("Resolution").alias("resolution"))
+    return distinct_by_row_id(raw, category=F.col("Category"), resolution=F.col("Resolution"))
 
 
 def apply_folded(base: DataFrame, folded: DataFrame) -> DataFrame:
@@ -124,8 +122,7 @@ FROM h WHERE op = 'UPSERT'
 
 
 def _report_districts(raw: DataFrame) -> DataFrame:
-    rows = distinct_rows(raw.select("PdId", "PdDistrict"))
-    return rows.select(P.row_id("PdId").alias("pd_id"), P.clean_label("PdDistrict").alias("district"))
+    return distinct_by_row_id(raw, district=P.clean_label("PdDistrict"))
 
 
 def open_cases_by_district(raw: DataFrame, merged: DataFrame) -> DataFrame:
@@ -147,8 +144,7 @@ FROM m LEFT JOIN d USING (pd_id) GROUP BY 1
 
 def reclassification_counts(raw: DataFrame, merged: DataFrame) -> DataFrame:
     """Row ids whose cleaned category changed from the report to the merged table, per (old, new)."""
-    old = distinct_rows(raw.select("PdId", "Category")).select(
-        P.row_id("PdId").alias("pd_id"), P.clean_label("Category").alias("old_category"))
+    old = distinct_by_row_id(raw, old_category=P.clean_label("Category"))
     new = merged.select("pd_id", P.clean_label("category").alias("new_category"))
     pairs = old.join(new, "pd_id").where(
         F.col("old_category").isNotNull() & F.col("new_category").isNotNull()
@@ -173,10 +169,8 @@ def update_to_resolution_hours(raw: DataFrame, updates: DataFrame) -> DataFrame:
     The median is the ``ceil(n/2)``-th smallest value, found without gathering
     a category's values into one task (see :func:`blotter.operators.ranks.kth_smallest`).
     """
-    reports = distinct_rows(raw.select("PdId", "Category", "Date", "Time")).select(
-        P.row_id("PdId").alias("pd_id"), P.clean_label("Category").alias("category"),
-        P.incident_timestamp("Date", "Time").alias("ts"),
-    ).where(F.col("ts").isNotNull())
+    reports = distinct_by_row_id(raw, category=P.clean_label("Category"),
+                                 ts=P.incident_timestamp("Date", "Time")).where(F.col("ts").isNotNull())
     arrests = updates.where((F.col("op") == "UPSERT") & F.col("resolution").startswith("ARREST")) \
         .groupBy("pd_id").agg(F.min("event_time").alias("arrest_time"))
     hours = reports.join(arrests, "pd_id").select(
