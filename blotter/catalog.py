@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans import basics, estimates, events, jobs, models, places, quality, reports, trends, updates
-from blotter.plans import validation
+from blotter.plans import blocks, validation
 from blotter.plans.typing import dedupe_incident_rows as _dedupe
 from blotter.plans.typing import normalize_incidents as _normalize
 from blotter.plans.typing import read_typed_table, write_typed_table
@@ -440,3 +440,137 @@ def stream_incident_updates_upsert(spark: SparkSession, tables_dir: str) -> Data
 def incident_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.incident_report_run(spark, raw_incidents(spark, tables_dir),
                                     table_folder(spark, "report", tables_dir))
+
+
+# --- building blocks on the whole table --------------------------------------------------
+
+def register_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.register_view(spark, typed_incidents(spark, tables_dir))
+
+
+def select_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.select_columns(raw_incidents(spark, tables_dir))
+
+
+def derive_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.derive_column(raw_incidents(spark, tables_dir))
+
+
+def project_alias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.project_alias(raw_incidents(spark, tables_dir))
+
+
+def cte(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.cte(spark, raw_incidents(spark, tables_dir))
+
+
+def filter_equals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.filter_equals(typed_incidents(spark, tables_dir))
+
+
+def filter_bbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.filter_bbox(typed_incidents(spark, tables_dir))
+
+
+def filter_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.filter_threshold(raw_incidents(spark, tables_dir))
+
+
+def filter_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.filter_in(typed_incidents(spark, tables_dir))
+
+
+def filter_like(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.filter_like(raw_incidents(spark, tables_dir))
+
+
+def filter_boolean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.filter_boolean(raw_incidents(spark, tables_dir))
+
+
+def having(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.having(spark, raw_incidents(spark, tables_dir))
+
+
+def count_by(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.count_by_key(typed_incidents(spark, tables_dir))
+
+
+def count_by_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.count_by_keys(typed_incidents(spark, tables_dir))
+
+
+def group_by_ordinal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.sql_on_view(spark, raw_incidents(spark, tables_dir), blocks.GROUP_BY_ORDINAL_QUERY)
+
+
+def group_by_alias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.group_by_alias(raw_incidents(spark, tables_dir))
+
+
+def sort_count_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.sort_count_desc(typed_incidents(spark, tables_dir))
+
+
+def sort_count_asc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.sort_count_asc(typed_incidents(spark, tables_dir))
+
+
+def sort_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.sort_keys(typed_incidents(spark, tables_dir))
+
+
+def sort_mixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.sort_mixed(typed_incidents(spark, tables_dir))
+
+
+def sort_ordinal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.sql_on_view(spark, raw_incidents(spark, tables_dir), blocks.SORT_ORDINAL_QUERY)
+
+
+def top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.top_categories(typed_incidents(spark, tables_dir))
+
+
+def substring_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.substring_fixed(raw_incidents(spark, tables_dir))
+
+
+def substring_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.substring_tail(raw_incidents(spark, tables_dir))
+
+
+def parse_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.parse_date(raw_incidents(spark, tables_dir))
+
+
+def extract_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.extract_month(raw_incidents(spark, tables_dir))
+
+
+def extract_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.extract_year(raw_incidents(spark, tables_dir))
+
+
+def parse_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.parse_time(raw_incidents(spark, tables_dir))
+
+
+def extract_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.extract_hour(raw_incidents(spark, tables_dir))
+
+
+def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.coerce_numeric(raw_incidents(spark, tables_dir))
+
+
+def month_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.month_label(raw_incidents(spark, tables_dir))
+
+
+def year_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.year_from_text(raw_incidents(spark, tables_dir))
+
+
+def hour_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocks.hour_label(raw_incidents(spark, tables_dir))

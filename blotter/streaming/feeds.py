@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,8 +110,13 @@ def start_update_windows(spark: SparkSession, source: str, counts_path: str, lat
     batches (see :func:`read_window_counts`).
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        window_counts(batch).write.mode("overwrite").parquet(_batch_folder(counts_path, batch_id))
-        late_rows(batch).write.mode("overwrite").parquet(_batch_folder(late_path, batch_id))
+        # Two outputs read the batch; keep it so the source and state are read once.
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            window_counts(batch).write.mode("overwrite").parquet(_batch_folder(counts_path, batch_id))
+            late_rows(batch).write.mode("overwrite").parquet(_batch_folder(late_path, batch_id))
+        finally:
+            batch.unpersist()
 
     stream = dedupe_updates(read_updates_stream(spark, source, trigger))
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

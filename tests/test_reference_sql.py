@@ -8,7 +8,7 @@ also compared row by row in order.
 import pytest
 
 from blotter import catalog
-from blotter.plans import basics, events, places, quality, reports, trends, typing, updates, validation
+from blotter.plans import basics, blocks, events, places, quality, reports, trends, typing, updates, validation
 from blotter.streaming import feeds
 from tests.conftest import duck_for
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
@@ -89,6 +89,39 @@ CASES = [
     (catalog.open_cases_by_district, updates.OPEN_CASES_BY_DISTRICT_SQL, False),
     (catalog.reclassification_counts, updates.RECLASSIFICATION_COUNTS_SQL, False),
     (catalog.update_to_resolution_hours, updates.UPDATE_TO_RESOLUTION_HOURS_SQL, False),
+    (catalog.register_view, blocks.REGISTER_VIEW_SQL, False),
+    (catalog.select_columns, blocks.SELECT_COLUMNS_SQL, False),
+    (catalog.derive_column, blocks.DERIVE_COLUMN_SQL, False),
+    (catalog.project_alias, blocks.PROJECT_ALIAS_SQL, False),
+    (catalog.cte, blocks.CTE_SQL, False),
+    (catalog.filter_equals, blocks.FILTER_EQUALS_SQL, False),
+    (catalog.filter_bbox, blocks.FILTER_BBOX_SQL, False),
+    (catalog.filter_threshold, blocks.FILTER_THRESHOLD_SQL, False),
+    (catalog.filter_in, blocks.FILTER_IN_SQL, False),
+    (catalog.filter_like, blocks.FILTER_LIKE_SQL, False),
+    (catalog.filter_boolean, blocks.FILTER_BOOLEAN_SQL, False),
+    (catalog.having, blocks.HAVING_SQL, False),
+    (catalog.count_by, blocks.COUNT_BY_SQL, False),
+    (catalog.count_by_keys, blocks.COUNT_BY_KEYS_SQL, False),
+    (catalog.group_by_ordinal, blocks.GROUP_BY_ORDINAL_SQL, False),
+    (catalog.group_by_alias, blocks.GROUP_BY_ALIAS_SQL, False),
+    (catalog.sort_count_desc, blocks.SORT_COUNT_DESC_SQL, True),
+    (catalog.sort_count_asc, blocks.SORT_COUNT_ASC_SQL, True),
+    (catalog.sort_keys, blocks.SORT_KEYS_SQL, True),
+    (catalog.sort_mixed, blocks.SORT_MIXED_SQL, True),
+    (catalog.sort_ordinal, blocks.SORT_ORDINAL_SQL, True),
+    (catalog.top_k, blocks.TOP_K_SQL, True),
+    (catalog.substring_fixed, blocks.SUBSTRING_FIXED_SQL, False),
+    (catalog.substring_tail, blocks.SUBSTRING_TAIL_SQL, False),
+    (catalog.parse_date, blocks.PARSE_DATE_SQL, False),
+    (catalog.extract_month, blocks.EXTRACT_MONTH_SQL, False),
+    (catalog.extract_year, blocks.EXTRACT_YEAR_SQL, False),
+    (catalog.parse_time, blocks.PARSE_TIME_SQL, False),
+    (catalog.extract_hour, blocks.EXTRACT_HOUR_SQL, False),
+    (catalog.coerce_numeric, blocks.COERCE_NUMERIC_SQL, False),
+    (catalog.month_label, blocks.MONTH_LABEL_SQL, False),
+    (catalog.year_from_text, blocks.YEAR_FROM_TEXT_SQL, False),
+    (catalog.hour_label, blocks.HOUR_LABEL_SQL, False),
 ]
 
 
