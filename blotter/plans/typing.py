@@ -45,13 +45,14 @@ def normalize_incidents(raw: DataFrame) -> DataFrame:
 
 
 def distinct_rows(raw: DataFrame) -> DataFrame:
-    """One raw row per ``PdId``: rows sharing a ``PdId`` are re-exported copies.
+    """One raw row per ``PdId``: rows sharing a ``PdId`` are identical re-exported copies.
 
-    Aggregates on the key with map-side combining, so even a row copied a
-    million times costs one row per task before the shuffle.
+    Because copies are identical, a distinct over the projected columns keeps
+    exactly one row per ``PdId``. It runs as a hash aggregate on the row
+    itself with map-side combining, so even a row copied a million times
+    costs one row per task before the shuffle.
     """
-    others = [c for c in raw.columns if c != "PdId"]
-    return raw.groupBy("PdId").agg(*[F.first(c).alias(c) for c in others]).select(*raw.columns)
+    return raw.distinct()
 
 
 def distinct_by_row_id(raw: DataFrame, **columns) -> DataFrame:
