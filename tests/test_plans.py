@@ -8,6 +8,12 @@ import pytest
 from blotter import catalog
 
 
+@pytest.fixture(autouse=True)
+def no_cached_tables(spark):
+    # Tables cached by other tests would replace the Parquet scans in these plans.
+    spark.catalog.clearCache()
+
+
 def plan_of(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
