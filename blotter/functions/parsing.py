@@ -71,9 +71,19 @@ def offense_code(pd_id_text: Column | str) -> Column:
     return (row_id(pd_id_text) % 100000).cast("int")
 
 
+# White space removed from both ends of labels: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\x0b"
+
+
 def clean_label(text: Column | str) -> Column:
     """Category or district text folded to one spelling: outer white space removed, upper case."""
-    return F.upper(F.regexp_replace(_col(text), r"^\s+|\s+$", ""))
+    return F.upper(F.btrim(_col(text), F.lit(WHITE_SPACE)))
+
+
+def clean_label_sql(column_sql: str) -> str:
+    """DuckDB spelling of :func:`clean_label`, for reference SQL."""
+    return f"upper(trim({column_sql}, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)))"
 
 
 def weekday_number(date: Column | str) -> Column:

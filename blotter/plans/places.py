@@ -72,12 +72,12 @@ def incidents_per_capita(raw: DataFrame, districts: DataFrame) -> DataFrame:
     )
 
 
-INCIDENTS_PER_CAPITA_SQL = """
+INCIDENTS_PER_CAPITA_SQL = f"""
 SELECT d.district, coalesce(c.n, 0) AS n, d.population,
        coalesce(c.n, 0) * 1000.0 / d.population AS per_1000_residents,
        coalesce(c.n, 0) / d.area_km2 AS per_km2
 FROM districts d LEFT JOIN (
-  SELECT upper(regexp_replace(PdDistrict, '^\\s+|\\s+$', '', 'g')) AS district, count(*) AS n
+  SELECT {P.clean_label_sql('PdDistrict')} AS district, count(*) AS n
   FROM incident_reports GROUP BY 1) c ON c.district = d.district
 """
 
@@ -134,7 +134,7 @@ WHERE reason IS NOT NULL
 
 DISTRICT_MISMATCH_COUNTS_SQL = f"""
 WITH pts AS (
-  SELECT row_number() OVER () AS k, upper(regexp_replace(PdDistrict, '^\\s+|\\s+$', '', 'g')) AS stated,
+  SELECT row_number() OVER () AS k, {P.clean_label_sql('PdDistrict')} AS stated,
          CASE WHEN regexp_full_match(X, {_DECIMAL}) THEN CAST(X AS DOUBLE) END AS lon,
          CASE WHEN regexp_full_match(Y, {_DECIMAL}) THEN CAST(Y AS DOUBLE) END AS lat
   FROM incident_reports),

@@ -18,7 +18,7 @@ from blotter.schema import RAW_COLUMNS
 
 # DuckDB spelling of the label clean-up (outer white space removed, upper case).
 def _clean_sql(col: str) -> str:
-    return f"upper(regexp_replace({col}, '^\\s+|\\s+$', '', 'g'))"
+    return P.clean_label_sql(col)
 
 
 def distinct_incidents_by_category(raw: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from blotter.operators.counting import count_by
 from blotter.operators.joins import small_side
 from blotter.plans.typing import with_typed
 
-_CLEAN = "upper(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
+_CLEAN = P.clean_label_sql("{c}")
 
 
 def yearly_category_trend(typed: DataFrame) -> DataFrame:

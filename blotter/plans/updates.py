@@ -15,7 +15,7 @@ from blotter.functions import parsing as P
 from blotter.operators.ranks import kth_smallest
 from blotter.plans.typing import distinct_by_row_id
 
-_CLEAN = "upper(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
+_CLEAN = P.clean_label_sql("{c}")
 
 
 def fold_updates(updates: DataFrame) -> DataFrame:

@@ -67,18 +67,19 @@ WITH r AS (SELECT DISTINCT * FROM incident_reports),
           regexp_full_match(Time, '([01][0-9]|2[0-3]):[0-5][0-9]') AS time_ok,
           CASE WHEN regexp_full_match(X, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(X AS DOUBLE) END AS lon,
           CASE WHEN regexp_full_match(Y, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(Y AS DOUBLE) END AS lat,
-          upper(regexp_replace(PdDistrict, '^\s+|\s+$', '', 'g')) AS dist,
+          {clean_district} AS dist,
           CAST(CAST(PdId AS BIGINT) % 100000 AS INTEGER) AS code
         FROM r),
   c AS (SELECT CAST(PdId AS BIGINT) AS pd_id, list_filter([
           CASE WHEN lon IS NULL OR lat IS NULL THEN 'bad_coordinates' END,
           CASE WHEN d IS NULL THEN 'bad_date' END,
           CASE WHEN time_ok IS NOT TRUE THEN 'bad_time' END,
-          CASE WHEN Category IS NULL OR regexp_replace(Category, '^\s+|\s+$', '', 'g') = '' THEN 'missing_category' END,
+          CASE WHEN Category IS NULL OR {clean_category} = '' THEN 'missing_category' END,
           CASE WHEN lon = -120.5 AND lat = 90.0 THEN 'placeholder_point' END,
           CASE WHEN dist IS NULL OR dist NOT IN (SELECT district FROM districts) THEN 'unknown_district' END,
           CASE WHEN code NOT IN (SELECT offense_code FROM offense_codes) THEN 'unknown_offense_code' END,
           CASE WHEN d IS NOT NULL AND (DayOfWeek IS NULL OR DayOfWeek <> dayname(d)) THEN 'weekday_mismatch' END
         ], lambda x: x IS NOT NULL) AS reasons FROM t)
 SELECT pd_id, len(reasons) = 0 AS valid, reasons FROM c
-"""
+""".replace("{clean_district}", P.clean_label_sql("PdDistrict")).replace(
+    "{clean_category}", P.clean_label_sql("Category"))

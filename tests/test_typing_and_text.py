@@ -149,3 +149,9 @@ def test_empty_table(spark):
     assert reports.category_counts(typed).count() == 0
     assert reports.top_districts_category_hour(typed).count() == 0
     assert reports.series_month(empty).count() == 0
+
+
+def test_clean_label_folds_case_and_outer_white_space(spark):
+    from blotter.functions.parsing import clean_label
+    df = spark.createDataFrame([(" \t larceny/Theft \x0b\n",), ("A B",), (None,), ("  ",)], "c string")
+    assert [r.x for r in df.select(clean_label("c").alias("x")).collect()] == ["LARCENY/THEFT", "A B", None, ""]
