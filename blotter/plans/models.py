@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.functions import parsing as P
-from blotter.operators.calendar import materialize, month_calendar, month_index, span
+from blotter.operators.calendar import materialize, month_index, span
 from blotter.operators.counting import count_by
 from blotter.operators.joins import small_side
 from blotter.plans.places import with_located_district
@@ -84,17 +84,25 @@ FORECAST_SCHEMA = T.StructType([
 
 
 def district_monthly_history(typed: DataFrame, districts: DataFrame) -> DataFrame:
-    """Rows per (district, month) for every district and month of the span, 0-filled."""
+    """Rows per (district, month) for every district and month of the span, 0-filled.
+
+    The result has one row per district and month, so it is materialized once
+    (checkpointed) and every later step reads the stored rows.
+    """
     names = small_side(districts.select("district").distinct())
     kept = typed.select(P.clean_label("district").alias("district"),
                         month_index(F.col("incident_year"), F.col("incident_month")).alias("month_idx")) \
         .where(F.col("month_idx").isNotNull()).join(names, "district", "left_semi")
     counts = materialize(count_by(kept, "district", "month_idx"))
     first, last = span(counts, "month_idx")
-    months = month_calendar(typed, first, last)
     grid = names.select("district", F.explode(F.sequence(first, last)).alias("month_idx"))
-    return grid.join(counts, ["district", "month_idx"], "left").join(months, "month_idx") \
-        .withColumn("n", F.coalesce("n", F.lit(0).cast("bigint")))
+    filled = grid.join(counts, ["district", "month_idx"], "left")
+    return materialize(filled.select(
+        "district", "month_idx",
+        F.floor(F.col("month_idx") / 12).cast("int").alias("incident_year"),
+        (F.col("month_idx") % 12 + 1).cast("int").alias("incident_month"),
+        F.coalesce("n", F.lit(0).cast("bigint")).alias("n"),
+    ))
 
 
 def fit_seasonal_trend(history: pd.DataFrame, horizon: int) -> pd.DataFrame:
@@ -130,7 +138,7 @@ def monthly_count_forecast(typed: DataFrame, districts: DataFrame, horizon: int
     fitted on its last ``history_months`` months in a grouped pandas function.
     """
     history = district_monthly_history(typed, districts)
-    last = history.agg(F.max("month_idx")).scalar()
+    _, last = span(history, "month_idx")
     recent = history.where(F.col("month_idx") > last - history_months).select("district", "month_idx", "n")
     ship_by_value(fit_seasonal_trend)
 
