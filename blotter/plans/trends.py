@@ -266,12 +266,16 @@ def district_peak_hour(typed: DataFrame) -> DataFrame:
     kept = typed.select(P.clean_label("district").alias("district"), "incident_hour") \
         .where(F.col("district").isNotNull() & F.col("incident_hour").isNotNull())
     counts = count_by(kept, "district", "incident_hour")
-    # The largest (n, -hour) pair is the busiest hour, ties going to the smallest hour.
-    best = F.max(F.struct("n", (-F.col("incident_hour")).alias("neg_hour")))
-    per = counts.groupBy("district").agg(best.alias("best"), F.sum("n").alias("total"))
-    return per.select(
-        "district", (-F.col("best.neg_hour")).cast("int").alias("peak_hour"),
-        F.col("best.n").alias("peak_n"), (F.col("best.n") / F.col("total")).alias("peak_share"),
+    # One row per (district, hour): rank the hours of each district, busiest first, ties to the smaller hour.
+    by_district = Window.partitionBy("district")
+    ranked = counts.select(
+        "district", "incident_hour", "n",
+        F.row_number().over(by_district.orderBy(F.desc("n"), F.asc("incident_hour"))).alias("k"),
+        F.sum("n").over(by_district).alias("total"),
+    )
+    return ranked.where(F.col("k") == 1).select(
+        "district", F.col("incident_hour").alias("peak_hour"), F.col("n").alias("peak_n"),
+        (F.col("n") / F.col("total")).alias("peak_share"),
     )
 
 
