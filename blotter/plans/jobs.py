@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.plans import reports
-from blotter.plans.typing import normalize_incidents, read_typed_table, write_typed_table
+from blotter.plans.typing import TYPED_PARTITIONS, normalize_incidents, read_typed_table, write_typed_table
 from blotter.schema import RAW_COLUMNS, TYPED_COLUMNS
 from blotter.sources.export_csv import list_csv_files, read_export_files
 from blotter.sources.sinks import write_table
@@ -79,6 +81,8 @@ def incident_report_run(spark: SparkSession, raw: DataFrame, out_folder: str) ->
 def load_new_files(spark: SparkSession, files_folder: str, table_path: str, manifest_path: str) -> DataFrame:
     """Append rows of not-yet-loaded export files to the typed table, skipping known row ids.
 
+    The table is stored in year/month folders like the typed table.
+
     ``manifest_path`` records loaded files. Rows are appended first and the
     manifest second, so a run that fails in between is repaired by the next
     run: its files are read again, but their row ids are already present and
@@ -92,11 +96,20 @@ def load_new_files(spark: SparkSession, files_folder: str, table_path: str, mani
     result = spark.createDataFrame([(f,) for f in new_files], "file string")
     if not new_files:
         return result
-    typed = normalize_incidents(read_export_files(spark, new_files)).dropDuplicates(["pd_id"])
+    new_rows = normalize_incidents(read_export_files(spark, new_files)).dropDuplicates(["pd_id"]).cache()
+    typed = new_rows
     if _exists(spark, table_path):
-        present = spark.read.parquet(table_path).select("pd_id")
-        typed = typed.join(present, "pd_id", "left_anti")
-    write_table(typed.select(*TYPED_COLUMNS), table_path, mode="append")
+        # Only the year/month folders the new rows fall in can hold their row ids, so the
+        # existing table is read with those folders only (a bounded list of months).
+        months = new_rows.select(*TYPED_PARTITIONS).distinct().collect()
+        touched = [F.col("incident_year").eqNullSafe(r.incident_year) & F.col("incident_month").eqNullSafe(r.incident_month)
+                   for r in months]
+        present = spark.read.parquet(table_path)
+        if touched:
+            present = present.where(reduce(lambda a, b: a | b, touched))
+        typed = typed.join(present.select("pd_id"), "pd_id", "left_anti")
+    write_table(typed.select(*TYPED_COLUMNS), table_path, partition_by=TYPED_PARTITIONS, mode="append")
+    new_rows.unpersist()
     write_table(result, manifest_path, mode="append")
     return result
 
