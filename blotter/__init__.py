@@ -7,4 +7,3 @@ assignment, update-feed merges and streaming jobs. Every analysis is a lazy
 ``DataFrame -> DataFrame`` function, so Catalyst plans the whole chain.
 """
 
-__all__ = ["schema"]
