@@ -25,36 +25,38 @@ def _cell(value):
     return F.floor(value * F.lit(float(INDEX_CELLS_PER_DEGREE))).cast("bigint")
 
 
-def polygon_grid_index(polygons: DataFrame, id_col: str, ring_col: str) -> DataFrame:
+def polygon_grid_index(polygons: DataFrame, id_col: str, ring_col: str, label_col: str | None = None) -> DataFrame:
     """One row per grid cell with the polygons whose bounding box touches it.
 
     Output: ``cell_x, cell_y, candidates`` where candidates is an array of
-    ``struct(id, ring)`` sorted by id.
+    ``struct(id, label, ring)`` sorted by id (label is null without ``label_col``).
     """
     box = bounding_box(ring_col)
-    with_box = polygons.select(F.col(id_col).alias("pid"), F.col(ring_col).alias("ring"), *[
-        v.alias(k) for k, v in box.items()])
+    label = F.col(label_col) if label_col else F.lit(None).cast("string")
+    with_box = polygons.select(F.col(id_col).alias("pid"), label.alias("label"), F.col(ring_col).alias("ring"),
+                               *[v.alias(k) for k, v in box.items()])
     cells = with_box.select(
-        "pid", "ring",
+        "pid", "label", "ring",
         F.explode(F.sequence(_cell(F.col("west")), _cell(F.col("east")))).alias("cell_x"),
         _cell(F.col("south")).alias("y0"), _cell(F.col("north")).alias("y1"),
-    ).select("pid", "ring", "cell_x", F.explode(F.sequence("y0", "y1")).alias("cell_y"))
+    ).select("pid", "label", "ring", "cell_x", F.explode(F.sequence("y0", "y1")).alias("cell_y"))
     return cells.groupBy("cell_x", "cell_y").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("pid").alias("id"), F.col("ring").alias("ring"))))
-        .alias("candidates"))
+        F.array_sort(F.collect_list(F.struct(F.col("pid").alias("id"), F.col("label").alias("label"),
+                                             F.col("ring").alias("ring")))).alias("candidates"))
 
 
 def locate_points(points: DataFrame, polygons: DataFrame, lon: str, lat: str,
-                  id_col: str, ring_col: str, out_col: str) -> DataFrame:
-    """Append the id of the polygon containing each point (boundary included).
+                  id_col: str, ring_col: str, out_col: str, label_col: str | None = None) -> DataFrame:
+    """Append the id (or, with ``label_col``, the label) of the polygon containing each point.
 
-    A point on a shared edge or corner goes to the smallest id; a point with a
-    null coordinate or in no polygon gets null. Every input row is kept.
+    Boundary points count as inside. A point on a shared edge or corner goes
+    to the smallest id; a point with a null coordinate or in no polygon gets
+    null. Every input row is kept.
     """
-    index = small_side(polygon_grid_index(polygons, id_col, ring_col), INDEX_ROW_LIMIT)
+    index = small_side(polygon_grid_index(polygons, id_col, ring_col, label_col), INDEX_ROW_LIMIT)
     keyed = points.withColumn("__cx", _cell(F.col(lon))).withColumn("__cy", _cell(F.col(lat)))
     joined = keyed.join(index, (keyed["__cx"] == index["cell_x"]) & (keyed["__cy"] == index["cell_y"]), "left")
     test = point_in_polygon_sql("c.ring", f"`{lon}`", f"`{lat}`")
     hit = F.expr(f"filter(candidates, c -> {test})")
-    located = joined.withColumn(out_col, F.try_element_at(hit, F.lit(1))["id"])
+    located = joined.withColumn(out_col, F.try_element_at(hit, F.lit(1))["label" if label_col else "id"])
     return located.drop("__cx", "__cy", "cell_x", "cell_y", "candidates")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from blotter.functions import parsing as P
 from blotter.operators.counting import count_by
-from blotter.operators.joins import small_side
 from blotter.operators.spatial import locate_points
 from blotter.plans.typing import distinct_rows
 
@@ -22,10 +21,8 @@ def with_located_district(raw: DataFrame, districts: DataFrame) -> DataFrame:
     Boundary points count as inside; a point on a shared edge goes to the
     smallest district_id; unparsable or outside points get null.
     """
-    located = locate_points(_points(raw), districts, "lon", "lat", "district_id", "boundary", "located_id")
-    names = small_side(districts.select(F.col("district_id").alias("located_id"),
-                                        F.col("district").alias("located_district")))
-    return located.join(names, "located_id", "left").drop("located_id")
+    return locate_points(_points(raw), districts, "lon", "lat", "district_id", "boundary",
+                         "located_district", label_col="district")
 
 
 def assign_district_by_location(raw: DataFrame, districts: DataFrame) -> DataFrame:
