@@ -50,6 +50,16 @@ def test_csv_bound_by_header_name(spark):
     assert got["w_IncidntNum"].PdId is None and got["w_IncidntNum"].Location == "w_Location"
 
 
+def test_compressed_files_bound_by_header(spark):
+    import gzip
+    folder = _scratch()
+    cols = list(reversed(RAW_COLUMNS))
+    with gzip.open(os.path.join(folder, "a.csv.gz"), "wt", encoding="utf-8") as f:
+        f.write(",".join(cols) + "\n" + ",".join(["g_" + c for c in cols]) + "\n")
+    row = read_export_csv(spark, folder).collect()[0]
+    assert row.IncidntNum == "g_IncidntNum" and row.PdId == "g_PdId"
+
+
 def test_ingest_writes_raw_table(spark, odd):
     raw = tables.incident_reports(spark, odd)
     root = _scratch()
