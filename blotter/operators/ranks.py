@@ -27,14 +27,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
-def kth_smallest(df: DataFrame, keys: list[str], value: str, q: float, out_col: str) -> DataFrame:
+def kth_smallest(df: DataFrame, keys: list[str], value: str, q: float, out_col: str,
+                 accuracy: int | None = None, bracket: float | None = None) -> DataFrame:
     """Per group of ``keys``: the ``ceil(q * n)``-th smallest non-null ``value`` (1-based).
 
-    Output: ``keys``, ``n`` (non-null values) and ``out_col``.
+    Output: ``keys``, ``n`` (non-null values) and ``out_col``. ``accuracy`` is
+    the sketch accuracy (default :data:`ACCURACY`) and ``bracket`` the rank
+    fraction taken on each side of ``q`` (default three times the sketch's
+    error). The answer is exact whatever they are; they only decide how many
+    rows are ranked.
     """
     if not 0.0 < q <= 1.0:
         raise ValueError("q must be in (0, 1]")
-    delta = 3.0 / ACCURACY
+    accuracy = accuracy or ACCURACY
+    delta = bracket if bracket is not None else 3.0 / accuracy
     shared_folder(df.sparkSession)
     # The values are read three times; a reliable checkpoint (in the shared
     # checkpoint folder) computes the upstream plan once and cuts its lineage.
@@ -42,7 +48,7 @@ def kth_smallest(df: DataFrame, keys: list[str], value: str, q: float, out_col:
     pct = F.array(F.lit(max(0.0, q - delta)), F.lit(min(1.0, q + delta)))
     bounds = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("__v", pct, ACCURACY).alias("__b"),
+        F.percentile_approx("__v", pct, accuracy).alias("__b"),
     ).select(*keys, "n", F.ceil(F.col("n") * F.lit(q)).cast("bigint").alias("__k"),
              F.col("__b")[0].alias("__lo"), F.col("__b")[1].alias("__hi"))
     tagged = join_null_safe(vals, bounds, keys)
