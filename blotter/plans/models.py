@@ -39,7 +39,7 @@ def _means(points: DataFrame, centers) -> list[tuple[int, float, float, int]]:
 
 
 def kmeans_hotspots(spark: SparkSession, points: DataFrame, k: int = 8, seed: int = 11,
-                    max_polish: int = 100) -> DataFrame:
+                    max_polish: int = 200) -> DataFrame:
     """k cluster centres of the points, refined to a fixed point of Lloyd's iteration.
 
     MLlib's distributed k-means (k-means|| start) finds the clusters; a few
@@ -52,7 +52,7 @@ def kmeans_hotspots(spark: SparkSession, points: DataFrame, k: int = 8, seed: in
     cached = points.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         vec = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(cached)
-        model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-9, featuresCol="features").fit(vec)
+        model = KMeans(k=k, seed=seed, maxIter=20, tol=1e-6, featuresCol="features").fit(vec)
         centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
         stats = []
         for _ in range(max_polish):
