@@ -49,3 +49,26 @@ def bounding_box(ring: str) -> dict[str, Column]:
         "south": F.expr(f"array_min(transform({ring}, p -> p.lat))"),
         "north": F.expr(f"array_max(transform({ring}, p -> p.lat))"),
     }
+
+
+def segment_touches_box_sql(a: str, b: str, x0: str, x1: str, y0: str, y1: str, tol: float = 1e-12) -> str:
+    """SQL for: the segment ``a``-``b`` meets the closed box ``[x0, x1] x [y0, y1]``.
+
+    Conservative: a corner within ``tol`` of the segment's line counts as
+    touching, so rounding can only make the answer "touches".
+    """
+    corners = [(x0, y0), (x0, y1), (x1, y0), (x1, y1)]
+    sides = [f"(({b}.lon - {a}.lon) * ({cy} - {a}.lat) - ({b}.lat - {a}.lat) * ({cx} - {a}.lon))"
+             for cx, cy in corners]
+    all_left = " AND ".join(f"{d} > {tol}" for d in sides)
+    all_right = " AND ".join(f"{d} < -{tol}" for d in sides)
+    overlap = (f"greatest({a}.lon, {b}.lon) >= {x0} AND least({a}.lon, {b}.lon) <= {x1} AND "
+               f"greatest({a}.lat, {b}.lat) >= {y0} AND least({a}.lat, {b}.lat) <= {y1}")
+    return f"(({overlap}) AND NOT (({all_left}) OR ({all_right})))"
+
+
+def ring_touches_box_sql(ring: str, x0: str, x1: str, y0: str, y1: str) -> str:
+    """SQL for: some edge of the ring meets the closed box."""
+    a = f"{ring}[i]"
+    b = f"{ring}[(i + 1) % size({ring})]"
+    return f"exists(sequence(0, size({ring}) - 1), i -> {segment_touches_box_sql(a, b, x0, x1, y0, y1)})"
