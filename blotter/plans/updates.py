@@ -89,23 +89,43 @@ WHERE coalesce(f.last_op, 'UPSERT') <> 'DELETE'
 """
 
 
-def resolution_history(updates: DataFrame) -> DataFrame:
+# Versions of one row id handled together; a row id with more versions spreads over several tasks.
+VERSION_BLOCK = 4096
+
+
+def resolution_history(updates: DataFrame, block: int = VERSION_BLOCK) -> DataFrame:
     """Resolution of each row id per UPSERT version, with the interval during which it held.
 
-    Windows run per pd_id over its versions only (copies are removed first).
+    Copies are removed first. Versions are processed in blocks of ``block``
+    per row id: windows run within a block, and one summary row per block
+    carries the last resolution and the next block's first change time across
+    block ends. So even a row id with millions of versions is never one task.
     """
-    changes = updates.dropDuplicates(["update_id"])
-    w = Window.partitionBy("pd_id").orderBy("version")
-    hist = changes.select(
-        "pd_id", "version", "op",
+    changes = updates.dropDuplicates(["update_id"]).withColumn(
+        "__b", F.floor(F.col("version") / block))
+    w = Window.partitionBy("pd_id", "__b").orderBy("version")
+    local = changes.select(
+        "pd_id", "__b", "version", "op", F.col("event_time").alias("valid_from"),
         F.last("resolution", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-        .alias("resolution"),
-        F.col("event_time").alias("valid_from"),
-        F.lead("event_time").over(w).alias("valid_to"),
+        .alias("__res"),
+        F.lead("event_time").over(w).alias("__next"),
+    )
+    blocks = changes.groupBy("pd_id", "__b").agg(
+        F.min_by("event_time", "version").alias("__first_time"),
+        F.max_by("resolution", F.when(F.col("resolution").isNotNull(), F.col("version"))).alias("__last_res"),
+    )
+    wb = Window.partitionBy("pd_id").orderBy("__b")
+    carried = blocks.select(
+        "pd_id", "__b",
+        F.lead("__first_time").over(wb).alias("__next_block_time"),
+        F.last("__last_res", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("__carry_res"),
     )
+    hist = local.join(carried, ["pd_id", "__b"])
+    valid_to = F.coalesce("__next", "__next_block_time")
     return hist.where(F.col("op") == "UPSERT").select(
-        "pd_id", "version", "resolution", "valid_from", "valid_to",
-        F.col("valid_to").isNull().alias("is_current"))
+        "pd_id", "version", F.coalesce("__res", "__carry_res").alias("resolution"), "valid_from",
+        valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"))
 
 
 RESOLUTION_HISTORY_SQL = """

@@ -64,3 +64,12 @@ def test_cube_grand_total(spark, sf001):
     assert cube.where(F.col("grouping_id") == 7).first().n == n
     for gid in range(8):
         assert _total(cube.where(F.col("grouping_id") == gid)) == n
+
+
+def test_resolution_history_same_for_any_version_block(spark, sf001):
+    from blotter.plans import updates
+    from tests.helpers import assert_same_rows, spark_rows
+    feed = tables.incident_updates(spark, sf001)
+    whole = spark_rows(updates.resolution_history(feed, block=10**9))
+    for block in (1, 2, 3):
+        assert_same_rows(spark_rows(updates.resolution_history(feed, block=block)), whole)
