@@ -78,6 +78,11 @@ def incident_report_run(spark: SparkSession, raw: DataFrame, out_folder: str) ->
     return out
 
 
+def report_from_export(spark: SparkSession, export_folder: str, out_folder: str) -> DataFrame:
+    """The whole report from a folder of export CSV files (read by header), written under ``out_folder``."""
+    return incident_report_run(spark, read_export_files(spark, list_csv_files(spark, export_folder)), out_folder)
+
+
 def load_new_files(spark: SparkSession, files_folder: str, table_path: str, manifest_path: str) -> DataFrame:
     """Append rows of not-yet-loaded export files to the typed table, skipping known row ids.
 

@@ -125,3 +125,14 @@ def test_report_run_writes_every_table(spark, sf0001):
     assert summary["top_districts"] == 3
     # The typed table is stored in year/month folders.
     assert any(name.startswith("incident_year=") for name in os.listdir(f"{out}/incidents"))
+
+
+def test_report_from_csv_export(spark, sf0001):
+    raw = tables.incident_reports(spark, sf0001)
+    root = _scratch()
+    write_export_csv(raw, f"{root}/export", files=2)
+    summary = {r.table: r.n_rows for r in jobs.report_from_export(spark, f"{root}/export", f"{root}/out").collect()}
+    assert summary["incidents"] == raw.count()
+    from blotter.plans import reports
+    want = reports.category_counts(normalize_incidents(raw)).count()
+    assert summary["category_counts"] == want
