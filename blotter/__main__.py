@@ -2,6 +2,7 @@
 
     python -m blotter list
     python -m blotter run category_counts /data/incidents --show 20
+    python -m blotter report /data/export_csv /data/report
     spark-submit --py-files blotter.zip blotter/__main__.py run rolling_district_daily /data/incidents \
         --output /data/out/rolling
 
@@ -40,11 +41,19 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir", help="folder holding <table>.parquet files")
     run.add_argument("--output", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    report = sub.add_parser("report", help="write every report table from a folder of export CSV files")
+    report.add_argument("export_folder")
+    report.add_argument("out_folder")
     args = parser.parse_args(argv)
 
     if args.command == "list":
         print("\n".join(query_names()))
         return 0
+    if args.command == "report":
+        from blotter.plans.jobs import report_from_export
+        spark = SparkSession.builder.appName("blotter report").getOrCreate()
+        report_from_export(spark, args.export_folder, args.out_folder).show(100, truncate=False)
+        return 0
     if args.query not in query_names():
         parser.error(f"unknown query {args.query!r}; see 'python -m blotter list'")
     spark = SparkSession.builder.appName(f"blotter {args.query}").getOrCreate()
