@@ -387,6 +387,14 @@ def update_to_resolution_hours(spark: SparkSession, tables_dir: str) -> DataFram
                                               tables.incident_updates(spark, tables_dir))
 
 
+def late_update_rate_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return updates.late_update_rate_by_source(tables.incident_updates(spark, tables_dir))
+
+
+def district_response_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return updates.district_response_hours(raw_incidents(spark, tables_dir), tables.incident_updates(spark, tables_dir))
+
+
 # --- streaming over the stored tables ----------------------------------------------------
 
 def _stream_source(tables_dir: str, name: str) -> str:

@@ -218,3 +218,67 @@ SELECT category, max(n) AS n, max(us) FILTER (WHERE rk = CAST(ceil(n / 2.0) AS B
        avg(us) / 3600000000.0 AS mean_hours
 FROM k GROUP BY 1
 """
+
+
+def late_update_rate_by_source(updates: DataFrame, late_after_hours: int = 24) -> DataFrame:
+    """Per source and month of the change: updates (copies once) and the share arriving late.
+
+    An update is late when it arrives more than ``late_after_hours`` after the
+    change was made.
+    """
+    once = updates.dropDuplicates(["update_id"])
+    lag_us = F.expr("timestampdiff(MICROSECOND, event_time, received_at)")
+    late = lag_us > F.lit(late_after_hours * 3_600_000_000)
+    return once.groupBy("source", F.year("event_time").alias("year"), F.month("event_time").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(late).alias("n_late"),
+    ).withColumn("late_share", F.col("n_late") / F.col("n"))
+
+
+LATE_UPDATE_RATE_BY_SOURCE_SQL = """
+SELECT source, CAST(year(event_time) AS INTEGER) AS year, CAST(month(event_time) AS INTEGER) AS month,
+       count(*) AS n,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_time) > 86400000000) AS n_late,
+       (count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_time) > 86400000000))::DOUBLE / count(*)
+         AS late_share
+FROM (SELECT DISTINCT * FROM incident_updates) GROUP BY 1, 2, 3
+"""
+
+
+def district_response_hours(raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """Hours from incident to its first recorded update of any kind, per cleaned district and year.
+
+    Reports are one row per row id with a strict date and time; the median is
+    the exact ``ceil(n/2)``-th smallest value (see
+    :func:`blotter.operators.ranks.kth_smallest`).
+    """
+    reports = distinct_by_row_id(raw, district=P.clean_label("PdDistrict"),
+                                 ts=P.incident_timestamp("Date", "Time")).where(F.col("ts").isNotNull())
+    first = updates.groupBy("pd_id").agg(F.min("event_time").alias("first_update"))
+    hours = reports.join(first, "pd_id").select(
+        "district", F.year("ts").alias("incident_year"),
+        (F.expr("timestampdiff(MICROSECOND, ts, first_update)") / F.lit(3_600_000_000.0)).alias("hours"))
+    keys = ["district", "incident_year"]
+    summary = hours.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("hours").alias("mean_hours"))
+    median = kth_smallest(hours, keys, "hours", 0.5, "median_hours").drop("n")
+    cond = [summary[k].eqNullSafe(median[k]) for k in keys]
+    return summary.join(median, cond, "left").select(
+        summary["district"], summary["incident_year"], "n", "median_hours", "mean_hours")
+
+
+DISTRICT_RESPONSE_HOURS_SQL = f"""
+WITH r AS (SELECT DISTINCT CAST(PdId AS BIGINT) AS pd_id, {_CLEAN.format(c='PdDistrict')} AS district,
+                  CAST(try_strptime(Date, '%m/%d/%Y') AS DATE) + CAST(substr(Time, 1, 2) AS INTEGER) * INTERVAL 1 HOUR
+                  + CAST(substr(Time, 4, 2) AS INTEGER) * INTERVAL 1 MINUTE AS ts
+           FROM incident_reports
+           WHERE regexp_full_match(Date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') AND try_strptime(Date, '%m/%d/%Y') IS NOT NULL
+             AND regexp_full_match(Time, '([01][0-9]|2[0-3]):[0-5][0-9]')),
+  a AS (SELECT pd_id, min(event_time) AS t FROM incident_updates GROUP BY 1),
+  h AS (SELECT r.district, CAST(year(r.ts) AS INTEGER) AS incident_year, epoch_us(a.t) - epoch_us(r.ts) AS us
+        FROM r JOIN a USING (pd_id)),
+  k AS (SELECT *, row_number() OVER (PARTITION BY district, incident_year ORDER BY us) AS rk,
+               count(*) OVER (PARTITION BY district, incident_year) AS n FROM h)
+SELECT district, incident_year, max(n) AS n,
+       max(us) FILTER (WHERE rk = CAST(ceil(n / 2.0) AS BIGINT)) / 3600000000.0 AS median_hours,
+       avg(us) / 3600000000.0 AS mean_hours
+FROM k GROUP BY 1, 2
+"""

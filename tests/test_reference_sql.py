@@ -89,6 +89,8 @@ CASES = [
     (catalog.open_cases_by_district, updates.OPEN_CASES_BY_DISTRICT_SQL, False),
     (catalog.reclassification_counts, updates.RECLASSIFICATION_COUNTS_SQL, False),
     (catalog.update_to_resolution_hours, updates.UPDATE_TO_RESOLUTION_HOURS_SQL, False),
+    (catalog.late_update_rate_by_source, updates.LATE_UPDATE_RATE_BY_SOURCE_SQL, False),
+    (catalog.district_response_hours, updates.DISTRICT_RESPONSE_HOURS_SQL, False),
     (catalog.register_view, blocks.REGISTER_VIEW_SQL, False),
     (catalog.select_columns, blocks.SELECT_COLUMNS_SQL, False),
     (catalog.derive_column, blocks.DERIVE_COLUMN_SQL, False),
