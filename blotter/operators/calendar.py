@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from blotter.session import shared_folder
 
 
-def materialize(aggregated: DataFrame) -> DataFrame:
-    """Compute an aggregated (small) frame once and cut its lineage.
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame that several later steps read once, and cut its lineage.
 
-    The frame is written to the shared checkpoint folder, so the span
-    subqueries and the gap-filling join read the stored rows instead of each
-    re-scanning and re-aggregating the source, and a lost executor does not
-    force a recomputation from the raw scan.
+    The frame is written to the shared checkpoint folder, so every reader
+    (span subqueries, gap-filling joins, multi-pass order statistics) reads
+    the stored rows instead of re-scanning and re-aggregating the source, and
+    a lost executor does not force a recomputation from the raw scan.
     """
-    shared_folder(aggregated.sparkSession)
-    return aggregated.checkpoint(eager=True)
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint(eager=True)
 
 
 def span(df: DataFrame, col: str) -> tuple[Column, Column]:

@@ -28,23 +28,26 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 
 def kth_smallest(df: DataFrame, keys: list[str], value: str, q: float, out_col: str,
-                 accuracy: int | None = None, bracket: float | None = None) -> DataFrame:
+                 accuracy: int | None = None, bracket: float | None = None, stored: bool = False) -> DataFrame:
     """Per group of ``keys``: the ``ceil(q * n)``-th smallest non-null ``value`` (1-based).
 
     Output: ``keys``, ``n`` (non-null values) and ``out_col``. ``accuracy`` is
     the sketch accuracy (default :data:`ACCURACY`) and ``bracket`` the rank
     fraction taken on each side of ``q`` (default three times the sketch's
     error). The answer is exact whatever they are; they only decide how many
-    rows are ranked.
+    rows are ranked. Pass ``stored=True`` when ``df`` is already materialized
+    (e.g. checkpointed by the caller), so it is not stored a second time.
     """
     if not 0.0 < q <= 1.0:
         raise ValueError("q must be in (0, 1]")
     accuracy = accuracy or ACCURACY
     delta = bracket if bracket is not None else 3.0 / accuracy
-    shared_folder(df.sparkSession)
-    # The values are read three times; a reliable checkpoint (in the shared
-    # checkpoint folder) computes the upstream plan once and cuts its lineage.
-    vals = df.select(*keys, F.col(value).alias("__v")).where(F.col("__v").isNotNull()).checkpoint(eager=True)
+    vals = df.select(*keys, F.col(value).alias("__v")).where(F.col("__v").isNotNull())
+    if not stored:
+        # The values are read three times; a reliable checkpoint (in the shared
+        # checkpoint folder) computes the upstream plan once and cuts its lineage.
+        shared_folder(df.sparkSession)
+        vals = vals.checkpoint(eager=True)
     pct = F.array(F.lit(max(0.0, q - delta)), F.lit(min(1.0, q + delta)))
     bounds = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),

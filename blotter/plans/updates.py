@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import parsing as P
+from blotter.operators.calendar import materialize
 from blotter.operators.ranks import kth_smallest
 from blotter.plans.typing import distinct_by_row_id
 
@@ -193,11 +194,11 @@ def update_to_resolution_hours(raw: DataFrame, updates: DataFrame) -> DataFrame:
                                  ts=P.incident_timestamp("Date", "Time")).where(F.col("ts").isNotNull())
     arrests = updates.where((F.col("op") == "UPSERT") & F.col("resolution").startswith("ARREST")) \
         .groupBy("pd_id").agg(F.min("event_time").alias("arrest_time"))
-    hours = reports.join(arrests, "pd_id").select(
+    hours = materialize(reports.join(arrests, "pd_id").select(
         "category",
-        (F.expr("timestampdiff(MICROSECOND, ts, arrest_time)") / F.lit(3_600_000_000.0)).alias("hours"))
+        (F.expr("timestampdiff(MICROSECOND, ts, arrest_time)") / F.lit(3_600_000_000.0)).alias("hours")))
     summary = hours.groupBy("category").agg(F.count(F.lit(1)).alias("n"), F.avg("hours").alias("mean_hours"))
-    median = kth_smallest(hours, ["category"], "hours", 0.5, "median_hours").drop("n")
+    median = kth_smallest(hours, ["category"], "hours", 0.5, "median_hours", stored=True).drop("n")
     return summary.join(median, summary["category"].eqNullSafe(median["category"]), "left") \
         .select(summary["category"], "n", "median_hours", "mean_hours")
 
@@ -254,12 +255,12 @@ def district_response_hours(raw: DataFrame, updates: DataFrame) -> DataFrame:
     reports = distinct_by_row_id(raw, district=P.clean_label("PdDistrict"),
                                  ts=P.incident_timestamp("Date", "Time")).where(F.col("ts").isNotNull())
     first = updates.groupBy("pd_id").agg(F.min("event_time").alias("first_update"))
-    hours = reports.join(first, "pd_id").select(
+    hours = materialize(reports.join(first, "pd_id").select(
         "district", F.year("ts").alias("incident_year"),
-        (F.expr("timestampdiff(MICROSECOND, ts, first_update)") / F.lit(3_600_000_000.0)).alias("hours"))
+        (F.expr("timestampdiff(MICROSECOND, ts, first_update)") / F.lit(3_600_000_000.0)).alias("hours")))
     keys = ["district", "incident_year"]
     summary = hours.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("hours").alias("mean_hours"))
-    median = kth_smallest(hours, keys, "hours", 0.5, "median_hours").drop("n")
+    median = kth_smallest(hours, keys, "hours", 0.5, "median_hours", stored=True).drop("n")
     cond = [summary[k].eqNullSafe(median[k]) for k in keys]
     return summary.join(median, cond, "left").select(
         summary["district"], summary["incident_year"], "n", "median_hours", "mean_hours")
