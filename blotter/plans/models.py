@@ -171,12 +171,20 @@ def category_classifier(spark: SparkSession, typed: DataFrame, split_year: int =
     Output rows per split (train, test): rows, accuracy, the accuracy of always
     predicting the most frequent training category, and weighted F1.
     """
+    # The features are read by every fitting and scoring pass; keep them for the run.
+    data = classifier_features(typed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit_and_score(spark, data, split_year, seed)
+    finally:
+        data.unpersist()
+
+
+def _fit_and_score(spark: SparkSession, data: DataFrame, split_year: int, seed: int) -> DataFrame:
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
-    data = classifier_features(typed)
     train = data.where(F.col("incident_year") <= split_year)
     test = data.where(F.col("incident_year") > split_year)
     stages = [
