@@ -136,3 +136,13 @@ def test_report_from_csv_export(spark, sf0001):
     from blotter.plans import reports
     want = reports.category_counts(normalize_incidents(raw)).count()
     assert summary["category_counts"] == want
+
+
+def test_only_csv_files_are_listed(spark):
+    from blotter.sources.export_csv import list_csv_files
+    folder = _scratch()
+    for name in ("a.csv", "b.CSV", "c.csv.gz", "d.parquet", "_SUCCESS", ".hidden.csv"):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("x\n")
+    names = sorted(os.path.basename(p) for p in list_csv_files(spark, folder))
+    assert names == ["a.csv", "b.CSV", "c.csv.gz"]
