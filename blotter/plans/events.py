@@ -46,10 +46,15 @@ GROUP BY 1
 """
 
 
+# Width of the time buckets sessions are first found in; sessions are chained across buckets,
+# so a busy address spreads over one task per bucket rather than per day.
+SESSION_BUCKET_MINUTES = 120
+
+
 def address_incident_sessions(raw: DataFrame, gap_minutes: int = 120) -> DataFrame:
     """Bursts of incidents per address separated by quiet gaps longer than ``gap_minutes``."""
     ev = address_events(raw)
-    tagged = sessionize(ev, "address", "t", gap_minutes, bucket=1440, extra=["incident_id"])
+    tagged = sessionize(ev, "address", "t", gap_minutes, bucket=SESSION_BUCKET_MINUTES, extra=["incident_id"])
     sessions = tagged.groupBy("address", "session_start").agg(
         F.max("t").alias("end"),
         F.count(F.lit(1)).alias("n_events"), F.count_distinct("incident_id").alias("n_incidents"),

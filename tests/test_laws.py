@@ -73,3 +73,17 @@ def test_resolution_history_same_for_any_version_block(spark, sf001):
     whole = spark_rows(updates.resolution_history(feed, block=10**9))
     for block in (1, 2, 3):
         assert_same_rows(spark_rows(updates.resolution_history(feed, block=block)), whole)
+
+
+def test_sessions_same_for_any_bucket_width(spark, sf001):
+    from blotter.operators.events import sessionize
+    from blotter.plans import events
+    from tests.helpers import assert_same_rows, spark_rows
+    ev = events.address_events(tables.incident_reports(spark, sf001))
+
+    def starts(bucket):
+        return spark_rows(sessionize(ev, "address", "t", 120, bucket=bucket, extra=["incident_id"]))
+
+    whole = starts(10**9)
+    for bucket in (1, 61, 120, 1440):
+        assert_same_rows(starts(bucket), whole)
