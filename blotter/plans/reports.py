@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import text as TX
+from blotter.operators.calendar import materialize
 from blotter.operators.counting import (
     count_by, largest_first, restrict_to_top_k, restrict_to_values, smallest_first, top_k,
 )
@@ -281,13 +282,22 @@ SELECT * FROM typed WHERE district IN (
 
 
 def top_districts_category_hour(typed: DataFrame, k: int = 3, districts: list[str] | None = None) -> DataFrame:
-    """Rows per category and hour, pooled over the k busiest districts (or a given list)."""
-    if districts is None:
-        kept = restrict_to_top_k(typed, "district", k)
-    else:
+    """Rows per category and hour, pooled over the k busiest districts (or a given list).
+
+    One scan counts rows per (district, category, hour); that aggregate (its
+    size is bounded by the label vocabularies, not the rows) is stored once,
+    the district ranking is taken from it, and the k districts (at most k
+    keys, broadcast) select the rows to pool.
+    """
+    order = [F.asc_nulls_first("category"), F.asc_nulls_first("incident_hour")]
+    if districts is not None:
         kept = restrict_to_values(typed, "district", districts)
-    return (count_by(kept, "category", "incident_hour")
-            .orderBy(F.asc_nulls_first("category"), F.asc_nulls_first("incident_hour")))
+        return count_by(kept, "category", "incident_hour").orderBy(*order)
+    cells = materialize(count_by(typed, "district", "category", "incident_hour"))
+    totals = cells.groupBy("district").agg(F.sum("n").alias("n"))
+    top = totals.orderBy(*largest_first("district")).limit(k).select("district").where(F.col("district").isNotNull())
+    kept = cells.join(F.broadcast(top), "district", "left_semi")
+    return kept.groupBy("category", "incident_hour").agg(F.sum("n").alias("n")).orderBy(*order)
 
 
 TOP_DISTRICTS_CATEGORY_HOUR_SQL = with_typed("""
