@@ -216,7 +216,7 @@ WITH r AS (SELECT DISTINCT CAST(PdId AS BIGINT) AS pd_id, {_CLEAN.format(c='Cate
   k AS (SELECT category, us, row_number() OVER (PARTITION BY category ORDER BY us) AS rk,
                count(*) OVER (PARTITION BY category) AS n FROM h)
 SELECT category, max(n) AS n, max(us) FILTER (WHERE rk = CAST(ceil(n / 2.0) AS BIGINT)) / 3600000000.0 AS median_hours,
-       avg(us) / 3600000000.0 AS mean_hours
+       avg(us / 3600000000.0) AS mean_hours
 FROM k GROUP BY 1
 """
 
@@ -280,6 +280,6 @@ WITH r AS (SELECT DISTINCT CAST(PdId AS BIGINT) AS pd_id, {_CLEAN.format(c='PdDi
                count(*) OVER (PARTITION BY district, incident_year) AS n FROM h)
 SELECT district, incident_year, max(n) AS n,
        max(us) FILTER (WHERE rk = CAST(ceil(n / 2.0) AS BIGINT)) / 3600000000.0 AS median_hours,
-       avg(us) / 3600000000.0 AS mean_hours
+       avg(us / 3600000000.0) AS mean_hours
 FROM k GROUP BY 1, 2
 """

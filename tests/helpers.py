@@ -38,16 +38,29 @@ def duck_rows(con, sql):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, str(type(x)), str(round(x, 5)) if isinstance(x, float) else str(x)) for x in row)
+
+
+def _same(a, b):
+    """Rows equal, floats within a relative 1e-9 (sums may add in a different order)."""
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def assert_same_rows(got, want, ordered=False):
     if ordered:
         assert len(got) == len(want), (len(got), len(want))
         for i, (a, b) in enumerate(zip(got, want)):
-            assert a == b, f"row {i}: {a} != {b}"
+            assert _same(a, b), f"row {i}: {a} != {b}"
     else:
         g, w = sorted(got, key=_key), sorted(want, key=_key)
         assert len(g) == len(w), (len(g), len(w))
         for a, b in zip(g, w):
-            assert a == b, f"{a} != {b}"
+            assert _same(a, b), f"{a} != {b}"
