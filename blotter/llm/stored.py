@@ -1,0 +1,18 @@
+"""Tables that a job writes to the cluster's shared folder between its steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from blotter.session import job_folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and return a reader of the written table.
+
+    Later steps read files that every executor can reach, so lost executors cost no recomputation,
+    and a result used by several steps is computed once.
+    """
+    path = job_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
