@@ -59,64 +59,87 @@ def safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-class Encoder:
-    """Encode string columns as the tokenizers library does, special tokens' strings being ordinary text.
+class PieceEncoder:
+    """Encode string columns piece by piece; a subclass says where to cut and how to encode new pieces.
 
-    ``vocabulary`` is the content of a byte-level BPE ``tokenizer.json``. At most ``KEPT_PIECES`` pieces
-    are remembered, which bounds memory and changes no result.
+    At most ``KEPT_PIECES`` pieces are remembered, which bounds memory and changes no result.
     """
 
-    def __init__(self, vocabulary: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
-        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
-        self.opens_word = np.array([(name or "").startswith("Ġ") for name in names])
+    def __init__(self) -> None:
         self.values, self.powers = byte_values(False, False), Powers()
         self.pieces: dict[int, bytes] = {}
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+    def cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Byte positions where pieces start that can be encoded on their own."""
+        raise NotImplementedError
 
-    def _learn(self, keys: list[int], pieces: list[str]) -> None:
-        words = [(k, p) for k, p in zip(keys, pieces) if p[0] == " " and len(p) > 1 and not p[1].isspace() and " " not in p[1:]]
-        packed = self._whole(["".join(p for _, p in words)])[0]
-        starts = np.append(np.flatnonzero(self.opens_word[np.frombuffer(packed, dtype="<u4")]), len(packed) // 4)
-        if len(starts) != len(words) + 1:
-            raise ValueError("this vocabulary merges across words; a byte-level BPE vocabulary is needed")
-        self.pieces.update((k, packed[4 * a:4 * b]) for (k, _), a, b in zip(words, starts[:-1].tolist(), starts[1:].tolist()))
-        others = [(k, p) for k, p in zip(keys, pieces) if k not in self.pieces]
-        self.pieces.update(zip((k for k, _ in others), self._whole([p for _, p in others])))
+    def encode_new(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece, as little-endian unsigned 32-bit integers."""
+        raise NotImplementedError
 
-    def _slice(self, data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-        starts = safe_cuts(data, bounds)
+    def encode_slice(self, data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+        starts = self.cuts(data, bounds)
         ends = np.append(starts[1:], len(data))
         keys, at, which = np.unique(word_hashes(data, starts, self.values, self.powers), return_index=True, return_inverse=True)
         names = keys.tolist()
         new = [i for i, k in enumerate(names) if k not in self.pieces]
         if len(self.pieces) + len(new) > KEPT_PIECES:
             self.pieces.clear()
-            new = range(len(names))
+            new = list(range(len(names)))
         if new:
             text = data.tobytes()
-            spans = zip(starts[at].tolist(), ends[at].tolist()) if len(new) == len(names) else ((starts[at[i]], ends[at[i]]) for i in new)
-            self._learn([names[i] for i in new], [text[a:b].decode() for a, b in spans])
+            found = self.encode_new([text[a:b].decode() for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())])
+            self.pieces.update(zip((names[i] for i in new), found))
         packed = [self.pieces[k] for k in names]
         sizes = np.fromiter(map(len, packed), dtype=np.int64, count=len(packed)) // 4
         flat, firsts = np.frombuffer(b"".join(packed), dtype="<u4"), np.cumsum(sizes) - sizes
         counts = sizes[which]
         before = np.concatenate([[0], np.cumsum(counts)])
         ids = flat[np.arange(before[-1]) + np.repeat(firsts[which] - before[:-1], counts)]
-        cuts = before[np.searchsorted(starts, bounds)]
-        return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+        places = before[np.searchsorted(starts, bounds)]
+        return [ids[a:b] for a, b in zip(places[:-1], places[1:])]
 
     def encode(self, column: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
         """The ids of each text, in order; a null text has none."""
         for _, _, data, bounds in text_slices(column):
-            found = self._slice(data, bounds)
-            rare = np.flatnonzero(_RARE[data] | (data == 0xC2) & np.isin(np.roll(data, -1), (0x85, 0xA0)))
-            for row in np.unique(np.searchsorted(bounds, rare, side="right") - 1).tolist():
-                text = data[bounds[row]:bounds[row + 1]].tobytes().decode()
-                found[row] = np.frombuffer(self._whole([text])[0], dtype="<u4")
-            yield from found
+            yield from self.encode_slice(data, bounds)
+
+
+class Encoder(PieceEncoder):
+    """Encode as the tokenizers library does, special tokens' strings being ordinary text.
+
+    ``vocabulary`` is the content of a byte-level BPE ``tokenizer.json``.
+    """
+
+    cuts = staticmethod(safe_cuts)
+
+    def __init__(self, vocabulary: str) -> None:
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.encode_special_tokens = True
+        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.opens_word = np.array([(name or "").startswith("Ġ") for name in names])
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+
+    def encode_new(self, pieces: list[str]) -> list[bytes]:
+        words = [i for i, p in enumerate(pieces) if p[0] == " " and len(p) > 1 and not p[1].isspace() and " " not in p[1:]]
+        packed = self._whole(["".join(pieces[i] for i in words)])[0]
+        starts = np.append(np.flatnonzero(self.opens_word[np.frombuffer(packed, dtype="<u4")]), len(packed) // 4).tolist()
+        if len(starts) != len(words) + 1:
+            raise ValueError("this vocabulary merges across words; a byte-level BPE vocabulary is needed")
+        found = dict(zip(words, (packed[4 * a:4 * b] for a, b in zip(starts[:-1], starts[1:]))))
+        others = [i for i in range(len(pieces)) if i not in found]
+        found.update(zip(others, self._whole([pieces[i] for i in others])))
+        return [found[i] for i in range(len(pieces))]
+
+    def encode_slice(self, data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+        found = super().encode_slice(data, bounds)
+        rare = np.flatnonzero(_RARE[data] | (data == 0xC2) & np.isin(np.roll(data, -1), (0x85, 0xA0)))
+        for row in np.unique(np.searchsorted(bounds, rare, side="right") - 1).tolist():
+            text = data[bounds[row]:bounds[row + 1]].tobytes().decode()
+            found[row] = np.frombuffer(self._whole([text])[0], dtype="<u4")
+        return found
