@@ -2,16 +2,19 @@
 
 A rolling hash cuts every text into phrases wherever its value over 16 bytes is a trigger, so copies of a
 passage are cut alike. A phrase carries the bytes that its last windows reach into, so each window of
-``length`` bytes starts in exactly one phrase. Three steps decide every window:
-
-1. Phrases are grouped by hash. One that a smaller ``doc_id`` has too settles all its windows at once.
-   The first owners' phrases are the dictionary: all text that remains, each phrase once.
-2. Each window of the dictionary is named by the smallest 20-byte seed hash in it, which equal windows share.
-   Runs of windows with one name are one row. Only names that several documents have go on.
-3. The suffixes of the dictionary that start there are grouped by their first ``length`` bytes, as neighbours
-   in a suffix array would be, and the smallest owner of each group decides.
-
-Texts are never compared in pairs, and the text itself is shuffled once, by document.
+``length`` bytes starts in exactly one phrase.
+
+1. Phrases are grouped by hash. One that a smaller ``doc_id`` has too settles all its windows at once. What
+   remains is the dictionary: each phrase at its first owner.
+2. The dictionary's windows are sorted out by what they hold. Each is named by the smallest hash of 16 bytes
+   within it, which equal windows share and many neighbours have in common; windows whose name only one
+   document has are done. The rest are named by 32 bytes, and runs of neighbours with one name are
+   grouped like phrases: equal runs are settled at once, and a name that always comes in equal runs is done.
+3. Of the other runs the single windows are grouped. Equal ones are neighbours in the order of the
+   dictionary's suffixes; where a smaller document owns one, the later ones go.
+
+Only hashes travel between documents. Texts meet the hashes found for them in joins on ``doc_id`` that
+share one shuffle, and find the places again by hashing.
 """
 
 from __future__ import annotations
@@ -29,15 +32,18 @@ from blotter.sources.tables import read_table
 
 LENGTH = 50
 TRIGGER_BYTES = 16
-SEED_BYTES = 20
-PHRASE_BYTES = 256
-LONGEST_RUN = 65_535
+PHRASE_BYTES = 128
+SHORT_SEED, LONG_SEED = 16, 32
+#: Names of seeds need not be unique: a chance match only costs a look at the next longer one.
+SEED_BITS = np.uint64(2**48 - 1)
+#: With the 64 bits of the first hash, 88 tell strings apart.
+CHECK_BITS = np.uint64(2**24 - 1)
 
-RUNS = "key long, check long, doc_id long, run long"
+HASHES = "key long, check long, doc_id long"
 
 
 class Prefixes:
-    """Hashes of any substring of a slice from running sums; the second hash guards against collisions."""
+    """Hashes of any substring of a slice from running sums."""
 
     def __init__(self, data: np.ndarray, powers: Powers, values: np.ndarray) -> None:
         up, self.down = powers.upto(len(data) + 1)
@@ -52,41 +58,62 @@ class Prefixes:
         return mix((self.sums[length:] - self.sums[:n]) * self.down[:n])
 
 
-def _tags(data: np.ndarray, bounds: np.ndarray, prefixes: Prefixes) -> np.ndarray:
-    """Sixteen bits of each whole text's hash, which tell rows apart that repeat an id."""
-    return (prefixes.of(bounds[:-1], bounds[1:]) & np.uint64(0xFFFF)).astype(np.int64)
-
-
-def pack(tags: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A run of windows in one long: the text's tag, the first window's byte, the number of windows."""
-    return (tags << 48) | (starts << 16) | counts
-
+class Slice:
+    """Some whole texts, and what is asked of them."""
 
-def unpack(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return (runs >> 48) & 0xFFFF, (runs >> 16) & 0xFFFFFFFF, runs & 0xFFFF
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, powers: Powers) -> None:
+        self.data, self.bounds, self.powers = data, bounds, powers
+        self.first = Prefixes(data, powers, byte_values(False, False))
+        self.salts = numbered(5, len(bounds) - 1)
 
+    def second(self) -> Prefixes:
+        """An independent hash, so that two different strings are never taken for equal."""
+        return Prefixes(self.data, self.powers, numbered(3, 256))
 
-def _cut(row: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut runs that are too long to pack."""
-    parts = -(-counts // LONGEST_RUN)
-    nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    row, starts, counts = (np.repeat(x, parts) for x in (row, starts, counts))
-    return row, starts + nth * LONGEST_RUN, np.minimum(counts - nth * LONGEST_RUN, LONGEST_RUN)
+    def rows_at(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.bounds, places, side="right") - 1
 
+    def phrases(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first window of each phrase that has any, and the window after its last."""
+        rolling = self.first.every(TRIGGER_BYTES)
+        cuts = np.flatnonzero(rolling % np.uint64(PHRASE_BYTES) == 0)
+        again = np.zeros(len(cuts), dtype=bool)  # a text that repeats itself would cut at every byte
+        again[1:] = (rolling[cuts[1:]] == rolling[cuts[:-1]]) & (np.diff(cuts) < PHRASE_BYTES)
+        cuts = np.unique(np.concatenate([cuts[~again], self.bounds[:-1][self.bounds[:-1] < len(self.data)]]))
+        ends = np.minimum(np.append(cuts[1:], len(self.data)), self.bounds[self.rows_at(cuts) + 1] - length + 1)
+        return cuts[ends > cuts], ends[ends > cuts]
 
-def _phrases(data: np.ndarray, bounds: np.ndarray, length: int, first: Prefixes, second: Prefixes):
-    """Phrases with at least one window: their row, first window, number of windows and hashes."""
-    rolling = first.every(TRIGGER_BYTES)
-    cuts = np.flatnonzero(rolling % np.uint64(PHRASE_BYTES) == 0)
-    again = np.zeros(len(cuts), dtype=bool)  # a text that repeats itself would cut at every byte
-    again[1:] = (rolling[cuts[1:]] == rolling[cuts[:-1]]) & (np.diff(cuts) < PHRASE_BYTES)
-    cuts = np.unique(np.concatenate([cuts[~again], bounds[:-1][bounds[:-1] < len(data)]]))
-    row = np.searchsorted(bounds, cuts, side="right") - 1
-    ends = np.minimum(np.append(cuts[1:], len(data)), bounds[row + 1] - length + 1)
-    keep = ends > cuts
-    row, starts, counts = _cut(row[keep], cuts[keep], (ends - cuts)[keep])
-    reach = starts + counts + length - 1
-    return row, starts, counts, first.of(starts, reach), second.of(starts, reach)
+    def names(self, seed: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Runs of windows that share the smallest seed hash: starts, ends and names; none crosses texts."""
+        names = _lowest(self.first.every(seed), length - seed + 1)
+        new = np.ones(len(names), dtype=bool)
+        new[1:] = names[1:] != names[:-1]
+        last = self.bounds[1:] - length + 1
+        new[_within(np.concatenate([self.bounds[:-1], last]), len(names))] = True
+        starts = np.flatnonzero(new)
+        ends = np.append(starts[1:], len(names))
+        inside = starts < last[self.rows_at(starts)]
+        return starts[inside], ends[inside], names[starts[inside]]
+
+    def among(self, places: np.ndarray, hashes: np.ndarray, wanted: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        """Which hashes are wanted in the text they stand in."""
+        keys, rows = wanted
+        keys, hashes = keys ^ self.salts[rows], hashes ^ self.salts[self.rows_at(places)]
+        low, maybe = np.uint64(2**20 - 1), np.zeros(2**20, dtype=bool)
+        maybe[keys & low] = True
+        found = maybe[hashes & low]
+        found[found] = np.isin(hashes[found], keys)
+        return found
+
+    def covered(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        steps = np.zeros(len(self.data) + 1, dtype=np.int32)
+        np.add.at(steps, starts, 1)
+        np.add.at(steps, ends, -1)
+        return np.cumsum(steps[:-1]) > 0
+
+
+def _within(places: np.ndarray, n: int) -> np.ndarray:
+    return places[(places >= 0) & (places < n)]
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -100,121 +127,126 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - reach)], values[width - reach:])
 
 
-def _rows_of(lists: pa.ListArray, a: int, b: int) -> tuple[np.ndarray, np.ndarray]:
-    """The values of rows a to b and the row of each; a null list is empty."""
+def _wanted(lists: pa.Array, a: int, b: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes listed for rows a to b and the row of each; a null list is empty."""
     part = lists.slice(a, b - a)
     counts = part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-    return part.flatten().to_numpy(zero_copy_only=False).astype(np.int64), np.repeat(np.arange(b - a), counts)
+    return part.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), np.repeat(np.arange(b - a), counts)
 
 
-def _own_runs(lists, a: int, b: int, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    runs, row = _rows_of(lists, a, b)
-    tag, starts, counts = unpack(runs)
-    own = tag == tags[row]
-    return row[own], starts[own], counts[own]
+def _hashed(step: Callable) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Emit what ``step`` finds in each slice of (doc_id, text[, hashes]): places, keys and checks."""
 
+    def over(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers = Powers()
+        for batch in batches:
+            batch = batch.filter(batch.column(0).is_valid())
+            doc_ids = batch.column(0).to_numpy()
+            for a, b, data, bounds in text_slices(batch.column(1)):
+                part = Slice(data, bounds, powers)
+                places, keys, checks = step(part, *(_wanted(c, a, b) for c in batch.columns[2:]))
+                rows = part.rows_at(places)
+                once = np.unique(mix(keys ^ part.salts[rows]) ^ checks, return_index=True)[1]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[once].view(np.int64)), pa.array(checks[once].view(np.int64)), pa.array(doc_ids[a:b][rows[once]])], names=["key", "check", "doc_id"])
 
-def _covered(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    steps = np.zeros(n + 1, dtype=np.int32)
-    np.add.at(steps, starts, 1)
-    np.add.at(steps, ends, -1)
-    return np.cumsum(steps[:-1]) > 0
+    return over
 
 
-def _emit(doc_ids: np.ndarray, row, key, check, run) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(check.view(np.int64)), pa.array(doc_ids[row]), pa.array(run)],
-                                      names=["key", "check", "doc_id", "run"])
+def _phrase_hashes(length: int) -> Callable:
+    def step(part: Slice):
+        starts, ends = part.phrases(length)
+        return starts, part.first.of(starts, ends + length - 1), part.second().of(starts, ends + length - 1) & CHECK_BITS
 
+    return _hashed(step)
 
-def _sliced(step: Callable) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Run ``step`` on every slice of text of (doc_id, text[, runs]) batches."""
 
-    def over(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers, one, two = Powers(), byte_values(False, False), numbered(3, 256)
-        for batch in batches:
-            doc_ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for a, b, data, bounds in text_slices(batch.column(1)):
-                first = Prefixes(data, powers, one)
-                tags = _tags(data, bounds, first)
-                runs = _own_runs(batch.column(2), a, b, tags) if batch.num_columns > 2 else None
-                yield _emit(doc_ids[a:b], *step(data, bounds, tags, first, lambda: Prefixes(data, powers, two), runs))
+def _open_seeds(length: int) -> Callable:
+    """Names of the windows outside settled phrases."""
 
-    return over
+    def step(part: Slice, settled):
+        starts, ends = part.phrases(length)
+        done = part.among(starts, part.first.of(starts, ends + length - 1), settled)
+        settled_before = np.concatenate([[0], np.cumsum(part.covered(starts[done], ends[done]))])
+        starts, ends, names = part.names(SHORT_SEED, length)
+        open_ = settled_before[ends] - settled_before[starts] < ends - starts
+        return starts[open_], names[open_] & SEED_BITS, np.zeros(int(open_.sum()), dtype=np.uint64)
 
+    return _hashed(step)
 
-def _phrase_rows(length: int) -> Callable:
-    def step(data, bounds, tags, first, second, _):
-        row, starts, counts, key, check = _phrases(data, bounds, length, first, second())
-        return row, key, check, pack(tags[row], starts - bounds[row], counts)
 
-    return _sliced(step)
+def _named_runs(length: int) -> Callable:
+    """Runs of windows by their longer name and whole content, where the shorter name is shared."""
 
+    def step(part: Slice, shared):
+        starts, ends, names = part.names(SHORT_SEED, length)
+        kept = part.among(starts, names & SEED_BITS, shared)
+        left = np.concatenate([[0], np.cumsum(part.covered(starts[kept], ends[kept]))])
+        starts, ends, names = part.names(LONG_SEED, length)
+        open_ = left[ends] > left[starts]
+        starts, ends, names = starts[open_], ends[open_], names[open_]
+        return starts, names & SEED_BITS, part.first.of(starts, ends + length - 1) & SEED_BITS
 
-def _seed_rows(length: int) -> Callable:
-    def step(data, bounds, tags, first, _, settled):
-        names = _lowest(first.every(SEED_BYTES), length - SEED_BYTES + 1)
-        row, starts, counts = settled
-        starts = starts + bounds[row]
-        open_ = ~_covered(len(data), starts, starts + counts)[:len(names)]
-        for back in range(1, length):  # windows that would cross into the next text
-            ends = bounds[1:] - back
-            open_[ends[(ends >= 0) & (ends < len(names))]] = False
-        new = np.ones(len(names), dtype=bool)
-        new[1:] = (names[1:] != names[:-1]) | ~open_[:-1]
-        starts = np.flatnonzero(new & open_)
-        changes = np.flatnonzero(np.append(new | ~open_, True))
-        counts = changes[np.searchsorted(changes, starts, side="right")] - starts
-        row, starts, counts = _cut(np.searchsorted(bounds, starts, side="right") - 1, starts, counts)
-        return row, names[starts], np.zeros(len(row), dtype=np.int64), pack(tags[row], starts - bounds[row], counts)
+    return _hashed(step)
 
-    return _sliced(step)
 
+def _single_windows(length: int) -> Callable:
+    """The windows of the runs whose name also comes with other content."""
 
-def _suffix_rows(length: int) -> Callable:
-    def step(data, bounds, tags, first, second, runs):
-        row, starts, counts = runs
-        nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        row, at = np.repeat(row, counts), np.repeat(starts, counts) + nth
-        begin = at + bounds[row]
-        return row, first.of(begin, begin + length), second().of(begin, begin + length), pack(tags[row], at, np.ones_like(at))
+    def step(part: Slice, varied):
+        starts, ends, names = part.names(LONG_SEED, length)
+        kept = part.among(starts, names & SEED_BITS, varied)
+        starts = np.flatnonzero(part.covered(starts[kept], ends[kept]))
+        return starts, part.first.of(starts, starts + length), part.second().of(starts, starts + length) & CHECK_BITS
 
-    return _sliced(step)
+    return _hashed(step)
 
 
 def _trimmed(length: int) -> Callable:
     def over(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers, one = Powers(), byte_values(False, False)
+        powers = Powers()
         for batch in batches:
-            others = batch.drop_columns(["text", "runs"])
-            lists = batch.column("runs")
+            others = batch.drop_columns(["text", "_phrases", "_runs", "_windows"])
             for a, b, data, bounds in text_slices(batch.column("text")):
-                row, starts, counts = _own_runs(lists, a, b, _tags(data, bounds, Prefixes(data, powers, one)))
-                starts = starts + bounds[row]
-                gone = _covered(len(data), starts, starts + counts + length - 1)
+                part = Slice(data, bounds, powers)
+                phrases, runs, windows = (_wanted(batch.column(c), a, b) for c in ("_phrases", "_runs", "_windows"))
+                starts, ends = part.phrases(length)
+                done = part.among(starts, part.first.of(starts, ends + length - 1), phrases)
+                more, last, _ = part.names(LONG_SEED, length)
+                done = np.concatenate([done, part.among(more, part.first.of(more, last + length - 1) & SEED_BITS, runs)])
+                starts, ends = np.concatenate([starts, more]), np.concatenate([ends, last])
+                every = part.first.every(length)
+                single = np.flatnonzero(part.among(np.arange(len(every)), every, windows)) if len(windows[0]) else np.zeros(0, dtype=np.int64)
+                single = single[single + length <= bounds[part.rows_at(single) + 1]]
+                gone = part.covered(np.concatenate([starts[done], single]), np.concatenate([ends[done], single + 1]) + length - 1)
                 before = np.concatenate([[0], np.cumsum(gone)])
                 first = gone.copy()
                 first[1:] &= ~gone[:-1]
-                edges = bounds[:-1][bounds[:-1] < len(data)]
+                edges = _within(bounds[:-1], len(data))
                 first[edges] = gone[edges]
                 spans = np.concatenate([[0], np.cumsum(first)])
                 n_bytes, n_removed = np.diff(bounds), np.diff(before[bounds])
                 left = np.concatenate([[0], np.cumsum(n_bytes - n_removed)])
                 kept = pa.Array.from_buffers(pa.large_binary(), b - a, [None, pa.py_buffer(left.astype(np.int64).tobytes()), pa.py_buffer(data[~gone].tobytes())])
                 new = {"kept": kept.cast(pa.binary()), "n_bytes": pa.array(n_bytes), "n_removed": pa.array(n_removed), "n_spans": pa.array(np.diff(spans[bounds]))}
-                columns = [c.slice(a, b - a) for c in others.columns] + list(new.values())
-                yield pa.RecordBatch.from_arrays(columns, names=[*others.schema.names, *new])
+                yield pa.RecordBatch.from_arrays([c.slice(a, b - a) for c in others.columns] + list(new.values()), names=[*others.schema.names, *new])
 
     return over
 
 
-def _later(rows: DataFrame) -> DataFrame:
-    """Runs that a smaller document has as well, gathered by document."""
+def _gathered(rows: DataFrame, name: str, column: str = "key") -> DataFrame:
+    return rows.groupBy("doc_id").agg(F.collect_list(column).alias(name))
+
+
+def _later(hashes: DataFrame, name: str) -> DataFrame:
+    """Hashes that a smaller document has as well, gathered by document."""
     same = Window.partitionBy("key", "check")
-    return _gathered(rows.withColumn("first", F.min("doc_id").over(same)).where("first < doc_id"))
+    return _gathered(hashes.withColumn("first", F.min("doc_id").over(same)).where("first < doc_id"), name)
 
 
-def _gathered(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
+def _shared(hashes: DataFrame, name: str) -> DataFrame:
+    """Names that several documents have, gathered by document."""
+    same = Window.partitionBy("key")
+    return _gathered(hashes.withColumns({"first": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)}).where("first < last"), name)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -224,24 +256,24 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Returns the rows of ``docs`` with all their other columns, and instead of ``text``: ``kept``
     (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed stretches); columns
     of ``docs`` with these names are replaced. A null text counts as empty. A row with a null id
-    keeps its text and counts as nobody's copy. Rows that repeat an id are judged each by its own text,
-    never against each other. An empty table gives an empty result. ``length`` must exceed 20 bytes.
+    keeps its text and counts as nobody's copy. Rows that repeat an id are never judged against
+    each other. An empty table gives an empty result. ``length`` must exceed 32 bytes.
     """
     ship_by_value()
-    made = ["kept", "n_bytes", "n_removed", "n_spans"]
-    docs = docs.drop(*made)
+    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
     texts = docs.select("doc_id", "text")
-    phrases = texts.where("doc_id IS NOT NULL").mapInArrow(_phrase_rows(length), RUNS)
-    settled = _later(phrases)
-    seeds = texts.where("doc_id IS NOT NULL").join(settled, "doc_id", "left").mapInArrow(_seed_rows(length), RUNS)
-    same = Window.partitionBy("key")
-    shared = seeds.withColumns({"first": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)}).where("first < last")
-    suffixes = texts.join(_gathered(shared), "doc_id").mapInArrow(_suffix_rows(length), RUNS)
-    runs = settled.unionByName(_later(suffixes)).groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+    phrases = _later(texts.mapInArrow(_phrase_hashes(length), HASHES), "_phrases")
+    seeds = _shared(texts.join(phrases, "doc_id", "left").mapInArrow(_open_seeds(length), HASHES), "_seeds")
+    named = texts.join(seeds, "doc_id", "left").mapInArrow(_named_runs(length), HASHES).repartition("key")
+    name, content = Window.partitionBy("key"), Window.partitionBy("key", "check")
+    named = named.withColumns({"low": F.min("check").over(name), "high": F.max("check").over(name)}).withColumn("first", F.min("doc_id").over(content))
+    runs = _gathered(named.where("first < doc_id"), "_runs", "check")
+    varied = _gathered(named.where("first = doc_id AND low < high"), "_seeds")
+    windows = _later(texts.join(varied, "doc_id", "left").mapInArrow(_single_windows(length), HASHES), "_windows")
+    joined = docs.join(phrases, "doc_id", "left").join(runs, "doc_id", "left").join(windows, "doc_id", "left")
     others = [c for c in docs.columns if c != "text"]
-    joined = docs.join(runs.select(F.col("doc_id").alias("run_doc_id"), F.col("runs")), F.col("doc_id") == F.col("run_doc_id"), "left")
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    return joined.select(*others, "text", "runs").mapInArrow(_trimmed(length), f"{kinds}, kept binary, n_bytes long, n_removed long, n_spans long")
+    return joined.select(*others, "text", "_phrases", "_runs", "_windows").mapInArrow(_trimmed(length), f"{kinds}, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
 def document_remains(spark: SparkSession, tables_dir: str) -> DataFrame:
