@@ -18,7 +18,7 @@ from blotter.plans.typing import normalize_incidents as _normalize
 from blotter.plans.typing import read_typed_table, write_typed_table
 from blotter.session import job_folder, table_folder
 from blotter.sources import tables
-from blotter.sources.sinks import write_table
+from blotter.sources.sinks import read_back, write_table
 from blotter.streaming import feeds
 
 
@@ -150,22 +150,22 @@ def sql_over_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def python_function_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pyspark.sql import types as T
     raw = raw_incidents(spark, tables_dir).select("PdId", "Time")
-    return basics.python_function_column(raw, "Time", basics.time_to_hour, T.StringType(), name="hour_label")
+    return basics.python_function_column(raw, "Time", basics.part_of_day, T.StringType(), name="part_of_day")
 
 
 # --- quality and dictionaries ------------------------------------------------------------
 
 def validate_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate every row id; write typed valid rows and quarantined rows; return the verdicts."""
+    """Validate every row id and return the verdicts.
+
+    The checked rows are written once, in one folder for valid and one for quarantined rows;
+    ``validation.split_validated`` reads the clean table and the quarantine from them.
+    """
     checked = validation.validate_incidents(
         raw_incidents(spark, tables_dir), tables.offense_codes(spark, tables_dir), tables.districts(spark, tables_dir))
     folder = table_folder(spark, "validation", tables_dir)
-    write_table(checked, f"{folder}/checked")
-    stored = spark.read.parquet(f"{folder}/checked")
-    clean, quarantine = validation.split_validated(stored)
-    write_typed_table(clean, f"{folder}/clean", cluster=True)
-    write_table(quarantine, f"{folder}/quarantine")
-    return validation.validation_result(stored)
+    write_table(checked, folder, partition_by=["valid"])
+    return validation.validation_result(read_back(spark, folder, validation.CHECKED_SCHEMA))
 
 
 def distinct_incidents_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -437,10 +437,10 @@ def stream_running_category_totals(spark: SparkSession, tables_dir: str) -> Data
 
 def stream_incident_updates_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_folder(spark, "update_upserts")
-    _run(feeds.start_update_upserts(spark, _stream_source(tables_dir, tables.INCIDENT_UPDATES),
-                                    f"{folder}/changes", f"{folder}/checkpoint"))
     base = updates.report_base(raw_incidents(spark, tables_dir))
-    return feeds.read_upserted_table(spark, base, f"{folder}/changes")
+    _run(feeds.start_update_upserts(spark, _stream_source(tables_dir, tables.INCIDENT_UPDATES),
+                                    f"{folder}/changes", f"{folder}/checkpoint", base=base, table_path=f"{folder}/table"))
+    return feeds.read_published_table(spark, f"{folder}/table")
 
 
 # --- the whole report --------------------------------------------------------------------

@@ -10,10 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text shapes accepted by the typed table.
-DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"          # MM/dd/yyyy, zero padded
-TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"       # HH:mm, 00:00 to 23:59
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"  # plain decimal number
-DIGITS_PATTERN = r"^[0-9]+$"
+DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"          # MM/dd/yyyy, zero padded
+TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"       # HH:mm, 00:00 to 23:59
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"  # plain decimal number
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 # English weekday names, Monday first (ISO numbering 1 to 7).
 WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.session import shared_folder
-
 
 def count_close_pairs_between_groups(events: DataFrame, key: str, group: str, t: str, within: int) -> DataFrame:
     """Per ``key``: unordered pairs of events with ``|t1 - t2| <= within`` and different ``group`` values.
@@ -65,10 +63,7 @@ def sessionize(events: DataFrame, key: str, t: str, gap: int, bucket: int, extra
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     local = starts.withColumn("__ln", F.sum("__new").over(upto)) \
         .withColumn("__lstart", F.last(F.when(F.col("__new") == 1, F.col("__t")), ignorenulls=True).over(upto))
-    # The local sessions feed both the per-bucket summary and the final join; store them once in
-    # the shared checkpoint folder instead of recomputing the scan, shuffle and windows twice.
-    shared_folder(events.sparkSession)
-    local = local.checkpoint(eager=True)
+    # The per-bucket summary and the final join both read the local sessions and reuse their one shuffle.
     summary = local.groupBy(key, "__b").agg(
         F.min("__t").alias("__first"), F.max("__t").alias("__last"),
         F.max("__ln").alias("__nsess"), F.max("__lstart").alias("__last_start"),

@@ -1,20 +1,17 @@
-"""Joins against small dimension tables with a checked size."""
+"""Joins against small tables with a checked size."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension table (rows) that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 100_000
 
+def small_side(df: DataFrame, limit: int, items: Column | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast when its rows, plus what ``items`` counts in each, are at most ``limit``.
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger table is returned
-    unmarked, so the planner falls back to a shuffle join.
+    ``items`` is the number of elements of a row's arrays, so that a few rows with very long arrays are not
+    shipped to every task. A larger table is returned unmarked, and the planner takes a shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    size = F.lit(1) if items is None else items + 1
+    total = df.agg(F.sum(size)).first()[0] or 0
+    return F.broadcast(df) if total <= limit else df

@@ -67,6 +67,9 @@ def kth_smallest(df: DataFrame, keys: list[str], value: str, q: float, out_col:
     cand = join_null_safe(vals, plan, keys).where(
         ~F.col("__ok") | ((F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi"))))
     offset = F.when(F.col("__ok"), F.col("__below")).otherwise(F.lit(0))
-    ranked = cand.withColumn("__r", F.row_number().over(Window.partitionBy(*keys).orderBy("__v")) + offset)
-    hit = ranked.where(F.col("__r") == F.col("__k")).select(*keys, "n", F.col("__v").alias(out_col))
-    return hit
+    # Equal values are one row with their count, so a value that many rows share costs no more than others.
+    counted = cand.groupBy(*keys, "n", "__k", offset.alias("__offset"), "__v").agg(F.count("*").alias("__same"))
+    upto = F.sum("__same").over(Window.partitionBy(*keys).orderBy("__v")) + F.col("__offset")
+    ranked = counted.withColumn("__upto", upto)
+    hit = ranked.where((F.col("__upto") >= F.col("__k")) & (F.col("__upto") - F.col("__same") < F.col("__k")))
+    return hit.select(*keys, "n", F.col("__v").alias(out_col))

@@ -19,8 +19,8 @@ from blotter.operators.joins import small_side
 
 # Grid cells along the typical polygon's longer side; the cell size follows from it.
 CELLS_PER_POLYGON_SIDE = 32
-# Largest index (cell, polygon) rows that is broadcast.
-INDEX_ROW_LIMIT = 2_000_000
+# Largest index that is broadcast: cells plus the corners of the polygons they carry.
+INDEX_LIMIT = 2_000_000
 # Margin (degrees) added around each cell when deciding that no edge touches it, so that
 # points assigned to the cell by rounding still lie inside the tested box.
 CELL_MARGIN = 1e-9
@@ -75,7 +75,7 @@ def polygon_grid_index(polygons: DataFrame, id_col: str, ring_col: str, cells_pe
     center = point_in_polygon_sql("c.ring", "((__x0 + __x1) / 2)", "((__y0 + __y1) / 2)")
     at_center = F.try_element_at(F.expr(f"filter(candidates, c -> {center})"), F.lit(1))
     return box.select(
-        "cell_x", "cell_y", "candidates", (~touched).alias("clean"),
+        "cell_x", "cell_y", F.when(touched, F.col("candidates")).alias("candidates"), (~touched).alias("clean"),
         at_center["id"].alias("clean_id"), at_center["label"].alias("clean_label"),
     )
 
@@ -89,7 +89,8 @@ def locate_points(points: DataFrame, polygons: DataFrame, lon: str, lat: str,
     null. Every input row is kept.
     """
     cells_per_degree = choose_cells_per_degree(polygons, ring_col)
-    index = small_side(polygon_grid_index(polygons, id_col, ring_col, cells_per_degree, label_col), INDEX_ROW_LIMIT)
+    corners = F.coalesce(F.expr("aggregate(candidates, 0L, (total, c) -> total + size(c.ring))"), F.lit(0))
+    index = small_side(polygon_grid_index(polygons, id_col, ring_col, cells_per_degree, label_col), INDEX_LIMIT, corners)
     keyed = points.withColumn("__cx", _cell(F.col(lon), cells_per_degree)) \
         .withColumn("__cy", _cell(F.col(lat), cells_per_degree))
     joined = keyed.join(index, (keyed["__cx"] == index["cell_x"]) & (keyed["__cy"] == index["cell_y"]), "left")

@@ -111,6 +111,9 @@ def python_function_column(df: DataFrame, column: str, fn: Callable, return_type
     return df.withColumn(name or f"{column}_fn", udf(F.col(column)))
 
 
-def time_to_hour(time_text: str) -> str:
-    """The text before the first colon of a time (``07:05`` gives ``07``)."""
-    return time_text.split(":")[0]
+def part_of_day(time_text: str) -> str:
+    """Night, morning, afternoon or evening of an ``HH:mm`` time; ``unknown`` for other text."""
+    hour = time_text[:2]
+    if len(time_text) != 5 or not hour.isdigit() or int(hour) > 23:
+        return "unknown"
+    return ("night", "morning", "afternoon", "evening")[int(hour) // 6]

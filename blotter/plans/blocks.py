@@ -66,16 +66,13 @@ def project_alias(raw: DataFrame) -> DataFrame:
 PROJECT_ALIAS_SQL = f"SELECT PdId, substr(Date, 1, 5) AS Date, substr(Date, 7) AS Year FROM {_RAW}"
 
 
-# A named, filtered subquery that is then aggregated: Sunday incidents per year and day text.
+# A named subquery that is then aggregated: how many incidents have one, two, three ... offense rows.
 CTE_QUERY = """
-WITH sunday_rows AS (
-  SELECT substring(Date, 1, 5) AS day_text, substring(Date, 7) AS year_text
-  FROM {view}
-  WHERE DayOfWeek = 'Sunday')
-SELECT year_text, day_text, COUNT(*) AS n FROM sunday_rows GROUP BY year_text, day_text
+WITH offenses AS (SELECT IncidntNum, COUNT(*) AS offense_rows FROM {view} GROUP BY IncidntNum)
+SELECT offense_rows, COUNT(*) AS incidents FROM offenses GROUP BY offense_rows
 """
 
-CTE_SQL = CTE_QUERY.format(view=_RAW).replace("substring(", "substr(")
+CTE_SQL = CTE_QUERY.format(view=_RAW)
 
 
 def cte(spark: SparkSession, raw: DataFrame, view: str = "incidents_raw") -> DataFrame:
@@ -133,15 +130,16 @@ def filter_boolean(raw: DataFrame) -> DataFrame:
 
 FILTER_BOOLEAN_SQL = f"SELECT * FROM {_RAW} WHERE Date LIKE '12/31/%' OR Date LIKE '01/01/%'"
 
+# Addresses with at least five incidents that ended without an outcome.
 HAVING_QUERY = """
-SELECT SUBSTRING(Date, 1, 2) AS month_text, SUBSTRING(Date, 7, 4) AS year_text, COUNT(*) AS n
-FROM {view} GROUP BY 2, 1 HAVING year_text IN ('2015', '2016', '2017', '2018')
+SELECT Address AS address, COUNT(DISTINCT IncidntNum) AS unresolved
+FROM {view} WHERE Resolution = 'NONE' GROUP BY Address HAVING unresolved >= 5
 """
-HAVING_SQL = HAVING_QUERY.format(view=_RAW).replace("SUBSTRING(", "substr(")
+HAVING_SQL = HAVING_QUERY.format(view=_RAW)
 
 
 def having(spark: SparkSession, raw: DataFrame, view: str = "incidents_raw") -> DataFrame:
-    """Filter groups after aggregation on a grouping alias (SQL ``HAVING``)."""
+    """Filter groups by an aggregate's alias (SQL ``HAVING``)."""
     raw.createOrReplaceTempView(view)
     return spark.sql(HAVING_QUERY.format(view=view))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.plans import reports
-from blotter.plans.typing import TYPED_PARTITIONS, normalize_incidents, read_typed_table, write_typed_table
+from blotter.plans.typing import TYPED_PARTITIONS, by_month, normalize_incidents, read_typed_table, write_typed_table
 from blotter.schema import RAW_COLUMNS, TYPED_COLUMNS
 from blotter.sources.export_csv import list_csv_files, read_export_files
 from blotter.sources.sinks import write_table
@@ -69,9 +69,8 @@ def incident_report_run(spark: SparkSession, raw: DataFrame, out_folder: str) ->
     for name, analysis in RAW_ANALYSES.items():
         write_table(analysis(stored_raw).coalesce(1), f"{out_folder}/{name}", mode="overwrite")
         written.append(name)
-    parts = [spark.read.parquet(f"{out_folder}/{name}").select(F.lit(name).alias("table"),
-                                                                 F.count(F.lit(1)).alias("n_rows"))
-             for name in ["incidents"] + written]
+    tables = {"incidents": typed} | {name: spark.read.parquet(f"{out_folder}/{name}") for name in written}
+    parts = [table.select(F.lit(name).alias("table"), F.count(F.lit(1)).alias("n_rows")) for name, table in tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -88,16 +87,15 @@ def load_new_files(spark: SparkSession, files_folder: str, table_path: str, mani
 
     The table is stored in year/month folders like the typed table.
 
-    ``manifest_path`` records loaded files. Rows are appended first and the
+    ``manifest_path`` records loaded files; only names that it lacks come back from the comparison. Rows are appended first and the
     manifest second, so a run that fails in between is repaired by the next
     run: its files are read again, but their row ids are already present and
     add nothing. Returns the files loaded by this run.
     """
-    files = list_csv_files(spark, files_folder)
-    loaded = set()
+    listed = spark.createDataFrame([(f,) for f in list_csv_files(spark, files_folder)], "file string")
     if _exists(spark, manifest_path):
-        loaded = {r["file"] for r in spark.read.parquet(manifest_path).select("file").distinct().collect()}
-    new_files = [f for f in files if f not in loaded]
+        listed = listed.join(spark.read.schema("file string").parquet(manifest_path), "file", "left_anti")
+    new_files = sorted(r.file for r in listed.collect())
     result = spark.createDataFrame([(f,) for f in new_files], "file string")
     if not new_files:
         return result
@@ -113,7 +111,7 @@ def load_new_files(spark: SparkSession, files_folder: str, table_path: str, mani
         if touched:
             present = present.where(reduce(lambda a, b: a | b, touched))
         typed = typed.join(present.select("pd_id"), "pd_id", "left_anti")
-    write_table(typed.select(*TYPED_COLUMNS), table_path, partition_by=TYPED_PARTITIONS, mode="append")
+    write_table(by_month(typed.select(*TYPED_COLUMNS)), table_path, partition_by=TYPED_PARTITIONS, mode="append")
     new_rows.unpersist()
     write_table(result, manifest_path, mode="append")
     return result

@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 from blotter.functions import parsing as P
 from blotter.operators.calendar import materialize, month_index, span
 from blotter.operators.counting import count_by
-from blotter.operators.joins import small_side
 from blotter.plans.places import with_located_district
 from blotter.runtime import ship_by_value
 
@@ -34,42 +33,47 @@ def _assign(points: DataFrame, centers: list[tuple[float, float]]) -> DataFrame:
 
 def _means(points: DataFrame, centers) -> list[tuple[int, float, float, int]]:
     rows = _assign(points, centers).groupBy("cluster_id").agg(
-        F.avg("lon").alias("x"), F.avg("lat").alias("y"), F.count(F.lit(1)).alias("n")).collect()
+        (F.sum(F.col("lon") * F.col("n")) / F.sum("n")).alias("x"), (F.sum(F.col("lat") * F.col("n")) / F.sum("n")).alias("y"),
+        F.sum("n").alias("n")).collect()
     return sorted((r["cluster_id"], r["x"], r["y"], r["n"]) for r in rows)
 
 
+def _farthest(points: DataFrame, centers) -> tuple[float, float]:
+    row = _assign(points, centers).orderBy(F.desc(F.array_min("__d")), "lon", "lat").first()
+    return row["lon"], row["lat"]
+
+
 def kmeans_hotspots(spark: SparkSession, points: DataFrame, k: int = 8, seed: int = 11,
-                    max_polish: int = 200) -> DataFrame:
-    """k cluster centres of the points, refined to a fixed point of Lloyd's iteration.
+                    settled: float = 1e-9) -> DataFrame:
+    """k cluster centres of the points, refined until none moves by more than ``settled`` degrees.
 
-    MLlib's distributed k-means (k-means|| start) finds the clusters; a few
-    exact Lloyd steps then make every centre equal to the mean of the points
-    nearest to it. Only the k centres travel to the driver per step.
+    Equal points are counted once and weigh as many. MLlib's distributed k-means (k-means|| start) finds the
+    clusters; exact Lloyd steps then make every centre the mean of the points nearest to it. A
+    cluster that loses all its points starts again at the point farthest from its centre, so ``k`` come back;
+    fewer than ``k`` different points are an error. Only the centres travel to the driver.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    cached = points.persist(StorageLevel.MEMORY_AND_DISK)
+    counted = points.groupBy("lon", "lat").agg(F.count("*").alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        vec = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(cached)
-        model = KMeans(k=k, seed=seed, maxIter=20, tol=1e-6, featuresCol="features").fit(vec)
+        if counted.count() < k:
+            raise ValueError(f"{k} clusters need as many different points")
+        vec = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(counted)
+        model = KMeans(k=k, seed=seed, maxIter=20, tol=1e-6, featuresCol="features", weightCol="n").fit(vec)
         centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-        stats = []
-        for _ in range(max_polish):
-            stats = _means(cached, centers)
-            moved = [(x, y) for _, x, y, _ in stats]
-            if len(stats) == len(centers) and all(
-                    abs(a - c) <= 1e-12 and abs(b - d) <= 1e-12 for (a, b), (c, d) in zip(moved, centers)):
-                break
-            centers = moved
-        schema = T.StructType([
-            T.StructField("cluster_id", T.IntegerType()), T.StructField("center_lon", T.DoubleType()),
-            T.StructField("center_lat", T.DoubleType()), T.StructField("n", T.LongType()),
-        ])
-        rows = [(i, x, y, n) for i, (_, x, y, n) in enumerate(stats)]
-        return spark.createDataFrame(rows, schema)
+        while len(centers) < k:
+            centers.append(_farthest(counted, centers))
+        moved = True
+        while moved:
+            stats = _means(counted, centers)
+            found = {i: (x, y) for i, x, y, _ in stats}
+            new = [found.get(i) or _farthest(counted, centers) for i in range(k)]
+            moved = len(found) < k or any(abs(a - c) > settled or abs(b - d) > settled for (a, b), (c, d) in zip(new, centers))
+            centers = new
+        return spark.createDataFrame([(i, x, y, n) for i, x, y, n in stats], "cluster_id int, center_lon double, center_lat double, n long")
     finally:
-        cached.unpersist()
+        counted.unpersist()
 
 
 # --- monthly forecast --------------------------------------------------------------------
@@ -89,7 +93,7 @@ def district_monthly_history(typed: DataFrame, districts: DataFrame) -> DataFram
     The result has one row per district and month, so it is materialized once
     (checkpointed) and every later step reads the stored rows.
     """
-    names = small_side(districts.select("district").distinct())
+    names = districts.select("district").distinct()
     kept = typed.select(P.clean_label("district").alias("district"),
                         month_index(F.col("incident_year"), F.col("incident_month")).alias("month_idx")) \
         .where(F.col("month_idx").isNotNull()).join(names, "district", "left_semi")
@@ -105,22 +109,24 @@ def district_monthly_history(typed: DataFrame, districts: DataFrame) -> DataFram
     ))
 
 
-def fit_seasonal_trend(history: pd.DataFrame, horizon: int) -> pd.DataFrame:
-    """Least-squares fit of level + linear trend + month-of-year effects; forecast ``horizon`` months."""
+def fit_seasonal_trend(history: pd.DataFrame, horizon: int, half_life: float = 9.0) -> pd.DataFrame:
+    """Forecast ``horizon`` months from a recent level and month-of-year effects of the whole history.
+
+    Every month counts; one that is ``half_life`` months older weighs half as much. The month effects
+    are drawn towards none, so that a short or thin series is not fitted to its noise.
+    """
     history = history.sort_values("month_idx")
     t = history["month_idx"].to_numpy(dtype=float)
     y = history["n"].to_numpy(dtype=float)
     months = (history["month_idx"].to_numpy() % 12).astype(int)
 
-    def design(tt, mm):
-        season = np.zeros((len(tt), 11))
-        for j in range(1, 12):
-            season[:, j - 1] = (mm == j)
-        return np.column_stack([np.ones(len(tt)), tt - t.min(), season])
-
-    coef, *_ = np.linalg.lstsq(design(t, months), y, rcond=None)
+    weight = 0.5 ** ((t.max() - t) / half_life)
+    level = np.average(y, weights=weight)
+    slow = 0.5 ** ((t.max() - t) / (4 * half_life))
+    season = np.array([((y - level) * slow)[months == m].sum() / (slow[months == m].sum() + 4) for m in range(12)])
+    season -= season.mean()
     future = np.arange(int(t.max()) + 1, int(t.max()) + 1 + horizon)
-    pred = np.maximum(design(future.astype(float), future % 12) @ coef, 0.0)
+    pred = np.maximum(level + season[future % 12], 0.0)
     return pd.DataFrame({
         "district": history["district"].iloc[0],
         "incident_year": (future // 12).astype("int32"),
@@ -130,45 +136,48 @@ def fit_seasonal_trend(history: pd.DataFrame, horizon: int) -> pd.DataFrame:
     })
 
 
-def monthly_count_forecast(typed: DataFrame, districts: DataFrame, horizon: int = 12,
-                           history_months: int = 36) -> DataFrame:
-    """Next ``horizon`` months of incident counts per district from its monthly history.
+def monthly_count_forecast(typed: DataFrame, districts: DataFrame, horizon: int = 12) -> DataFrame:
+    """Next ``horizon`` months of incident counts per district from its whole monthly history.
 
-    Each district's series (one row per month, bounded by the calendar) is
-    fitted on its last ``history_months`` months in a grouped pandas function.
+    A last month whose last day has no incident yet is incomplete: it is left out, and the forecast starts with it.
+    Each district's series (one row per month, bounded by the calendar) is fitted in a grouped pandas function.
     """
-    history = district_monthly_history(typed, districts)
-    _, last = span(history, "month_idx")
-    recent = history.where(F.col("month_idx") > last - history_months).select("district", "month_idx", "n")
+    last = F.col("last")
+    complete = typed.agg(F.max("incident_date").alias("last")).select(
+        month_index(F.year(last), F.month(last)) - F.when(last == F.last_day(last), 0).otherwise(1)).scalar()
+    history = district_monthly_history(typed, districts).where(F.col("month_idx") <= complete).select("district", "month_idx", "n")
     ship_by_value(fit_seasonal_trend)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         return fit_seasonal_trend(pdf, horizon)
 
-    return recent.groupBy("district").applyInPandas(fit, FORECAST_SCHEMA)
+    return history.groupBy("district").applyInPandas(fit, FORECAST_SCHEMA)
 
 
 # --- category classifier -----------------------------------------------------------------
 
 def classifier_features(typed: DataFrame) -> DataFrame:
-    """Label (cleaned category) and inputs (hour, computed weekday, cleaned district, lon, lat)."""
+    """Label (cleaned category) and inputs (hour, computed weekday, cleaned district, lon, lat) of all labelled rows.
+
+    A missing input gets a value that no real one has, which the trees can split off.
+    """
+    lon, lat = F.col("lon"), F.col("lat")
+    known = lon.isNotNull() & lat.isNotNull() & ~P.is_placeholder_point(lon, lat)
     return typed.select(
         "incident_year",
         P.clean_label("category").alias("label_text"),
-        F.col("incident_hour").cast("double").alias("hour"),
-        P.weekday_number("incident_date").cast("double").alias("weekday"),
+        F.coalesce(F.col("incident_hour").cast("double"), F.lit(-1.0)).alias("hour"),
+        F.coalesce(P.weekday_number("incident_date").cast("double"), F.lit(0.0)).alias("weekday"),
         F.coalesce(P.clean_label("district"), F.lit("UNKNOWN")).alias("district_text"),
-        "lon", "lat",
-    ).where(F.col("label_text").isNotNull() & F.col("hour").isNotNull() & F.col("weekday").isNotNull()
-            & F.col("lon").isNotNull() & F.col("lat").isNotNull()
-            & ~P.is_placeholder_point(F.col("lon"), F.col("lat")))
+        F.when(known, lon).otherwise(-999.0).alias("lon"), F.when(known, lat).otherwise(-999.0).alias("lat"),
+    ).where(F.col("label_text").isNotNull())
 
 
 def category_classifier(spark: SparkSession, typed: DataFrame, split_year: int = 2015,
                         seed: int = 3) -> DataFrame:
     """Train a random forest on years up to ``split_year``, score later years; report accuracy.
 
-    Output rows per split (train, test): rows, accuracy, the accuracy of always
+    Rows without a year are scored as a part of their own. Output rows per split (train, test, undated): rows, accuracy, the accuracy of always
     predicting the most frequent training category, and weighted F1.
     """
     # The features are read by every fitting and scoring pass; keep them for the run.
@@ -192,7 +201,8 @@ def _fit_and_score(spark: SparkSession, data: DataFrame, split_year: int, seed:
         StringIndexer(inputCol="district_text", outputCol="district_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["district_idx"], outputCols=["district_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["hour", "weekday", "district_vec", "lon", "lat"], outputCol="features"),
-        RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=20, maxDepth=8, seed=seed),
+        RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=20, maxDepth=8,
+                               minInstancesPerNode=20, minInfoGain=0.005, featureSubsetStrategy="all", seed=seed),
     ]
     model = Pipeline(stages=stages).fit(train)
     acc = MulticlassClassificationEvaluator(metricName="accuracy")
@@ -200,7 +210,7 @@ def _fit_and_score(spark: SparkSession, data: DataFrame, split_year: int, seed:
     majority = train.groupBy("label_text").count().orderBy(F.desc("count"), "label_text").first()
     top = majority["label_text"] if majority else None
     rows = []
-    for name, part in (("train", train), ("test", test)):
+    for name, part in (("train", train), ("test", test), ("undated", data.where("incident_year IS NULL"))):
         scored = model.transform(part)
         n = scored.count()
         base = part.agg(F.avg((F.col("label_text") == F.lit(top)).cast("double"))).first()[0] if n else None

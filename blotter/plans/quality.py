@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from blotter.functions import parsing as P
 from blotter.operators.counting import count_by
-from blotter.operators.joins import small_side
 from blotter.plans.typing import TYPED_INCIDENTS_SQL, normalize_incidents, with_typed
 from blotter.schema import RAW_COLUMNS
 
@@ -118,7 +117,7 @@ def offense_code_mismatch(raw: DataFrame, codes: DataFrame) -> DataFrame:
     """
     counts = _code_counts(raw, P.clean_label("Category").alias("reported_category")) \
         .where(F.col("reported_category").isNotNull())
-    dictionary = small_side(codes.select("offense_code", F.col("category").alias("code_category")))
+    dictionary = codes.select("offense_code", F.col("category").alias("code_category"))
     return (counts.join(dictionary, "offense_code")
             .where(F.col("reported_category") != F.col("code_category"))
             .select("offense_code", "code_category", "reported_category", "n"))
@@ -136,7 +135,7 @@ GROUP BY 1, 2, 3
 
 def offense_code_counts(raw: DataFrame, codes: DataFrame) -> DataFrame:
     """Rows per offense code with the dictionary's category and description, when listed."""
-    dictionary = small_side(codes.select("offense_code", "category", "description", F.lit(True).alias("listed")))
+    dictionary = codes.select("offense_code", "category", "description", F.lit(True).alias("listed"))
     return (_code_counts(raw).join(dictionary, "offense_code", "left")
             .select("offense_code", F.coalesce("listed", F.lit(False)).alias("listed"),
                     "category", "description", "n"))
@@ -161,7 +160,7 @@ def incidents_by_severity(typed_with_code: DataFrame, codes: DataFrame) -> DataF
         P.clean_label("district").alias("district"), "incident_year", "offense_code",
     ).where(F.col("district").isNotNull() & F.col("incident_year").isNotNull())
     counts = count_by(kept, "district", "incident_year", "offense_code")
-    dictionary = small_side(codes.select("offense_code", "severity"))
+    dictionary = codes.select("offense_code", "severity")
     return (counts.join(dictionary, "offense_code", "left")
             .groupBy("district", "incident_year", F.coalesce("severity", F.lit("UNKNOWN")).alias("severity"))
             .agg(F.sum("n").alias("n")))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from blotter.functions import parsing as P
 from blotter.operators.calendar import day_calendar, day_span, materialize, month_calendar, month_index, span
 from blotter.operators.counting import count_by
-from blotter.operators.joins import small_side
 from blotter.plans.typing import with_typed
 
 _CLEAN = P.clean_label_sql("{c}")
@@ -113,7 +112,7 @@ def district_daily_filled(typed: DataFrame, districts: DataFrame) -> DataFrame:
     Only rows whose cleaned district names a district of the table count; the
     span is that of the kept rows, the same for every district.
     """
-    names = small_side(districts.select("district").distinct())
+    names = districts.select("district").distinct()
     kept = typed.select(P.clean_label("district").alias("district"), "incident_date") \
         .where(F.col("incident_date").isNotNull()).join(names, "district", "left_semi")
     counts = materialize(count_by(kept, "district", "incident_date"))
@@ -337,8 +336,9 @@ FROM hrs LEFT JOIN c USING (incident_hour) CROSS JOIN dd
 
 def rollup_district_category(raw: DataFrame) -> DataFrame:
     """Rows per (district, category), per district (category null) and in total; level 0, 1, 2."""
-    grouped = raw.rollup(F.col("PdDistrict").alias("district"), F.col("Category").alias("category")) \
-        .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid"))
+    counts = raw.groupBy(F.col("PdDistrict").alias("district"), F.col("Category").alias("category")).agg(F.count("*").alias("rows"))
+    grouped = counts.rollup("district", "category").agg(F.sum("rows").alias("n"), F.grouping_id().alias("gid"))
+    grouped = grouped.where("n IS NOT NULL")  # the total of an empty table
     level = F.when(F.col("gid") == 0, 0).when(F.col("gid") == 1, 1).otherwise(2).cast("int")
     return grouped.select("district", "category", level.alias("level"), "n")
 
@@ -353,8 +353,9 @@ FROM incident_reports GROUP BY ROLLUP (PdDistrict, Category)
 
 def cube_year_district_category(typed: DataFrame) -> DataFrame:
     """Rows over every subset of (year, district, category); grouping_id 4/2/1 marks left-out columns."""
-    return typed.cube("incident_year", "district", "category").agg(
-        F.grouping_id().cast("int").alias("grouping_id"), F.count(F.lit(1)).alias("n"))
+    counts = typed.groupBy("incident_year", "district", "category").agg(F.count("*").alias("rows"))
+    return counts.cube("incident_year", "district", "category").agg(
+        F.grouping_id().cast("int").alias("grouping_id"), F.sum("rows").alias("n"))
 
 
 CUBE_YEAR_DISTRICT_CATEGORY_SQL = with_typed("""

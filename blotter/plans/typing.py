@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import parsing as P
-from blotter.schema import RAW_COLUMNS, TYPED_COLUMNS
+from blotter.schema import RAW_COLUMNS, TYPED_SCHEMA
 from blotter.sources.sinks import read_back, write_table
 
 # Folders of the typed table on disk: one per year and month, so year and
@@ -70,22 +70,22 @@ def dedupe_incident_rows(raw: DataFrame) -> DataFrame:
     return normalize_incidents(distinct_rows(raw.select(*RAW_COLUMNS)))
 
 
-def write_typed_table(typed: DataFrame, path: str, cluster: bool = False) -> None:
-    """Write the typed table in year/month folders, replacing any earlier run.
+def by_month(typed: DataFrame) -> DataFrame:
+    """Bring the rows of a month together before a write, so each folder gets few files.
 
-    With ``cluster`` the rows are first range-partitioned by year, month and
-    row id, so each task writes a few contiguous months (few, full files)
-    even when the input was hash-shuffled; a busy month still spreads over
-    several tasks because the row id splits it.
+    Spark sizes the groups while it runs: small months share a task, and a large one is split.
     """
-    if cluster:
-        typed = typed.repartitionByRange(*TYPED_PARTITIONS, "pd_id")
-    write_table(typed, path, partition_by=TYPED_PARTITIONS, mode="overwrite")
+    return typed.hint("rebalance", *TYPED_PARTITIONS)
+
+
+def write_typed_table(typed: DataFrame, path: str) -> None:
+    """Write the typed table in year/month folders, replacing any earlier run."""
+    write_table(by_month(typed), path, partition_by=TYPED_PARTITIONS, mode="overwrite")
 
 
 def read_typed_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a typed table written by :func:`write_typed_table`, columns in their usual order."""
-    return read_back(spark, path, TYPED_COLUMNS)
+    return read_back(spark, path, TYPED_SCHEMA)
 
 
 # Reference SQL (DuckDB) for the typed table, as a subquery over incident_reports.

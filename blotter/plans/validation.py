@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from blotter.functions import parsing as P
-from blotter.operators.joins import small_side
 from blotter.plans.typing import distinct_rows, normalize_incidents
-from blotter.schema import RAW_COLUMNS
+from blotter.schema import RAW_COLUMNS, RAW_SCHEMA
 
 # Rule names, reported in alphabetical order.
 RULES = (
@@ -16,6 +16,9 @@ RULES = (
     "unknown_district", "unknown_offense_code", "weekday_mismatch",
 )
 
+# The checked rows as stored.
+CHECKED_SCHEMA = StructType([*RAW_SCHEMA.fields, StructField("valid", BooleanType()), StructField("reasons", ArrayType(StringType()))])
+
 
 def validate_incidents(raw: DataFrame, codes: DataFrame, districts: DataFrame) -> DataFrame:
     """One row per offense row id with its raw columns, ``valid`` and the sorted failed ``reasons``.
@@ -24,8 +27,8 @@ def validate_incidents(raw: DataFrame, codes: DataFrame, districts: DataFrame) -
     district and offense-code tables.
     """
     rows = distinct_rows(raw.select(*RAW_COLUMNS))
-    names = small_side(districts.select(F.col("district").alias("__district"), F.lit(True).alias("__known_d")).distinct())
-    known_codes = small_side(codes.select(F.col("offense_code").alias("__code"), F.lit(True).alias("__known_c")))
+    names = districts.select(F.col("district").alias("__district"), F.lit(True).alias("__known_d")).distinct()
+    known_codes = codes.select(F.col("offense_code").alias("__code"), F.lit(True).alias("__known_c"))
     keyed = rows.withColumn("__district", P.clean_label("PdDistrict")).withColumn("__code", P.offense_code("PdId"))
     looked = keyed.join(names, "__district", "left").join(known_codes, "__code", "left")
     date, hour = P.strict_date("Date"), P.strict_hour("Time")

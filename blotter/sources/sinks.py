@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class ResultTooLarge(RuntimeError):
@@ -19,9 +20,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
-def read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a written table with its columns in a given order (partition columns come last on disk)."""
-    return spark.read.parquet(path).select(*columns)
+def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a written table by its declared schema, which also holds for a table without rows."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def collect_capped(df: DataFrame, max_rows: int) -> pd.DataFrame:

@@ -6,13 +6,10 @@ by its commit log) or through ``foreachBatch`` into a folder per batch id,
 which a replayed batch overwrites with identical content. A job can therefore
 be stopped and restarted at any point without loss or double counting.
 
-Re-delivered updates are exact copies (same ``received_at``) that arrive
-after the original, and the feed is in arrival order. De-duplication keys on
-``(update_id, received_at)`` under a watermark on ``received_at``: a copy is
-either caught by the kept state or, once the watermark has passed, dropped
-as older than the watermark; originals are never older than the watermark.
-So state stays bounded and no change is emitted twice, however far apart
-copies arrive.
+Re-delivered updates are exact copies of an earlier one, and changes arrive in any
+order, at any distance. De-duplication therefore remembers every ``update_id`` it has
+seen. The ids lie in a state store on disk (RocksDB), whose changes go to the
+checkpoint, so memory does not follow their number.
 """
 
 from __future__ import annotations
@@ -28,8 +25,7 @@ from blotter.plans.updates import apply_folded, fold_updates, refold
 from blotter.schema import RAW_SCHEMA, UPDATES_SCHEMA
 from blotter.sources.export_csv import CSV_READ_OPTIONS
 
-# How far out of order arrivals may be before copies are treated as too old.
-ARRIVAL_SLACK = "1 hour"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # An update is late when it arrives more than this long after the change.
 LATE_AFTER_SECONDS = 24 * 3600
 
@@ -64,17 +60,16 @@ def read_reports_stream(spark: SparkSession, source: str, trigger: Trigger) -> D
     return reader.parquet(source)
 
 
-def arrival_instant():
-    """``received_at`` (wall-clock time, no zone) read as UTC, the timestamp type watermarks need."""
-    return F.timestamp_micros(F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', received_at)"))
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let queries started from now on keep their state in RocksDB, unless the session names another store."""
+    if not spark.conf.get(STATE_STORE, "").strip() or spark.conf.get(STATE_STORE).endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
 def dedupe_updates(stream: DataFrame) -> DataFrame:
-    """Drop re-delivered updates, keeping the first arrival of each ``update_id``."""
-    return (stream.withColumn("__arrival", arrival_instant())
-            .withWatermark("__arrival", ARRIVAL_SLACK)
-            .dropDuplicates(["update_id", "__arrival"])
-            .drop("__arrival"))
+    """Drop re-delivered updates, keeping the first arrival of each ``update_id``, however late a copy comes."""
+    keep_state_on_disk(stream.sparkSession)
+    return stream.dropDuplicates(["update_id"])
 
 
 def _lag_seconds():
@@ -183,22 +178,53 @@ def read_latest_totals(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def start_update_upserts(spark: SparkSession, source: str, changes_path: str, checkpoint: str,
-                         trigger: Trigger = Trigger()):
-    """Merge the update stream into the incident table, one folded change set per micro-batch.
+                         trigger: Trigger = Trigger(), base: DataFrame | None = None, table_path: str | None = None):
+    """Merge the update stream into a stored incident table, one version per micro-batch.
 
     Each batch folds its updates per pd_id (highest version, deletion flag,
     newest non-null values with their versions) and writes the fold under its
     batch id. The fold is idempotent and order-free, so replays, copies and
-    any batch split give the same table (see :func:`read_upserted_table`).
+    any batch split give the same table. With ``base`` and ``table_path`` the batch then folds everything
+    so far into one snapshot and publishes the merged table as a new version
+    (see :func:`read_published_table`). Versions, snapshots and change sets that this run wrote and a later batch
+    replaced are removed, except for the last two versions, which readers may still have open.
     """
+    made: list[int] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
         fold_updates(batch).write.mode("overwrite").parquet(_batch_folder(changes_path, batch_id))
+        if table_path is None:
+            return
+        upto = compact_changes(spark, changes_path)
+        read_upserted_table(spark, base, changes_path).write.mode("overwrite").parquet(f"{table_path}/version={upto}")
+        for old in made[-1:]:
+            _remove(spark, f"{changes_path}/_snapshots/upto={old}")
+            _remove(spark, _batch_folder(changes_path, old))
+        for old in made[-2:-1]:
+            _remove(spark, f"{table_path}/version={old}")
+        if upto not in made:
+            made.append(upto)
 
     stream = read_updates_stream(spark, source, trigger)
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def read_published_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest complete version of the upserted table, from its files alone."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_path}/version=*/_SUCCESS")
+    done = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    versions = [int(x.getPath().getParent().getName().split("=")[1]) for x in done]
+    if not versions:
+        raise FileNotFoundError(f"no version of the table is published in {table_path}")
+    return spark.read.parquet(f"{table_path}/version={max(versions)}")
+
+
 def _snapshot_ids(spark: SparkSession, changes_path: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{changes_path}/_snapshots")

@@ -24,5 +24,5 @@ def test_sql_over_view_with_args(spark):
 
 def test_python_function_column_passes_nulls(spark):
     df = spark.createDataFrame([("07:05",), (None,), ("7:05",)], "Time string")
-    out = basics.python_function_column(df, "Time", basics.time_to_hour, T.StringType(), name="h")
-    assert [r.h for r in out.collect()] == ["07", None, "7"]
+    out = basics.python_function_column(df, "Time", basics.part_of_day, T.StringType(), name="h")
+    assert [r.h for r in out.collect()] == ["morning", None, "unknown"]

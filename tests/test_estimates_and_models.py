@@ -1,5 +1,6 @@
 """Approximate answers within their stated bounds, and models checked on held-out data."""
 
+import datetime as dt
 import math
 
 import pytest
@@ -109,26 +110,43 @@ def test_kmeans_is_a_fixed_point(spark, sf001):
         assert s[2] == next(r.n for r in out if r.cluster_id == cid)
 
 
-def test_forecast_beats_naive_on_held_out_year(spark, sf001):
+def test_forecast_beats_repeating_the_last_year(spark, sf001):
     typed = catalog.typed_incidents(spark, sf001)
     d = tables.districts(spark, sf001)
     hist = models.district_monthly_history(typed, d).toPandas()
-    last = hist["month_idx"].max()
-    train, test = hist[hist.month_idx <= last - 12], hist[hist.month_idx > last - 12]
+    hist = hist[hist.month_idx < hist.month_idx.max()]
     err_model, err_naive = 0.0, 0.0
-    for district, g in train.groupby("district"):
-        recent = g[g.month_idx > g.month_idx.max() - 36]
-        fc = models.fit_seasonal_trend(recent, 12)
-        actual = test[test.district == district].sort_values("month_idx")["n"].to_numpy()
-        err_model += abs(fc["forecast_n"].to_numpy() - actual).sum()
-        err_naive += abs(g.sort_values("month_idx")["n"].to_numpy()[-12:] - actual).sum()
-    assert err_model <= err_naive * 1.25
+    for years in range(1, 7):
+        last = hist.month_idx.max() - 12 * years
+        for _, g in hist.sort_values("month_idx").groupby("district"):
+            train, test = g[g.month_idx <= last], g[(g.month_idx > last) & (g.month_idx <= last + 12)]
+            err_model += abs(models.fit_seasonal_trend(train, 12)["forecast_n"].to_numpy() - test["n"].to_numpy()).sum()
+            err_naive += abs(train["n"].to_numpy()[-12:] - test["n"].to_numpy()).sum()
+    assert err_model < err_naive
     out = catalog.monthly_count_forecast(spark, sf001)
     assert out.count() == 12 * d.count()
     assert out.where(F.col("forecast_n") < 0).count() == 0
 
 
-def test_classifier_beats_majority_on_later_years(spark, sf001):
+def test_half_a_month_does_not_move_the_forecast(spark, sf001):
+    typed = catalog.typed_incidents(spark, sf001).where("incident_date < '2018-05-01'")
+    d = tables.districts(spark, sf001)
+    half = catalog.typed_incidents(spark, sf001)
+    key = ["district", "incident_year", "incident_month"]
+    rows = [sorted(map(tuple, models.monthly_count_forecast(t, d).select(*key, F.round("forecast_n", 6)).collect())) for t in (typed, half)]
+    assert rows[0] == rows[1]
+
+
+def test_classifier_learns_a_link_and_scores_every_row(spark):
+    # Made-up rows: the hour decides the category, and some inputs are missing.
+    rows = [(2014 + i % 4 if i % 50 else None, "THEFT" if i % 24 < 10 else "FRAUD", i % 24, dt.date(2014 + i % 4, 1, 1 + i % 28),
+             "SOUTHERN" if i % 7 else None, -122.4 if i % 5 else None, 37.7 if i % 5 else None) for i in range(4000)]
+    typed = spark.createDataFrame(rows, "incident_year int, category string, incident_hour int, incident_date date, district string, lon double, lat double")
+    out = {r.split: r for r in models.category_classifier(spark, typed).collect()}
+    assert sum(r.n for r in out.values()) == 4000
+    assert out["test"].accuracy > 0.9 > 0.7 > out["test"].majority_accuracy
+
+
+def test_classifier_on_the_stored_table(spark, sf001):
     rows = {r.split: r for r in catalog.category_classifier(spark, sf001).collect()}
-    assert rows["test"].n > 0
-    assert rows["test"].accuracy >= rows["test"].majority_accuracy
+    assert rows["test"].n > 0 and rows["test"].accuracy >= rows["test"].majority_accuracy

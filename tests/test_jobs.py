@@ -6,7 +6,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from blotter.plans import jobs
-from blotter.plans.typing import normalize_incidents, read_typed_table
+from blotter.functions.parsing import strict_hour
+from blotter.plans.typing import normalize_incidents, read_typed_table, write_typed_table
 from blotter.schema import RAW_COLUMNS, RAW_SCHEMA
 from blotter.sources import tables
 from blotter.sources.export_csv import read_export_csv, write_export_csv
@@ -146,3 +147,19 @@ def test_only_csv_files_are_listed(spark):
             f.write("x\n")
     names = sorted(os.path.basename(p) for p in list_csv_files(spark, folder))
     assert names == ["a.csv", "b.CSV", "c.csv.gz"]
+
+
+def test_typed_table_without_rows_and_with_few_files(spark, sf001):
+    root = tempfile.mkdtemp(prefix="blotter-typed-")
+    raw = tables.incident_reports(spark, sf001)
+    write_typed_table(normalize_incidents(raw.limit(0)), f"{root}/none")
+    assert read_typed_table(spark, f"{root}/none").count() == 0
+    write_typed_table(normalize_incidents(raw).repartition(8), f"{root}/all")
+    files = [f for _, _, names in os.walk(f"{root}/all") for f in names if f.endswith(".parquet")]
+    assert read_typed_table(spark, f"{root}/all").count() == raw.count()
+    assert len(files) < 250  # 185 months
+
+
+def test_time_followed_by_a_line_feed_is_not_a_time(spark):
+    df = spark.createDataFrame([("07:05",), ("07:05\n",)], "Time string")
+    assert [r.h for r in df.select(strict_hour("Time").alias("h")).collect()] == [7, None]

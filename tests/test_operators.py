@@ -19,15 +19,27 @@ def _plan(df):
     return out.getvalue()
 
 
+def test_long_arrays_count_towards_the_limit(spark):
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    dim = spark.range(10).select(F.col("id").alias("k"), F.sequence(F.lit(1), F.lit(50)).alias("corners"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in _plan(big.join(small_side(dim, 510, F.size("corners")), "k"))
+        assert "BroadcastHashJoin" not in _plan(big.join(small_side(dim, 509, F.size("corners")), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_small_side_broadcasts_only_under_its_limit(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         big = spark.range(1000).withColumnRenamed("id", "k")
         dim = spark.range(10).withColumnRenamed("id", "k")
-        assert "BroadcastHashJoin" in _plan(big.join(small_side(dim, max_rows=10), "k"))
-        assert "BroadcastHashJoin" not in _plan(big.join(small_side(dim, max_rows=9), "k"))
-        assert big.join(small_side(dim, max_rows=9), "k").count() == 10
+        assert "BroadcastHashJoin" in _plan(big.join(small_side(dim, limit=10), "k"))
+        assert "BroadcastHashJoin" not in _plan(big.join(small_side(dim, limit=9), "k"))
+        assert big.join(small_side(dim, limit=9), "k").count() == 10
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 

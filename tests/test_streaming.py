@@ -84,14 +84,36 @@ def test_windows_and_late_updates_across_restarts(spark, feed, feed_parts):
     assert_same_rows(spark_rows(feeds.read_late_updates(spark, f"{root}/late")), spark_rows(feeds.late_rows(once)))
 
 
+def test_no_update_is_lost_in_a_feed_without_order(spark, sf0001):
+    root = _scratch()
+    shuffled = tables.incident_updates(spark, sf0001).orderBy(F.xxhash64("update_id", "note"))
+    parts, watched = _split(shuffled, f"{root}/parts", 4), f"{root}/in"
+    _restarting_run(lambda: feeds.start_update_windows(spark, watched, f"{root}/counts", f"{root}/late",
+                                                       f"{root}/ck", ONE_FILE_PER_BATCH), parts, watched)
+    on_time = feeds.read_window_counts(spark, f"{root}/counts").agg(F.sum("n")).first()[0]
+    late = feeds.read_late_updates(spark, f"{root}/late").count()
+    assert late > 0 and on_time + late == shuffled.select("update_id").distinct().count()
+
+
 def test_upserts_across_restarts_equal_batch_merge(spark, sf001, feed, feed_parts):
     root = _scratch()
     watched = f"{root}/in"
-    _restarting_run(lambda: feeds.start_update_upserts(spark, watched, f"{root}/changes", f"{root}/ck",
-                                                       ONE_FILE_PER_BATCH), feed_parts, watched)
     raw = tables.incident_reports(spark, sf001)
-    got = feeds.read_upserted_table(spark, updates.report_base(raw), f"{root}/changes")
-    assert_same_rows(spark_rows(got), spark_rows(updates.merge_incident_updates(raw, feed)))
+    _restarting_run(lambda: feeds.start_update_upserts(spark, watched, f"{root}/changes", f"{root}/ck", ONE_FILE_PER_BATCH,
+                                                       updates.report_base(raw), f"{root}/table"), feed_parts, watched)
+    want = spark_rows(updates.merge_incident_updates(raw, feed))
+    assert_same_rows(spark_rows(feeds.read_published_table(spark, f"{root}/table")), want)
+    assert_same_rows(spark_rows(feeds.read_upserted_table(spark, updates.report_base(raw), f"{root}/changes")), want)
+
+
+def test_replaced_versions_of_one_run_are_removed(spark, sf0001):
+    root = _scratch()
+    feed, raw = tables.incident_updates(spark, sf0001), tables.incident_reports(spark, sf0001)
+    _deliver(_split(feed, f"{root}/parts", 4), f"{root}/in")
+    feeds.start_update_upserts(spark, f"{root}/in", f"{root}/changes", f"{root}/ck", ONE_FILE_PER_BATCH,
+                               updates.report_base(raw), f"{root}/table").awaitTermination()
+    assert sorted(os.listdir(f"{root}/table")) == ["version=2", "version=3"]
+    assert_same_rows(spark_rows(feeds.read_published_table(spark, f"{root}/table")), spark_rows(updates.merge_incident_updates(raw, feed)))
 
 
 def test_compaction_keeps_versions_and_deletions(spark):
