@@ -2,6 +2,7 @@
 
     python -m blotter list
     python -m blotter run category_counts /data/incidents --show 20
+    python -m blotter sql questions.sql /data/incidents /data/answers
     python -m blotter report /data/export_csv /data/report
     spark-submit --py-files blotter.zip blotter/__main__.py run rolling_district_daily /data/incidents \
         --output /data/out/rolling
@@ -44,6 +45,10 @@ def main(argv: list[str] | None = None) -> int:
     report = sub.add_parser("report", help="write every report table from a folder of export CSV files")
     report.add_argument("export_folder")
     report.add_argument("out_folder")
+    script = sub.add_parser("sql", help="run a file of SQL statements over incident_reports and store each result")
+    script.add_argument("script")
+    script.add_argument("tables_dir")
+    script.add_argument("out_folder")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -54,6 +59,12 @@ def main(argv: list[str] | None = None) -> int:
         spark = SparkSession.builder.appName("blotter report").getOrCreate()
         report_from_export(spark, args.export_folder, args.out_folder).show(100, truncate=False)
         return 0
+    if args.command == "sql":
+        from blotter.plans.scripts import run_script
+        spark = SparkSession.builder.appName("blotter sql").getOrCreate()
+        with open(args.script, encoding="utf-8") as file:
+            run_script(spark, catalog.raw_incidents(spark, args.tables_dir), file.read(), args.out_folder).show(1000, truncate=80)
+        return 0
     if args.query not in query_names():
         parser.error(f"unknown query {args.query!r}; see 'python -m blotter list'")
     spark = SparkSession.builder.appName(f"blotter {args.query}").getOrCreate()

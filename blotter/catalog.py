@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans import basics, estimates, events, jobs, models, places, quality, reports, trends, updates
-from blotter.plans import blocks, validation
+from blotter.plans import blocks, scripts, validation
 from blotter.plans.typing import dedupe_incident_rows as _dedupe
 from blotter.plans.typing import normalize_incidents as _normalize
 from blotter.plans.typing import read_typed_table, write_typed_table
@@ -443,6 +443,26 @@ def stream_incident_updates_upsert(spark: SparkSession, tables_dir: str) -> Data
     return feeds.read_published_table(spark, f"{folder}/table")
 
 
+# --- planning and scripts ----------------------------------------------------------------
+
+def category_transition_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return updates.category_transition_matrix(raw_incidents(spark, tables_dir), merge_incident_updates(spark, tables_dir))
+
+
+def repeat_addresses_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.repeat_addresses_by_year(typed_incidents(spark, tables_dir))
+
+
+def patrol_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.patrol_allocation(typed_incidents(spark, tables_dir), tables.districts(spark, tables_dir))
+
+
+def sql_script_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the example script; ``python -m blotter sql`` runs a file of your own."""
+    folder = job_folder(spark, "sql_script")
+    return scripts.run_script(spark, raw_incidents(spark, tables_dir), scripts.EXAMPLE_SCRIPT, folder).drop("error")
+
+
 # --- the whole report --------------------------------------------------------------------
 
 def incident_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:

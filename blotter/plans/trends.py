@@ -363,3 +363,50 @@ SELECT incident_year, district, category,
        CAST(grouping(incident_year, district, category) AS INTEGER) AS grouping_id, count(*) AS n
 FROM typed GROUP BY CUBE (incident_year, district, category)
 """)
+
+
+def repeat_addresses_by_year(typed: DataFrame, least_rises: int = 3) -> DataFrame:
+    """Addresses whose yearly count rose at least ``least_rises`` times in a row, one row per unbroken run.
+
+    Rows are counted per address and year first; an address then is one row with a count for each year of the table.
+    """
+    counts = count_by(typed.where("address IS NOT NULL AND incident_year IS NOT NULL"), "address", "incident_year")
+    first, last = span(counts, "incident_year")
+    yearly = counts.groupBy("address").agg(F.map_from_entries(F.collect_list(F.struct("incident_year", "n"))).alias("by_year"))
+    yearly = yearly.select("address", first.alias("first"), last.alias("last"), "by_year")
+    series = yearly.select("address", "first", F.expr("transform(sequence(first, last), y -> coalesce(try_element_at(by_year, y), 0L))").alias("c"))
+    bases = "filter(sequence(0, size(c) - 1), i -> get(c, i + 1) > c[i] AND (i = 0 OR c[i] <= c[i - 1]))"
+    end = "array_min(filter(sequence(base + 1, size(c) - 1), i -> i = size(c) - 1 OR c[i + 1] <= c[i]))"
+    runs = series.select("address", "first", "c", F.explode(F.expr(bases)).alias("base")).withColumn("end", F.expr(end))
+    return runs.where(F.col("end") - F.col("base") >= least_rises).select(
+        "address", (F.col("first") + F.col("base")).cast("int").alias("base_year"), (F.col("first") + F.col("end")).cast("int").alias("last_year"),
+        F.expr("slice(c, base + 1, end - base + 1)").alias("yearly_counts"))
+
+
+REPEAT_ADDRESSES_BY_YEAR_SQL = with_typed("""
+, k AS (SELECT address, incident_year AS y FROM typed WHERE address IS NOT NULL AND incident_year IS NOT NULL),
+  ys AS (SELECT unnest(range((SELECT min(y) FROM k), (SELECT max(y) FROM k) + 1)) AS y),
+  g AS (SELECT a.address, ys.y, (SELECT count(*) FROM k WHERE k.address = a.address AND k.y = ys.y) AS n
+        FROM (SELECT DISTINCT address FROM k) a CROSS JOIN ys),
+  r AS (SELECT *, n > lag(n) OVER w AS rise FROM g WINDOW w AS (PARTITION BY address ORDER BY y)),
+  i AS (SELECT *, count(*) FILTER (WHERE NOT coalesce(rise, false)) OVER (PARTITION BY address ORDER BY y) AS run FROM r)
+SELECT address, CAST(min(y) AS INTEGER) AS base_year, CAST(max(y) AS INTEGER) AS last_year, list(n ORDER BY y) AS yearly_counts
+FROM i GROUP BY address, run HAVING count(*) >= 4
+""")
+
+
+def patrol_allocation(typed: DataFrame, districts: DataFrame, total: int = 1000) -> DataFrame:
+    """Distribute ``total`` patrols over districts and hours in proportion to their incidents, by largest remainders.
+
+    Only the counts, one row per district and hour, are ranked.
+    """
+    hours = districts.select("district").crossJoin(typed.sparkSession.range(24).select(F.col("id").cast("int").alias("incident_hour")))
+    counts = count_by(typed.where("incident_hour IS NOT NULL").select(P.clean_label("district").alias("district"), "incident_hour"), "district", "incident_hour")
+    grid = hours.join(counts, ["district", "incident_hour"], "left").select("district", "incident_hour", F.coalesce("n", F.lit(0).cast("long")).alias("n"))
+    every = Window.partitionBy()
+    part = grid.withColumn("all", F.sum("n").over(every)).withColumns({
+        "whole": F.expr(f"CASE WHEN all > 0 THEN ({total} * n) DIV all ELSE 0L END"), "cut": F.expr(f"CASE WHEN all > 0 THEN ({total} * n) % all ELSE 0L END")})
+    ranked = part.withColumns({"left": F.lit(total) - F.sum("whole").over(every),
+                               "turn": F.row_number().over(Window.orderBy(F.desc("cut"), "district", "incident_hour"))})
+    extra = F.when((F.col("all") > 0) & (F.col("turn") <= F.col("left")), 1).otherwise(0)
+    return ranked.select("district", "incident_hour", "n", (F.col("whole") + extra).alias("patrols"))

@@ -283,3 +283,14 @@ SELECT district, incident_year, max(n) AS n,
        avg(us / 3600000000.0) AS mean_hours
 FROM k GROUP BY 1, 2
 """
+
+
+def category_transition_matrix(raw: DataFrame, merged: DataFrame) -> DataFrame:
+    """Where reclassified rows went: the share of each old category that moved to each new one."""
+    counts = reclassification_counts(raw, merged)
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("old_category")))
+
+
+CATEGORY_TRANSITION_MATRIX_SQL = f"""
+SELECT *, n / sum(n) OVER (PARTITION BY old_category) AS share FROM ({RECLASSIFICATION_COUNTS_SQL})
+"""

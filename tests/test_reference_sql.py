@@ -15,6 +15,8 @@ from tests.helpers import assert_same_rows, duck_rows, spark_rows
 
 # (query, reference SQL, whether the row order is fully defined)
 CASES = [
+    (catalog.category_transition_matrix, updates.CATEGORY_TRANSITION_MATRIX_SQL, False),
+    (catalog.repeat_addresses_by_year, trends.REPEAT_ADDRESSES_BY_YEAR_SQL, False),
     (catalog.normalize_incidents, typing.NORMALIZE_INCIDENTS_SQL, False),
     (catalog.dedupe_incident_rows, typing.DEDUPE_INCIDENT_ROWS_SQL, False),
     (catalog.validate_incidents, validation.VALIDATE_INCIDENTS_SQL, False),
