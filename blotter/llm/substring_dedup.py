@@ -34,8 +34,9 @@ LENGTH = 50
 TRIGGER_BYTES = 16
 PHRASE_BYTES = 128
 SHORT_SEED, LONG_SEED = 16, 32
-#: Names of seeds need not be unique: a chance match only costs a look at the next longer one.
-SEED_BITS = np.uint64(2**48 - 1)
+#: Names of seeds need not be unique: a chance match only costs a look at the next longer one. Their low bits
+#: are left out, as these lie next to other zeros in a shuffled row and take no room there.
+SEED_BITS = np.uint64(2**64 - 2**16)
 #: With the 64 bits of the first hash, 88 tell strings apart.
 CHECK_BITS = np.uint64(2**24 - 1)
 
@@ -99,9 +100,9 @@ class Slice:
         """Which hashes are wanted in the text they stand in."""
         keys, rows = wanted
         keys, hashes = keys ^ self.salts[rows], hashes ^ self.salts[self.rows_at(places)]
-        low, maybe = np.uint64(2**20 - 1), np.zeros(2**20, dtype=bool)
-        maybe[keys & low] = True
-        found = maybe[hashes & low]
+        high, maybe = np.uint64(44), np.zeros(2**20, dtype=bool)
+        maybe[keys >> high] = True
+        found = maybe[hashes >> high]
         found[found] = np.isin(hashes[found], keys)
         return found
 
