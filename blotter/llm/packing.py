@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from math import ceil
-from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +23,9 @@ from blotter.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
 GROUP_PIECES = 20_000
+GROUP_IDS = GROUP_PIECES * SEQUENCE_TOKENS
 
-PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+PIECE = {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary(), "doc_tokens": pa.int64()}
 
 
 class Rooms:
@@ -59,22 +59,39 @@ def first_fit_decreasing(lengths: np.ndarray, room: int) -> np.ndarray:
 
 
 def _pieces(batches: Iterable[pa.RecordBatch], vocabulary: str, end_id: int, room: int) -> Iterator[pa.RecordBatch]:
-    encoder, end = Encoder(vocabulary), np.array([end_id], dtype="<u4")
-    names = [x.split()[0] for x in PIECE.split(", ")]
+    encoder = Encoder(vocabulary)
+    kind = "<u4" if max(len(encoder.opens_word) - 1, end_id) >> 16 else "<u2"
     for batch in batches:
         rows = []
         for doc_id, own in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
-            ids = np.concatenate([own, end])
-            rows += [(doc_id, i, min(room, len(ids) - i), crc32(ids[i:i + room].tobytes()), len(ids)) for i in range(0, len(ids), room)]
-        yield pa.RecordBatch.from_arrays([pa.array(c, type=pa.int64()) for c in zip(*rows)] if rows else [pa.array([], type=pa.int64())] * 5, names=names)
-
-
-def _packed(group: pd.DataFrame, room: int) -> pd.DataFrame:
-    group = group.sort_values(["length", "doc_id", "start", "ids_crc32"], ascending=[False, True, True, True], ignore_index=True)
-    group["place"] = first_fit_decreasing(group["length"].to_numpy(), room)
-    group["sequence_id"] = group["pack_group"] * 2**32 + group["place"]
-    group["offset"] = group.groupby("place")["length"].cumsum() - group["length"]
-    return group.drop(columns=["pack_group", "place"])
+            ids = np.append(own, end_id).astype(kind)
+            rows += [(doc_id, i, min(room, len(ids) - i), ids[i:i + room].tobytes(), len(ids)) for i in range(0, len(ids), room)]
+        columns = list(zip(*rows)) or [()] * len(PIECE)
+        yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(columns, PIECE.values())], names=list(PIECE))
+
+
+def _wide(ids: pa.BinaryArray, lengths: np.ndarray) -> pa.Array:
+    """Ids of 16 or 32 bits as ids of 32 bits. ``ids`` starts at its buffers' first byte."""
+    total = int(lengths.sum())
+    kind = "<u4" if len(ids[0].as_py()) == 4 * lengths[0] else "<u2"
+    values = np.frombuffer(ids.buffers()[2], dtype=kind, count=total).astype("<u4")
+    bounds = (4 * np.concatenate([[0], np.cumsum(lengths)])).astype("<i4")
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(bounds), pa.py_buffer(values)])
+
+
+def _packed(group: pa.Table, room: int) -> pa.Table:
+    falling = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending"), ("ids", "ascending")]
+    order = pc.sort_indices(group, sort_keys=falling).to_numpy()
+    places = first_fit_decreasing(group["length"].to_numpy()[order], room)
+    together = np.argsort(places, kind="stable")
+    group, places = group.take(pa.array(order[together])), places[together]
+    lengths = group["length"].to_numpy()
+    before = np.cumsum(lengths) - lengths
+    columns = {name: group[name] for name in PIECE}
+    columns["ids"] = _wide(pa.concat_arrays(group["ids"].chunks), lengths)
+    columns["sequence_id"] = pa.array(group["pack_group"].to_numpy().astype(np.int64) * 2**32 + places)
+    columns["offset"] = pa.array(before - before[np.searchsorted(places, places)])
+    return pa.table(columns)
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, room: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
@@ -82,17 +99,21 @@ def pack_documents(docs: DataFrame, vocabulary: str, room: int = SEQUENCE_TOKENS
 
     ``vocabulary`` is the content of a ``tokenizer.json``; every document ends with ``end_id``, and a null or
     empty text is that id alone. Only ``doc_id`` and ``text`` are read; null and repeated ids are packed like any.
-    Returns one row per piece: ``doc_id, start`` (its document's ids before it), ``length, ids_crc32,
-    doc_tokens, sequence_id`` and ``offset`` in the sequence. An empty table gives no pieces. The number of
-    groups follows the number of pieces, so a group holds about 20,000 at any size of the corpus.
+    Returns one row per piece: ``doc_id, start`` (its document's ids before it), ``length, ids`` (little-endian
+    unsigned 32-bit integers), ``doc_tokens, sequence_id`` and ``offset`` in the sequence. A sequence is the
+    ``ids`` of its pieces in the order of ``offset``. An empty table gives no pieces. The number of
+    groups follows the number of pieces and of ids, so a group holds about 20,000 pieces or fewer at any size of the corpus.
     """
     ship_by_value()
-    pieces = stored(docs.select("doc_id", "text").mapInArrow(lambda batches: _pieces(batches, vocabulary, end_id, room), PIECE), "pieces")
-    groups = max(1, ceil(pieces.count() / GROUP_PIECES))
+    kinds = "doc_id long, start long, length long, ids binary, doc_tokens long"
+    pieces = stored(docs.select("doc_id", "text").mapInArrow(lambda batches: _pieces(batches, vocabulary, end_id, room), kinds), "pieces")
+    n_pieces, n_ids = pieces.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    groups = max(1, ceil(n_pieces / GROUP_PIECES), ceil(n_ids / GROUP_IDS))
     dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
-    return dealt.groupBy("pack_group").applyInPandas(lambda group: _packed(group, room), f"{PIECE}, sequence_id long, offset long")
+    return dealt.groupBy("pack_group").applyInArrow(lambda group: _packed(group, room), f"{kinds}, sequence_id long, offset long")
 
 
 def document_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all ``documents`` into sequences of 1,024 tokens."""
-    return pack_documents(read_table(spark, tables_dir, "documents"), read_vocabulary(tokenizer_file(tokenizer_dir)))
+    """Pack all ``documents`` into sequences of 1,024 tokens, and list the pieces with a checksum of their ids."""
+    packed = pack_documents(read_table(spark, tables_dir, "documents"), read_vocabulary(tokenizer_file(tokenizer_dir)))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

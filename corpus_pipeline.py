@@ -51,7 +51,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pieces of documents, each with its place in a training sequence."""
+    """Pieces of documents, each with its token ids and its place in a training sequence."""
     return packing.pack_documents(docs, read_vocabulary(tokenizer_file()))
 
 

@@ -19,3 +19,4 @@ def test_all_stages_in_order(spark, tmp_path):
     assert counts == sorted(counts, reverse=True) and counts[-1] > 30
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.select("doc_id").distinct().count() == counts[-1]
+    assert packed.where("length(ids) = 4 * length").count() == packed.count()

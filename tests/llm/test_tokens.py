@@ -7,7 +7,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from blotter.llm.packing import first_fit_decreasing, pack_documents
+from blotter.llm.packing import document_sequences, first_fit_decreasing, pack_documents
 from blotter.llm.sentence_pieces import SentencePieces, encode_pieces
 from blotter.llm.stored import stored
 from blotter.llm.token_store import Boundaries, elias_fano, global_starts, read_documents, token_shards
@@ -75,11 +75,11 @@ def test_every_token_is_packed_once(spark, vocabulary):
     rows = pack_documents(documents(spark), vocabulary, room=128).collect()
     ids = [[*x, 0] for x in expected_ids(vocabulary, texts())]
     for i, own in enumerate(ids):
-        pieces = sorted((r.start, r.length, r.ids_crc32, r.doc_tokens) for r in rows if r.doc_id == i)
+        pieces = sorted((r.start, r.length, r.ids, r.doc_tokens) for r in rows if r.doc_id == i)
         at = 0
-        for start, length, checksum, total in pieces:
+        for start, length, packed, total in pieces:
             assert (start, total) == (at, len(own))
-            assert checksum == crc32(np.array(own[start:start + length], dtype="<u4").tobytes())
+            assert np.frombuffer(packed, "<u4").tolist() == own[start:start + length]
             at += length
         assert at == len(own)
     sequences = {}
@@ -91,6 +91,13 @@ def test_every_token_is_packed_once(spark, vocabulary):
     assert pack_documents(spark.createDataFrame([], DOCUMENTS), vocabulary).count() == 0
 
 
+def test_listed_pieces_have_checksums_of_their_ids(spark, vocabulary, tmp_path):
+    documents(spark).write.parquet(str(tmp_path / "documents.parquet"))
+    ids = [np.array([*x, 0], dtype="<u4") for x in expected_ids(vocabulary, texts())]
+    want = [(i, at, crc32(own[at:at + 1024].tobytes())) for i, own in enumerate(ids) for at in range(0, len(own), 1024)]
+    assert sorted((r.doc_id, r.start, r.ids_crc32) for r in document_sequences(spark, str(tmp_path)).collect()) == want
+
+
 def test_first_fit_decreasing_takes_the_first_place_with_room():
     lengths = np.random.default_rng(2).integers(1, 101, 500)
     rooms, want = [], {}
