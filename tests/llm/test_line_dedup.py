@@ -1,11 +1,13 @@
 import pytest
 
 from blotter.llm.line_dedup import remove_repeated_lines
-from tests.llm.rows import DOCUMENTS, documents
+from tests.llm.rows import DOCUMENTS, documents, words
 
+LONG, SHORTER = " ".join(words(50, 1)), " ".join(words(49, 2))
 TEXTS = [
     "a\nb\nc\nd", "x\na\nb\ny", "a\nb\nc\nd", None, "", "\n\n\n", "\n\n\nz", "one line", "one line",
     "r\nr\nr\nr\nr", "q\n\nb\nq\n\nb", "b\nc\nlast", "y\nx",
+    f"k\n{LONG}\nl", f"m\n{LONG}\nn\n{LONG}", LONG, f"k\n{SHORTER}\nl", f"m\n{SHORTER}", SHORTER,
 ]
 
 
@@ -20,6 +22,11 @@ def expected(rows, least):
                 if run in seen:
                     gone |= set(range(i, i + least))
                 seen.add(run)
+        for i, line in enumerate(lines if least > 1 else []):
+            if len(line.split()) >= 50:
+                if line in seen:
+                    gone.add(i)
+                seen.add(line)
         out[doc_id] = (None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone))
     return out
 
