@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.text_arrays import Powers, byte_values, mix, numbered, text_slices
+from blotter.llm.text_arrays import Powers, byte_values, lowest, mix, numbered, text_slices
 from blotter.runtime import ship_by_value
 from blotter.sources.tables import read_table
 
@@ -86,7 +86,7 @@ class Slice:
 
     def names(self, seed: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Runs of windows that share the smallest seed hash: starts, ends and names; none crosses texts."""
-        names = _lowest(self.first.every(seed), length - seed + 1)
+        names = lowest(self.first.every(seed), length - seed + 1)
         new = np.ones(len(names), dtype=bool)
         new[1:] = names[1:] != names[:-1]
         last = self.bounds[1:] - length + 1
@@ -117,17 +117,6 @@ def _within(places: np.ndarray, n: int) -> np.ndarray:
     return places[(places >= 0) & (places < n)]
 
 
-def _lowest(values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum over each ``width`` consecutive values."""
-    if len(values) < width:
-        return values[:0]
-    reach = 1
-    while reach * 2 <= width:
-        values = np.minimum(values[:-reach], values[reach:])
-        reach *= 2
-    return np.minimum(values[:len(values) - (width - reach)], values[width - reach:])
-
-
 def _wanted(lists: pa.Array, a: int, b: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes listed for rows a to b and the row of each; a null list is empty."""
     part = lists.slice(a, b - a)

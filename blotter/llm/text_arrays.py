@@ -97,6 +97,50 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray, powers
     return mix(np.add.reduceat(values[data] * up, starts) * down[starts])
 
 
+_SMALL = np.arange(256, dtype=np.uint8)
+_SMALL[65:91] = _SMALL[97:123]
+
+
+def word_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The byte position after each word that ``word_starts`` finds."""
+    inside = _WORD_BYTE[data]
+    last = inside.copy()
+    last[:-1] &= ~inside[1:]
+    edges = bounds[1:][bounds[1:] > 0] - 1
+    last[edges] = inside[edges]
+    return np.flatnonzero(last) + 1
+
+
+def string_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to its end, of one byte at least.
+
+    Eight bytes at a time are scattered together with their place and added up, so no pattern of letters makes different
+    strings alike. The working memory follows the number of strings, not of bytes.
+    """
+    if not len(starts):
+        return np.zeros(0, dtype=np.uint64)
+    padded = np.concatenate([_SMALL[data] if fold_case else data, np.zeros(8, dtype=np.uint8)])
+    eight = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))
+    parts = (ends - starts + 7) // 8
+    first = np.cumsum(parts) - parts
+    place = np.arange(first[-1] + parts[-1]) - np.repeat(first, parts)
+    at = np.repeat(starts, parts) + 8 * place
+    beyond = np.maximum(8 - (np.repeat(ends, parts) - at), 0).astype(np.uint64) * np.uint64(8)
+    values = eight[at] << beyond
+    return mix(np.add.reduceat(mix(values ^ mix((place + 1).astype(np.uint64) * np.uint64(BASE))), first) + (ends - starts).astype(np.uint64))
+
+
+def lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum over each ``width`` consecutive values."""
+    if len(values) < width:
+        return values[:0]
+    reach = 1
+    while reach * 2 <= width:
+        values = np.minimum(values[:-reach], values[reach:])
+        reach *= 2
+    return np.minimum(values[:len(values) - (width - reach)], values[width - reach:])
+
+
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each row's runs of ``k`` words, and the rows' bounds among them.
 
@@ -115,11 +159,10 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.nd
     return mix(total), np.concatenate([[0], np.cumsum(runs)])
 
 
-def shingle_sets(column: pa.Array | pa.ChunkedArray, k: int, powers: Powers) -> Iterator[np.ndarray]:
+def shingle_sets(column: pa.Array | pa.ChunkedArray, k: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingle hashes, sorted."""
-    values = byte_values()
     for _, _, data, bounds in text_slices(column):
         starts, word_bounds = word_starts(data, bounds)
-        hashes, run_bounds = shingle_hashes(word_hashes(data, starts, values, powers), word_bounds, k)
+        hashes, run_bounds = shingle_hashes(string_hashes(data, starts, word_ends(data, bounds), fold_case=True), word_bounds, k)
         for a, b in zip(run_bounds[:-1], run_bounds[1:]):
             yield np.unique(hashes[a:b])

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from blotter.llm.text_arrays import SPACES, Powers, byte_values, text_slices, word_hashes
+from blotter.llm.text_arrays import SPACES, string_hashes, text_slices
 
 KEPT_PIECES = 600_000
 END_ID = 0
@@ -66,7 +66,6 @@ class PieceEncoder:
     """
 
     def __init__(self) -> None:
-        self.values, self.powers = byte_values(False, False), Powers()
         self.pieces: dict[int, bytes] = {}
 
     def cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -80,7 +79,7 @@ class PieceEncoder:
     def encode_slice(self, data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
         starts = self.cuts(data, bounds)
         ends = np.append(starts[1:], len(data))
-        keys, at, which = np.unique(word_hashes(data, starts, self.values, self.powers), return_index=True, return_inverse=True)
+        keys, at, which = np.unique(string_hashes(data, starts, ends), return_index=True, return_inverse=True)
         names = keys.tolist()
         new = [i for i, k in enumerate(names) if k not in self.pieces]
         if len(self.pieces) + len(new) > KEPT_PIECES:
