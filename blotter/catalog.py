@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans import basics, estimates, events, jobs, models, places, quality, reports, trends, updates
-from blotter.plans import blocks, scripts, validation
+from blotter.plans import blocks, periods, scripts, validation
 from blotter.plans.typing import dedupe_incident_rows as _dedupe
 from blotter.plans.typing import normalize_incidents as _normalize
 from blotter.plans.typing import read_typed_table, write_typed_table
@@ -602,3 +602,25 @@ def year_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hour_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     return blocks.hour_label(raw_incidents(spark, tables_dir))
+
+
+# --- comparing periods -------------------------------------------------------------------
+
+def weekly_command_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return periods.weekly_command_report(typed_incidents(spark, tables_dir))
+
+
+def category_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return periods.category_level_shifts(typed_incidents(spark, tables_dir))
+
+
+def seasonally_adjusted_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return periods.seasonally_adjusted_counts(typed_incidents(spark, tables_dir))
+
+
+def case_backlog_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return updates.case_backlog_by_month(raw_incidents(spark, tables_dir), tables.incident_updates(spark, tables_dir))
+
+
+def space_time_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.space_time_hotspots(raw_incidents(spark, tables_dir), tables.districts(spark, tables_dir))

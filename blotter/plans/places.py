@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import parsing as P
+from blotter.operators.calendar import materialize, month_index
 from blotter.operators.counting import count_by
 from blotter.operators.spatial import locate_points
+from blotter.plans.quality import grid_cell
 from blotter.plans.typing import distinct_rows
 
 
@@ -140,3 +142,54 @@ SELECT p.stated, l.located_district AS located,
        coalesce(p.stated = l.located_district, false) AS agrees, count(*) AS n
 FROM pts p LEFT JOIN located l USING (k) GROUP BY 1, 2, 3
 """
+
+
+def space_time_hotspots(raw: DataFrame, districts: DataFrame) -> DataFrame:
+    """Getis-Ord Gi* score of every map cell and month: how far the incidents in and around it exceed what chance gives.
+
+    Incidents are counted per cell and month once. The neighbours' sum of the whole grid then comes from three sums over a cell and its two
+    neighbours, along one axis after the other, so no cell is joined with its neighbours. The score is null where the grid
+    does not vary or all of it is one neighbourhood.
+    """
+    day = P.strict_date("Date")
+    located = with_located_district(raw.select("X", "Y", "Date"), districts).where(F.col("located_district").isNotNull() & day.isNotNull())
+    axes = ["cell_x", "cell_y", "month"]
+    counts = materialize(count_by(located, grid_cell("X").alias("cell_x"), grid_cell("Y").alias("cell_y"), month_index(F.year(day), F.month(day)).alias("month")))
+    ends = counts.agg(F.struct(*[F.min(a).alias(f"{a}_lo") for a in axes], *[F.max(a).alias(f"{a}_hi") for a in axes],
+                               F.sum("n").cast("double").alias("total"), F.sum(F.col("n") * F.col("n")).cast("double").alias("squares"))).scalar()
+    grid = counts.sparkSession.range(1)
+    for axis in axes:
+        grid = grid.select("*", F.explode(F.sequence(ends[f"{axis}_lo"], ends[f"{axis}_hi"])).alias(axis))
+    cells = grid.drop("id").join(counts, axes, "left").withColumn("n", F.coalesce("n", F.lit(0))).withColumns({"s": F.col("n"), "k": F.lit(1)})
+    for axis in axes:
+        near = Window.partitionBy(*[a for a in axes if a != axis]).orderBy(axis).rowsBetween(-1, 1)
+        cells = cells.withColumns({"s": F.sum("s").over(near), "k": F.sum("k").over(near)})
+
+    size = [ends[f"{a}_hi"] - ends[f"{a}_lo"] + 1 for a in axes]
+    cells = cells.withColumns({"c": (size[0] * size[1] * size[2]).cast("double"), "total": ends["total"], "squares": ends["squares"]})
+    spread = "sqrt((c * squares - total * total) * (c * k - k * k) / (c - 1))"  # c times the divisor
+    score = F.expr(f"CASE WHEN c > k AND c * squares > total * total THEN (c * s - total * k) / {spread} END")
+    start = F.expr("make_date(CAST(month DIV 12 AS INT), CAST(month % 12 + 1 AS INT), 1)")
+    return cells.select("cell_x", "cell_y", start.alias("month_start"), "n", score.alias("z"))
+
+
+SPACE_TIME_HOTSPOTS_SQL = f"""
+WITH pts AS (
+  SELECT row_number() OVER () AS k, CAST(date_trunc('month', try_strptime(Date, '%m/%d/%Y')) AS DATE) AS m, X, Y, CAST(X AS DOUBLE) AS lon, CAST(Y AS DOUBLE) AS lat
+  FROM incident_reports WHERE regexp_full_match(X, {_DECIMAL}) AND regexp_full_match(Y, {_DECIMAL})
+    AND regexp_full_match(Date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') AND try_strptime(Date, '%m/%d/%Y') IS NOT NULL),
+{_LOCATED_SQL},
+  kept AS (SELECT CAST(floor(CAST(X AS DECIMAL(30,12)) * 200) AS BIGINT) AS x, CAST(floor(CAST(Y AS DECIMAL(30,12)) * 200) AS BIGINT) AS y, m
+           FROM pts JOIN located USING (k)),
+  g AS (SELECT x, y, CAST(m AS DATE) AS m FROM (SELECT unnest(range((SELECT min(x) FROM kept), (SELECT max(x) FROM kept) + 1)) AS x),
+               (SELECT unnest(range((SELECT min(y) FROM kept), (SELECT max(y) FROM kept) + 1)) AS y),
+               (SELECT unnest(range((SELECT min(m) FROM kept), (SELECT max(m) FROM kept) + INTERVAL 1 DAY, INTERVAL 1 MONTH)) AS m)),
+  c AS (SELECT x, y, m, coalesce(n, 0) AS n FROM g LEFT JOIN (SELECT x, y, m, count(*) AS n FROM kept GROUP BY ALL) USING (x, y, m)),
+  near AS (SELECT a.x, a.y, a.m, any_value(a.n) AS n, sum(b.n) AS s, count(*) AS k
+           FROM c a, (SELECT unnest([-1, 0, 1]) AS dx), (SELECT unnest([-1, 0, 1]) AS dy), (SELECT unnest([-1, 0, 1]) AS dm), c b
+           WHERE b.x = a.x + dx AND b.y = a.y + dy AND b.m = a.m + to_months(CAST(dm AS INTEGER)) GROUP BY 1, 2, 3),
+  w AS (SELECT count(*) AS c, avg(n) AS mean, stddev_pop(n) AS d FROM c)
+SELECT x AS cell_x, y AS cell_y, m AS month_start, n,
+       CASE WHEN d > 0 AND c > k THEN (s - mean * k) / (d * sqrt((c * k - k * k) / (c - 1))) END AS z
+FROM near, w
+"""

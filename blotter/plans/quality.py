@@ -297,6 +297,11 @@ ORDER BY rank
 """
 
 
+def grid_cell(text: str, cells_per_degree: int = 200) -> Column:
+    """The grid cell that a coordinate's text lies in, along its axis."""
+    return F.floor(P.exact_decimal(text) * F.lit(cells_per_degree).cast("decimal(9,0)")).cast("bigint")
+
+
 def density_grid_counts(raw: DataFrame, cells_per_degree: int = 200) -> DataFrame:
     """Rows per square grid cell of ``1 / cells_per_degree`` degrees (0.005 by default).
 
@@ -305,11 +310,8 @@ def density_grid_counts(raw: DataFrame, cells_per_degree: int = 200) -> DataFram
     (``-122.4200``) lands in the cell it names. Unparsable points drop out;
     the placeholder point is kept.
     """
-    factor = F.lit(cells_per_degree).cast("decimal(9,0)")
-    x, y = P.exact_decimal("X"), P.exact_decimal("Y")
-    kept = raw.select(x.alias("x"), y.alias("y")).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    return count_by(kept, F.floor(F.col("x") * factor).cast("bigint").alias("cell_x"),
-                    F.floor(F.col("y") * factor).cast("bigint").alias("cell_y"))
+    cells = raw.select(grid_cell("X", cells_per_degree).alias("cell_x"), grid_cell("Y", cells_per_degree).alias("cell_y"))
+    return count_by(cells.dropna(), "cell_x", "cell_y")
 
 
 DENSITY_GRID_COUNTS_SQL = """

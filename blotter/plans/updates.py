@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import parsing as P
-from blotter.operators.calendar import materialize
+from blotter.operators.calendar import materialize, month_index, span
 from blotter.operators.ranks import kth_smallest
 from blotter.plans.typing import distinct_by_row_id
 
@@ -294,3 +294,52 @@ def category_transition_matrix(raw: DataFrame, merged: DataFrame) -> DataFrame:
 CATEGORY_TRANSITION_MATRIX_SQL = f"""
 SELECT *, n / sum(n) OVER (PARTITION BY old_category) AS share FROM ({RECLASSIFICATION_COUNTS_SQL})
 """
+
+
+def case_backlog_by_month(raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """Cases and open cases per district at the end of every month, from the first incident's month to the last one's.
+
+    What was known at a month's end rests on the changes made by then: the highest version decides whether the case still
+    exists, the highest that names a resolution whether it is open. A case is looked at only in months in which something
+    happened to it. That gives one plus or minus for the month's totals, and running sums over the months give the backlog.
+    """
+    case = F.struct(F.col("month").alias("since"), "district", "resolution")
+    dated = distinct_by_row_id(raw, day=P.strict_date("Date"), district=P.clean_label("PdDistrict"), resolution=F.col("Resolution")).where("day IS NOT NULL")
+    cases = dated.withColumn("month", month_index(F.year("day"), F.month("day")))
+    first, last = span(cases, "month")
+    changed = updates.select(
+        "pd_id", month_index(F.year("event_time"), F.month("event_time")).alias("month"), F.lit(None).alias("case"),
+        F.struct("version", (F.col("op") == "DELETE").alias("deleted")).alias("newest"),
+        F.when(F.col("resolution").isNotNull(), F.struct("version", "resolution")).alias("named"))
+    started = cases.select("pd_id", "month", case.alias("case"), F.lit(None).alias("newest"), F.lit(None).alias("named"))
+    points = started.unionByName(changed).groupBy("pd_id", "month").agg(*[F.max(c).alias(c) for c in ("case", "newest", "named")])
+
+    of_case = Window.partitionBy("pd_id")
+    by_month = of_case.orderBy("month")
+    known = points.withColumns({"case": F.max("case").over(of_case), "newest": F.max("newest").over(by_month), "named": F.max("named").over(by_month)})
+    known = known.where("month >= case.since").withColumn("exists", F.expr("IF(newest.deleted, 0, 1)"))
+    known = known.withColumn("open", F.expr("IF(exists = 1 AND coalesce(named.resolution, case.resolution, 'NONE') = 'NONE', 1, 0)"))
+    steps = known.select("month", "case.district", *[(F.col(c) - F.lag(c, 1, 0).over(by_month)).alias(c) for c in ("exists", "open")])
+
+    steps = materialize(steps.groupBy("month", "district").agg(F.sum("exists").alias("exists"), F.sum("open").alias("open")))
+    every_month = steps.select("district").distinct().select(F.explode(F.sequence(first, last)).alias("month"), "district", F.lit(0).alias("exists"), F.lit(0).alias("open"))
+    monthly = steps.where(F.col("month") <= last).unionByName(every_month).groupBy("month", "district").agg(F.sum("exists").alias("exists"), F.sum("open").alias("open"))
+    so_far = Window.partitionBy("district").orderBy("month")
+    totals = monthly.select("month", "district", F.sum("exists").over(so_far).alias("n_cases"), F.sum("open").over(so_far).alias("n_open"))
+    start = F.expr("make_date(CAST(month DIV 12 AS INT), CAST(month % 12 + 1 AS INT), 1)")
+    return totals.where("n_cases > 0").select(start.alias("month_start"), "district", "n_cases", "n_open")
+
+
+CASE_BACKLOG_BY_MONTH_SQL = f"""
+WITH c AS (SELECT DISTINCT CAST(PdId AS BIGINT) AS pd_id, {_CLEAN.format(c='PdDistrict')} AS district, Resolution AS stored,
+                  CAST(try_strptime(Date, '%m/%d/%Y') AS DATE) AS d
+           FROM incident_reports WHERE regexp_full_match(Date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') AND try_strptime(Date, '%m/%d/%Y') IS NOT NULL),
+  m AS (SELECT CAST(unnest(range(date_trunc('month', (SELECT min(d) FROM c)), (SELECT max(d) FROM c) + INTERVAL 1 DAY, INTERVAL 1 MONTH)) AS DATE) AS m),
+  s AS (SELECT m, c.pd_id, any_value(district) AS district, any_value(stored) AS stored, arg_max(op, version) AS last_op,
+               arg_max(resolution, version) FILTER (WHERE resolution IS NOT NULL) AS named
+        FROM m JOIN c ON d < m + INTERVAL 1 MONTH LEFT JOIN (SELECT DISTINCT * FROM incident_updates) u
+          ON u.pd_id = c.pd_id AND event_time < m + INTERVAL 1 MONTH
+        GROUP BY 1, 2)
+SELECT m AS month_start, district, count(*) AS n_cases, count(*) FILTER (WHERE coalesce(named, stored, 'NONE') = 'NONE') AS n_open
+FROM s WHERE last_op IS DISTINCT FROM 'DELETE' GROUP BY 1, 2
+"""
