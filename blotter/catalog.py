@@ -624,3 +624,7 @@ def case_backlog_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def space_time_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.space_time_hotspots(raw_incidents(spark, tables_dir), tables.districts(spark, tables_dir))
+
+
+def category_from_description(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.category_from_description(raw_incidents(spark, tables_dir))

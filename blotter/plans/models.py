@@ -13,6 +13,7 @@ from blotter.functions import parsing as P
 from blotter.operators.calendar import materialize, month_index, span
 from blotter.operators.counting import count_by
 from blotter.plans.places import with_located_district
+from blotter.plans.typing import distinct_by_row_id
 from blotter.runtime import ship_by_value
 
 
@@ -221,3 +222,33 @@ def _fit_and_score(spark: SparkSession, data: DataFrame, split_year: int, seed:
         T.StructField("weighted_f1", T.DoubleType()),
     ])
     return spark.createDataFrame(rows, schema)
+
+
+# --- category from the description -------------------------------------------------------
+
+def category_from_description(raw: DataFrame, first_day: str = "2017-01-01", features: int = 1 << 14) -> DataFrame:
+    """Name the category of every offense row since ``first_day`` from its description alone.
+
+    A naive Bayes model counts on Spark which words, and which neighbouring pairs of words, go with which category in all earlier rows that have
+    one. What the driver receives are these counts, one for each category and word bucket. Equal descriptions get equal answers; one
+    that is missing or has only unknown words gets the category that is most frequent among the learning rows. The answer is null only
+    where no earlier row has a category.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.feature import HashingTF, IndexToString, NGram, SQLTransformer, StringIndexer
+
+    rows = distinct_by_row_id(raw, day=P.strict_date("Date"), category=P.clean_label("Category"), description=F.col("Descript"))
+    words = F.filter(F.split(F.upper(F.coalesce("description", F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    rows = rows.where("day IS NOT NULL").withColumn("words", words)
+    known = materialize(rows.where((F.col("day") < first_day) & F.col("category").isNotNull()).groupBy("category", "words").agg(F.count("*").alias("n")))
+    asked = rows.where(F.col("day") >= first_day)
+    if known.isEmpty():
+        return asked.select("pd_id", "category", F.lit(None).cast("string").alias("predicted_category"))
+    labels = StringIndexer(inputCol="category", outputCol="label").fit(known)
+    pairs, join = NGram(n=2, inputCol="words", outputCol="pairs"), SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__")
+    count = HashingTF(numFeatures=features, inputCol="terms", outputCol="features")
+    learner = NaiveBayes(weightCol="n", smoothing=0.01)
+    model = Pipeline(stages=[pairs, join, count, learner]).fit(labels.transform(known))
+    named = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels).transform(model.transform(asked))
+    return named.select("pd_id", "category", "predicted_category")

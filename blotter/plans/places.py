@@ -185,11 +185,10 @@ WITH pts AS (
                (SELECT unnest(range((SELECT min(y) FROM kept), (SELECT max(y) FROM kept) + 1)) AS y),
                (SELECT unnest(range((SELECT min(m) FROM kept), (SELECT max(m) FROM kept) + INTERVAL 1 DAY, INTERVAL 1 MONTH)) AS m)),
   c AS (SELECT x, y, m, coalesce(n, 0) AS n FROM g LEFT JOIN (SELECT x, y, m, count(*) AS n FROM kept GROUP BY ALL) USING (x, y, m)),
-  near AS (SELECT a.x, a.y, a.m, any_value(a.n) AS n, sum(b.n) AS s, count(*) AS k
-           FROM c a, (SELECT unnest([-1, 0, 1]) AS dx), (SELECT unnest([-1, 0, 1]) AS dy), (SELECT unnest([-1, 0, 1]) AS dm), c b
-           WHERE b.x = a.x + dx AND b.y = a.y + dy AND b.m = a.m + to_months(CAST(dm AS INTEGER)) GROUP BY 1, 2, 3),
+  steps AS (SELECT * FROM (SELECT unnest([-1, 0, 1]) AS dx), (SELECT unnest([-1, 0, 1]) AS dy), (SELECT unnest([-1, 0, 1]) AS dm)),
+  near AS (SELECT x + dx AS x, y + dy AS y, CAST(m + to_months(CAST(dm AS INTEGER)) AS DATE) AS m, sum(n) AS s, count(*) AS k FROM c, steps GROUP BY 1, 2, 3),
   w AS (SELECT count(*) AS c, avg(n) AS mean, stddev_pop(n) AS d FROM c)
 SELECT x AS cell_x, y AS cell_y, m AS month_start, n,
        CASE WHEN d > 0 AND c > k THEN (s - mean * k) / (d * sqrt((c * k - k * k) / (c - 1))) END AS z
-FROM near, w
+FROM c JOIN near USING (x, y, m), w
 """
