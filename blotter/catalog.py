@@ -18,8 +18,8 @@ from blotter.plans.typing import normalize_incidents as _normalize
 from blotter.plans.typing import read_typed_table, write_typed_table
 from blotter.session import job_folder, table_folder
 from blotter.sources import tables
-from blotter.sources.sinks import read_back, write_table
-from blotter.streaming import feeds
+from blotter.sources.sinks import write_table
+from blotter.streaming import feeds, upserts
 
 
 def raw_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,14 +158,14 @@ def python_function_column(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate every row id and return the verdicts.
 
-    The checked rows are written once, in one folder for valid and one for quarantined rows;
-    ``validation.split_validated`` reads the clean table and the quarantine from them.
+    One write stores the typed valid rows, in year and month folders, and the failing rows as they came with their reasons.
+    ``validation.clean_rows`` and ``validation.quarantined_rows`` read them.
     """
     checked = validation.validate_incidents(
         raw_incidents(spark, tables_dir), tables.offense_codes(spark, tables_dir), tables.districts(spark, tables_dir))
     folder = table_folder(spark, "validation", tables_dir)
-    write_table(checked, folder, partition_by=["valid"])
-    return validation.validation_result(read_back(spark, folder, validation.CHECKED_SCHEMA))
+    validation.write_checked(checked, folder)
+    return validation.read_checked(spark, folder).select("pd_id", "valid", "reasons")
 
 
 def distinct_incidents_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -438,9 +438,8 @@ def stream_running_category_totals(spark: SparkSession, tables_dir: str) -> Data
 def stream_incident_updates_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_folder(spark, "update_upserts")
     base = updates.report_base(raw_incidents(spark, tables_dir))
-    _run(feeds.start_update_upserts(spark, _stream_source(tables_dir, tables.INCIDENT_UPDATES),
-                                    f"{folder}/changes", f"{folder}/checkpoint", base=base, table_path=f"{folder}/table"))
-    return feeds.read_published_table(spark, f"{folder}/table")
+    _run(upserts.start_update_upserts(spark, _stream_source(tables_dir, tables.INCIDENT_UPDATES), base, f"{folder}/table", f"{folder}/checkpoint"))
+    return upserts.read_published_table(spark, f"{folder}/table")
 
 
 # --- planning and scripts ----------------------------------------------------------------

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NullType
 
 # Quoted text and comments, in which a semicolon ends nothing; then a semicolon; then anything else.
 _PARTS = re.compile(r"""'(?:[^'\\]|\\.|'')*'|"(?:[^"\\]|\\.|"")*"|`[^`]*`|--[^\n]*|/\*.*?\*/|;|.""", re.DOTALL)
@@ -32,6 +35,19 @@ def split_statements(script: str) -> list[str]:
     return statements
 
 
+def storable(result: DataFrame) -> DataFrame:
+    """``result`` in a form that a table file takes: a repeated column name gets its place added, and untyped nulls become text."""
+    seen: set[str] = set()
+    names = []
+    for place, name in enumerate(result.columns, 1):
+        while name.lower() in seen:
+            name = f"{name}_{place}"
+        seen.add(name.lower())
+        names.append(name)
+    named = result.toDF(*names)
+    return named.select(*[F.col(f"`{f.name}`").cast("string").alias(f.name) if isinstance(f.dataType, NullType) else f"`{f.name}`" for f in named.schema])
+
+
 def run_script(spark: SparkSession, raw: DataFrame, script: str, out_folder: str) -> DataFrame:
     """Run a script over the raw table, named ``incident_reports``, and store each result as its own table.
 
@@ -44,10 +60,11 @@ def run_script(spark: SparkSession, raw: DataFrame, script: str, out_folder: str
         try:
             result, n = spark.sql(statement), 0
             if result.columns:
-                result.write.mode("overwrite").parquet(f"{out_folder}/statement_{number}")
-                n = spark.read.schema(result.schema).parquet(f"{out_folder}/statement_{number}").count()
+                table = storable(result)
+                table.write.mode("overwrite").parquet(f"{out_folder}/statement_{number}")
+                n = spark.read.schema(table.schema).parquet(f"{out_folder}/statement_{number}").count()
             log.append((number, True, n, result.columns, None))
-        except PySparkException as error:
+        except (PySparkException, Py4JJavaError) as error:
             log.append((number, False, None, None, str(error)))
     rows = spark.createDataFrame(log, "statement_no int, succeeded boolean, n_rows long, result_columns array<string>, error string")
     rows.coalesce(1).write.mode("overwrite").parquet(f"{out_folder}/log")

@@ -6,7 +6,7 @@ follows and prunes the raw columns a query does not need.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import parsing as P
@@ -18,14 +18,10 @@ from blotter.sources.sinks import read_back, write_table
 TYPED_PARTITIONS = ["incident_year", "incident_month"]
 
 
-def normalize_incidents(raw: DataFrame) -> DataFrame:
-    """Type raw rows: date, year, month, hour, coordinates and the numeric row id.
-
-    Every row is kept; a value that fails its strict format becomes null.
-    Text columns are copied unchanged (no trimming or case change).
-    """
+def typed_columns() -> list[Column]:
+    """The columns of the typed table, from those of the raw export."""
     date = P.strict_date("Date")
-    return raw.select(
+    return [
         P.row_id("PdId").alias("pd_id"),
         F.col("IncidntNum").alias("incident_id"),
         F.col("Category").alias("category"),
@@ -41,7 +37,16 @@ def normalize_incidents(raw: DataFrame) -> DataFrame:
         P.decimal_number("X").alias("lon"),
         P.decimal_number("Y").alias("lat"),
         F.col("Location").alias("location"),
-    )
+    ]
+
+
+def normalize_incidents(raw: DataFrame) -> DataFrame:
+    """Type raw rows: date, year, month, hour, coordinates and the numeric row id.
+
+    Every row is kept; a value that fails its strict format becomes null.
+    Text columns are copied unchanged (no trimming or case change).
+    """
+    return raw.select(*typed_columns())
 
 
 def distinct_rows(raw: DataFrame) -> DataFrame:

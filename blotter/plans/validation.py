@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from blotter.functions import parsing as P
-from blotter.plans.typing import distinct_rows, normalize_incidents
-from blotter.schema import RAW_COLUMNS, RAW_SCHEMA
+from blotter.plans.typing import TYPED_PARTITIONS, distinct_rows, typed_columns
+from blotter.schema import RAW_COLUMNS, RAW_SCHEMA, TYPED_COLUMNS, TYPED_SCHEMA
+from blotter.sources.sinks import read_back, write_table
 
 # Rule names, reported in alphabetical order.
 RULES = (
@@ -17,11 +18,14 @@ RULES = (
 )
 
 # The checked rows as stored.
-CHECKED_SCHEMA = StructType([*RAW_SCHEMA.fields, StructField("valid", BooleanType()), StructField("reasons", ArrayType(StringType()))])
+CHECKED_SCHEMA = StructType([
+    *TYPED_SCHEMA.fields, StructField("valid", BooleanType()), StructField("reasons", ArrayType(StringType())), StructField("raw", RAW_SCHEMA)])
 
 
 def validate_incidents(raw: DataFrame, codes: DataFrame, districts: DataFrame) -> DataFrame:
-    """One row per offense row id with its raw columns, ``valid`` and the sorted failed ``reasons``.
+    """One row per offense row id: ``valid``, the sorted failed ``reasons``, and its typed or its raw columns.
+
+    A valid row has the columns of the typed table. Of a failing one they are null except ``pd_id``, and ``raw`` holds its columns as they came.
 
     Dictionary lookups are broadcast left joins against the (checked) small
     district and offense-code tables.
@@ -46,20 +50,29 @@ def validate_incidents(raw: DataFrame, codes: DataFrame, districts: DataFrame) -
     }
     reasons = F.array_compact(F.array(*[F.when(checks[r], F.lit(r)) for r in RULES]))
     out = looked.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
-    return out.select(*RAW_COLUMNS, "valid", "reasons")
+    out = out.select(*typed_columns(), "valid", "reasons", F.when(~F.col("valid"), F.struct(*RAW_COLUMNS)).alias("raw"))
+    return out.select(*[c if c == "pd_id" else F.when(F.col("valid"), F.col(c)).alias(c) for c in TYPED_COLUMNS], "valid", "reasons", "raw")
+
+
+def write_checked(checked: DataFrame, path: str) -> None:
+    """Write checked rows, replacing any earlier run: valid ones in year and month folders, failing ones in one folder."""
+    folders = ["valid", *TYPED_PARTITIONS]
+    write_table(checked.hint("rebalance", *folders), path, partition_by=folders)
+
+
+def read_checked(spark: SparkSession, path: str) -> DataFrame:
+    """All checked rows that :func:`write_checked` stored."""
+    return read_back(spark, path, CHECKED_SCHEMA)
 
 
-def split_validated(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed valid rows for the clean table, and invalid raw rows with their reasons for quarantine."""
-    clean = normalize_incidents(checked.where("valid"))
-    quarantine = checked.where(~F.col("valid")).select(
-        P.row_id("PdId").alias("pd_id"), *RAW_COLUMNS, "reasons")
-    return clean, quarantine
+def clean_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The clean table: all valid rows, typed."""
+    return read_checked(spark, path).where("valid").select(*TYPED_COLUMNS)
 
 
-def validation_result(checked: DataFrame) -> DataFrame:
-    """The validation verdict per row id: ``pd_id, valid, reasons``."""
-    return checked.select(P.row_id("PdId").alias("pd_id"), "valid", "reasons")
+def quarantined_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The failing rows with their raw columns and ``reasons``."""
+    return read_checked(spark, path).where("NOT valid").select("pd_id", "raw.*", "reasons")
 
 
 VALIDATE_INCIDENTS_SQL = r"""

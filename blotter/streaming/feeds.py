@@ -1,4 +1,4 @@
-"""Streaming jobs: de-duplication, hourly windows, late-arrival routing, upserts and file ingest.
+"""Streaming jobs: de-duplication, hourly windows, late-arrival routing, running totals and file ingest.
 
 Every job reads with a declared schema, keeps its progress (and any state)
 in a checkpoint folder, and writes either through a file sink (exactly-once
@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.plans.typing import normalize_incidents
-from blotter.plans.updates import apply_folded, fold_updates, refold
 from blotter.schema import RAW_SCHEMA, UPDATES_SCHEMA
 from blotter.sources.export_csv import CSV_READ_OPTIONS
 
@@ -177,115 +176,6 @@ def read_latest_totals(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.parquet(_batch_folder(out_path, ids[-1])).select("category", "n")
 
 
-def start_update_upserts(spark: SparkSession, source: str, changes_path: str, checkpoint: str,
-                         trigger: Trigger = Trigger(), base: DataFrame | None = None, table_path: str | None = None):
-    """Merge the update stream into a stored incident table, one version per micro-batch.
-
-    Each batch folds its updates per pd_id (highest version, deletion flag,
-    newest non-null values with their versions) and writes the fold under its
-    batch id. The fold is idempotent and order-free, so replays, copies and
-    any batch split give the same table. With ``base`` and ``table_path`` the batch then folds everything
-    so far into one snapshot and publishes the merged table as a new version
-    (see :func:`read_published_table`). Versions, snapshots and change sets that this run wrote and a later batch
-    replaced are removed, except for the last two versions, which readers may still have open.
-    """
-    made: list[int] = []
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        fold_updates(batch).write.mode("overwrite").parquet(_batch_folder(changes_path, batch_id))
-        if table_path is None:
-            return
-        upto = compact_changes(spark, changes_path)
-        read_upserted_table(spark, base, changes_path).write.mode("overwrite").parquet(f"{table_path}/version={upto}")
-        for old in made[-1:]:
-            _remove(spark, f"{changes_path}/_snapshots/upto={old}")
-            _remove(spark, _batch_folder(changes_path, old))
-        for old in made[-2:-1]:
-            _remove(spark, f"{table_path}/version={old}")
-        if upto not in made:
-            made.append(upto)
-
-    stream = read_updates_stream(spark, source, trigger)
-    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return trigger.apply(writer).start()
-
-
-def _remove(spark: SparkSession, folder: str) -> None:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
-
-def read_published_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest complete version of the upserted table, from its files alone."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_path}/version=*/_SUCCESS")
-    done = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    versions = [int(x.getPath().getParent().getName().split("=")[1]) for x in done]
-    if not versions:
-        raise FileNotFoundError(f"no version of the table is published in {table_path}")
-    return spark.read.parquet(f"{table_path}/version={max(versions)}")
-
-
-def _snapshot_ids(spark: SparkSession, changes_path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{changes_path}/_snapshots")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    return sorted(int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
-                  if st.isDirectory() and st.getPath().getName().startswith("upto="))
-
-
-def _current_folds(spark: SparkSession, changes_path: str, until: int | None = None) -> DataFrame:
-    """The newest snapshot (if any) plus the change sets written after it (up to ``until``)."""
-    snaps = _snapshot_ids(spark, changes_path)
-    parts = []
-    upto = -1
-    if snaps:
-        upto = snaps[-1]
-        parts.append(spark.read.parquet(f"{changes_path}/_snapshots/upto={upto}"))
-    last = until if until is not None else float("inf")
-    if any(upto < i <= last for i in _batch_ids(spark, changes_path)):
-        newer = spark.read.parquet(changes_path).where(F.col("batch_id") > upto)
-        if until is not None:
-            newer = newer.where(F.col("batch_id") <= until)
-        parts.append(newer.drop("batch_id"))
-    if not parts:
-        return spark.createDataFrame([], fold_schema())
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def read_upserted_table(spark: SparkSession, base: DataFrame, changes_path: str) -> DataFrame:
-    """The incident table: base rows merged with every folded change set written so far."""
-    return apply_folded(base, refold(_current_folds(spark, changes_path)))
-
-
-def compact_changes(spark: SparkSession, changes_path: str) -> int | None:
-    """Fold the newest snapshot and all later change sets into a new snapshot.
-
-    The snapshot keeps versions and deletion markers (not just the merged
-    rows), so changes that arrive later with lower versions still merge
-    correctly. Readers use the newest snapshot plus the change sets after
-    it; earlier folders are left in place. Returns the last batch id covered.
-    """
-    ids = _batch_ids(spark, changes_path)
-    if not ids:
-        return None
-    upto = ids[-1]
-    if _snapshot_ids(spark, changes_path)[-1:] == [upto]:
-        return upto
-    # Only change sets up to ``upto`` are folded, even if a batch lands meanwhile.
-    refold(_current_folds(spark, changes_path, until=upto)).write.mode("overwrite").parquet(f"{changes_path}/_snapshots/upto={upto}")
-    return upto
-
-
-def fold_schema() -> str:
-    return ("pd_id bigint, version int, deleted boolean, category string, category_version int, "
-            "resolution string, resolution_version int")
-
-
 def start_csv_ingest(spark: SparkSession, watch_folder: str, table_path: str, checkpoint: str,
                      trigger: Trigger = Trigger(max_files_per_trigger=1)):
     """Type every row of each new export CSV file in a folder, exactly once, into a Parquet table.

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from blotter.plans import jobs
+from blotter.plans import jobs, validation
 from blotter.functions.parsing import strict_hour
 from blotter.plans.typing import normalize_incidents, read_typed_table, write_typed_table
 from blotter.schema import RAW_COLUMNS, RAW_SCHEMA
@@ -163,3 +163,16 @@ def test_typed_table_without_rows_and_with_few_files(spark, sf001):
 def test_time_followed_by_a_line_feed_is_not_a_time(spark):
     df = spark.createDataFrame([("07:05",), ("07:05\n",)], "Time string")
     assert [r.h for r in df.select(strict_hour("Time").alias("h")).collect()] == [7, None]
+
+
+def test_checked_rows_are_stored_typed_or_with_their_reasons(spark):
+    good = ("000000001", "ASSAULT", "x", "Sunday", "12/25/2016", "00:05", "PARK", "NONE", "A / B", "-122.4", "37.7", None, "100012345")
+    bad = ("000000002", " ", "café", "Monday", "3/4/2016", "7:05", "park", None, None, "n/a", None, None, "200012345")
+    codes = spark.createDataFrame([(12345, "ASSAULT")], "offense_code int, category string")
+    districts = spark.createDataFrame([("PARK",)], "district string")
+    path = _scratch() + "/checked"
+    for _ in range(2):  # a rerun replaces the table
+        validation.write_checked(validation.validate_incidents(spark.createDataFrame([good, good, bad], RAW_SCHEMA), codes, districts), path)
+    assert_same_rows(spark_rows(validation.clean_rows(spark, path)), spark_rows(normalize_incidents(spark.createDataFrame([good], RAW_SCHEMA))))
+    assert [tuple(r) for r in validation.quarantined_rows(spark, path).collect()] == [(200012345, *bad, ["bad_coordinates", "bad_date", "bad_time", "missing_category"])]
+    assert os.path.isdir(f"{path}/valid=true/incident_year=2016/incident_month=12")

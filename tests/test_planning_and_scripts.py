@@ -33,3 +33,11 @@ def test_script_keeps_results_and_goes_on_after_an_error(spark):
     rows = run_script(spark, raw, script, folder).collect()
     assert [(r.succeeded, r.n_rows, r.result_columns) for r in rows] == [(True, 1, ["x", "y"]), (False, None, None), (True, 0, []), (True, 2, ["Category"])]
     assert rows[1].error and spark.read.parquet(f"{folder}/statement_4").count() == 2
+
+
+def test_script_survives_java_errors_and_stores_repeated_names(spark):
+    folder = tempfile.mkdtemp(prefix="blotter-script-")
+    script = "SELECT java_method('java.lang.Integer', 'parseInt', 'x'); SELECT 1 AS a, 2 AS A, 3 AS a_2, NULL AS b; SELECT raise_error('made up'); SELECT 4 AS c"
+    rows = run_script(spark, spark.createDataFrame([("a",)], "Category string"), script, folder).collect()
+    assert [(r.succeeded, r.result_columns) for r in rows] == [(False, None), (True, ["a", "A", "a_2", "b"]), (False, None), (True, ["c"])]
+    assert [tuple(r) for r in spark.read.parquet(f"{folder}/statement_2").collect()] == [(1, 2, 3, None)]

@@ -1,5 +1,6 @@
 """Streaming jobs: same final result for any micro-batch split and across restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -11,7 +12,7 @@ from blotter.plans.typing import normalize_incidents
 from blotter.schema import RAW_COLUMNS, UPDATES_SCHEMA
 from blotter.sources import tables
 from blotter.sources.export_csv import CSV_OPTIONS, write_export_csv
-from blotter.streaming import feeds
+from blotter.streaming import feeds, upserts
 from tests.helpers import assert_same_rows, spark_rows
 
 ONE_FILE_PER_BATCH = feeds.Trigger(max_files_per_trigger=1)
@@ -97,49 +98,53 @@ def test_no_update_is_lost_in_a_feed_without_order(spark, sf0001):
 
 def test_upserts_across_restarts_equal_batch_merge(spark, sf001, feed, feed_parts):
     root = _scratch()
-    watched = f"{root}/in"
     raw = tables.incident_reports(spark, sf001)
-    _restarting_run(lambda: feeds.start_update_upserts(spark, watched, f"{root}/changes", f"{root}/ck", ONE_FILE_PER_BATCH,
-                                                       updates.report_base(raw), f"{root}/table"), feed_parts, watched)
-    want = spark_rows(updates.merge_incident_updates(raw, feed))
-    assert_same_rows(spark_rows(feeds.read_published_table(spark, f"{root}/table")), want)
-    assert_same_rows(spark_rows(feeds.read_upserted_table(spark, updates.report_base(raw), f"{root}/changes")), want)
+    _restarting_run(lambda: upserts.start_update_upserts(spark, f"{root}/in", updates.report_base(raw), f"{root}/table", f"{root}/ck", ONE_FILE_PER_BATCH, 1000),
+                    feed_parts, f"{root}/in")
+    assert_same_rows(spark_rows(upserts.read_published_table(spark, f"{root}/table")), spark_rows(updates.merge_incident_updates(raw, feed)))
 
 
-def test_replaced_versions_of_one_run_are_removed(spark, sf0001):
-    root = _scratch()
-    feed, raw = tables.incident_updates(spark, sf0001), tables.incident_reports(spark, sf0001)
-    _deliver(_split(feed, f"{root}/parts", 4), f"{root}/in")
-    feeds.start_update_upserts(spark, f"{root}/in", f"{root}/changes", f"{root}/ck", ONE_FILE_PER_BATCH,
-                               updates.report_base(raw), f"{root}/table").awaitTermination()
-    assert sorted(os.listdir(f"{root}/table")) == ["version=2", "version=3"]
-    assert_same_rows(spark_rows(feeds.read_published_table(spark, f"{root}/table")), spark_rows(updates.merge_incident_updates(raw, feed)))
+def change(update_id, incident, version, op="UPSERT", resolution=None, category=None):
+    """An invented change of the one offense of an incident."""
+    t = dt.datetime(2020, 1, 1)
+    return (update_id, incident * 100_000, version, op, resolution, category, t, t, "cad", None)
 
 
-def test_compaction_keeps_versions_and_deletions(spark):
-    # Invented changes: v3 DELETE compacted first, then a late v2 UPSERT must not revive the row;
-    # v2 sets a category, a late v1 with another category must not override it.
+def test_a_batch_rewrites_only_the_blocks_it_touches_and_survives_a_stop(spark):
     root = _scratch()
-    changes = f"{root}/changes"
-    schema = UPDATES_SCHEMA
-
-    def batch(rows, batch_id):
-        df = spark.createDataFrame(rows, schema)
-        updates.fold_updates(df).write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
-
-    import datetime as dt
-    t = dt.datetime(2020, 1, 1)
-    batch([(1, 10, 3, "DELETE", None, None, t, t, "cad", None),
-           (2, 20, 2, "UPSERT", None, "NEW", t, t, "cad", None)], 0)
-    assert feeds.compact_changes(spark, changes) == 0
-    batch([(3, 10, 2, "UPSERT", "NONE", None, t, t, "cad", None),
-           (4, 20, 1, "UPSERT", "ARREST, BOOKED", "OLD", t, t, "cad", None)], 1)
-    base = spark.createDataFrame([(10, "A", "NONE"), (20, "B", "NONE")], "pd_id bigint, category string, resolution string")
-    before = sorted(feeds.read_upserted_table(spark, base, changes).collect())
-    assert feeds.compact_changes(spark, changes) == 1
-    after = sorted(feeds.read_upserted_table(spark, base, changes).collect())
-    assert before == after
-    assert [(r.pd_id, r.category, r.resolution, r.version) for r in after] == [(20, "NEW", "ARREST, BOOKED", 2)]
+    base = spark.createDataFrame([(i * 100_000, "A", "NONE") for i in range(40)], "pd_id bigint, category string, resolution string")
+    batches = [[change(1, 3, 3, "DELETE"), change(2, 4, 2, category="NEW")], [change(3, 3, 2, resolution="X"), change(4, 4, 1, resolution="Y", category="OLD")],
+               [change(5, 35, 1, resolution="Z"), change(5, 35, 1, resolution="Z")], [change(6, 90, 1, category="ADDED")]]
+
+    def run(rows):
+        spark.createDataFrame(rows, UPDATES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        upserts.start_update_upserts(spark, f"{root}/in", base, f"{root}/table", f"{root}/ck", ONE_FILE_PER_BATCH, 10).awaitTermination()
+
+    for rows in batches[:2]:
+        run(rows)
+    # What a job leaves that is killed while it writes its third batch: files without the mark of a finished write.
+    os.makedirs(f"{root}/table/batch=2/block=3/")
+    with open(f"{root}/table/batch=2/block=3/part-0.parquet", "w") as half:
+        half.write("PAR1")
+    assert upserts.read_published_table(spark, f"{root}/table").count() == 39
+    for rows in batches[2:]:
+        run(rows)
+    blocks = {b: sorted(x for x in os.listdir(f"{root}/table/batch={b}") if x.startswith("block")) for b in range(4)}
+    assert blocks == {0: ["block=0"], 1: ["block=0"], 2: ["block=3"], 3: ["block=9"]}
+    got = {r.pd_id // 100_000: tuple(r)[1:] for r in upserts.read_published_table(spark, f"{root}/table").collect()}
+    want = {i: ("A", "NONE", 0) for i in range(40) if i != 3} | {4: ("NEW", "Y", 2), 35: ("A", "Z", 1), 90: ("ADDED", None, 1)}
+    assert got == want
+
+
+def test_replaced_blocks_of_one_run_are_removed(spark):
+    root = _scratch()
+    base = spark.createDataFrame([(100_000, "A", "NONE")], "pd_id bigint, category string, resolution string")
+    for i in range(6):
+        spark.createDataFrame([change(i, 1, i + 1, resolution=f"R{i}")], UPDATES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/in")
+    upserts.start_update_upserts(spark, f"{root}/in", base, f"{root}/table", f"{root}/ck", ONE_FILE_PER_BATCH).awaitTermination()
+    left = [b for b in range(6) if os.path.exists(f"{root}/table/batch={b}/block=0")]
+    assert left == [3, 4, 5] and os.path.exists(f"{root}/table/batch=-1/block=0")
+    assert [tuple(r) for r in upserts.read_published_table(spark, f"{root}/table").collect()] == [(100_000, "A", "R5", 6)]
 
 
 def test_running_totals_equal_category_counts(spark, sf001):
