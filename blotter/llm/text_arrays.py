@@ -62,8 +62,11 @@ def text_slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int,
     """Yield (first row, row after the last, bytes, byte bounds of the rows); a null text is empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column.cast(pa.large_string()), "")
-    bounds = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
+    if column.null_count:
+        column = pc.fill_null(column, "")
+    wide = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    buffer = column.buffers()[1]
+    bounds = np.frombuffer(buffer, dtype=wide)[column.offset:column.offset + len(column) + 1].astype(np.int64) if buffer is not None else np.zeros(1, dtype=np.int64)
     buffer = column.buffers()[2]
     data = np.frombuffer(buffer, dtype=np.uint8) if buffer is not None else np.zeros(0, dtype=np.uint8)
     row = 0

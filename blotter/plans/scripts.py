@@ -45,7 +45,8 @@ def storable(result: DataFrame) -> DataFrame:
         seen.add(name.lower())
         names.append(name)
     named = result.toDF(*names)
-    return named.select(*[F.col(f"`{f.name}`").cast("string").alias(f.name) if isinstance(f.dataType, NullType) else f"`{f.name}`" for f in named.schema])
+    quoted = lambda name: "`" + name.replace("`", "``") + "`"
+    return named.select(*[F.col(quoted(f.name)).cast("string").alias(f.name) if isinstance(f.dataType, NullType) else quoted(f.name) for f in named.schema])
 
 
 def run_script(spark: SparkSession, raw: DataFrame, script: str, out_folder: str) -> DataFrame:
