@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from blotter.llm.tokens import PieceEncoder
@@ -57,6 +58,7 @@ class SentencePieces(PieceEncoder):
     def __init__(self, model: bytes) -> None:
         super().__init__()
         self.table = PieceTable(model)
+        self.spelled: list[bytes] | None = None
 
     @staticmethod
     def cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -158,9 +160,10 @@ class SentencePieces(PieceEncoder):
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of some ids."""
-        first = self.table.first_byte
-        spelled = b"".join(bytes([i - first]) if first <= i < first + 256 else self.table.pieces[i].encode() for i in ids)
-        return spelled.decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ")
+        if self.spelled is None:
+            first = self.table.first_byte
+            self.spelled = [bytes([i - first]) if first <= i < first + 256 else piece.encode() for i, piece in enumerate(self.table.pieces)]
+        return b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ")
 
 
 def _encoded(batches: Iterable[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
@@ -184,8 +187,29 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     return docs.mapInArrow(lambda batches: _encoded(batches, model), f"{kinds}, pieces array<int>")
 
 
+def _decoded(batches: Iterable[pa.RecordBatch], model: bytes, column: str) -> Iterator[pa.RecordBatch]:
+    decoder = SentencePieces(model)
+    for batch in batches:
+        lists = batch.column(column)
+        texts = [None if not row.is_valid else decoder.decode(row.values.to_numpy().tolist()) for row in lists]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, type=pa.string())], names=[*batch.schema.names, "decoded"])
+
+
+def decode_pieces(table: DataFrame, model: bytes, column: str = "pieces") -> DataFrame:
+    """Add ``decoded``, the text that the piece ids in ``column`` stand for, to all rows of ``table``.
+
+    It equals the text that was encoded, null counting as empty. A null list gives null, an empty one an empty text; a
+    column ``decoded`` in ``table`` is replaced.
+    """
+    ship_by_value()
+    table = table.drop("decoded")
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema)
+    return table.mapInArrow(lambda batches: _decoded(batches, model, column), f"{kinds}, decoded string")
+
+
 def document_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Piece ids of all ``documents``."""
+    """Piece ids of all ``documents``, and a digest of the text that they decode to."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    return encode_pieces(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model).drop("text")
+    pieces = encode_pieces(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model).drop("text")
+    return decode_pieces(pieces, model).select("doc_id", "pieces", F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -8,7 +8,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from blotter.llm.packing import document_sequences, first_fit_decreasing, pack_documents
-from blotter.llm.sentence_pieces import SentencePieces, encode_pieces
+from blotter.llm.sentence_pieces import SentencePieces, decode_pieces, encode_pieces
 from blotter.llm.stored import stored
 from blotter.llm.token_store import Boundaries, elias_fano, global_starts, read_documents, token_shards
 from blotter.llm.tokens import Encoder, read_vocabulary, tokenizer_file
@@ -49,9 +49,20 @@ def test_sentence_pieces_equal_the_library_and_round_trip(spark, odd_texts):
     df = encode_pieces(documents(spark).withColumnRenamed("lang", "pieces"), model)
     assert df.columns == ["doc_id", "text", "source", "n_chars", "pieces"]
     assert {r.doc_id: r.pieces for r in df.collect()} == dict(enumerate(got[:len(texts())]))
+    decoded = decode_pieces(df.withColumnRenamed("source", "decoded"), model)
+    assert decoded.columns == ["doc_id", "text", "n_chars", "pieces", "decoded"]
+    assert {r.doc_id: r.decoded for r in decoded.collect()} == {i: t or "" for i, t in enumerate(texts())}
+    assert [r.decoded for r in decode_pieces(spark.createDataFrame([(None,), ([],)], "pieces array<int>"), model).collect()] == [None, ""]
     assert encode_pieces(spark.createDataFrame([], DOCUMENTS), model).count() == 0
 
 
+def test_words_with_a_pattern_are_not_taken_for_each_other(vocabulary):
+    """Two letters in the order of the Thue-Morse sequence, and swapped: sums of powers modulo 2**64 are equal for both."""
+    pattern = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    words = [pattern, pattern.translate({97: "b", 98: "a"})]
+    assert [x.tolist() for x in Encoder(vocabulary).encode(pa.array(words))] == expected_ids(vocabulary, words)
+
+
 def test_boundaries_are_found_one_by_one_and_together():
     r = np.random.default_rng(1)
     for n, top in ((1, 1), (5, 5), (200, 300), (1000, 10**6), (130, 2**31)):
