@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans import basics, estimates, events, jobs, models, places, quality, reports, trends, updates
-from blotter.plans import blocks, periods, scripts, validation
+from blotter.plans import blocks, periods, repairs, scripts, snapshots, validation
 from blotter.plans.typing import dedupe_incident_rows as _dedupe
 from blotter.plans.typing import normalize_incidents as _normalize
-from blotter.plans.typing import read_typed_table, write_typed_table
+from blotter.plans.typing import incidents_on, read_typed_table, write_typed_table
 from blotter.session import job_folder, table_folder
 from blotter.sources import tables
-from blotter.sources.sinks import write_table
+from blotter.sources.sinks import read_back, write_table
 from blotter.streaming import feeds, upserts
 
 
@@ -90,11 +90,11 @@ def holidays_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dates_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.dates_hourly_counts(typed_incidents(spark, tables_dir))
+    return reports.dates_hourly_counts(incidents_on(raw_incidents(spark, tables_dir), reports.REPORT_DATES))
 
 
 def hours_by_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.hours_by_volume(typed_incidents(spark, tables_dir))
+    return reports.hours_by_volume(incidents_on(raw_incidents(spark, tables_dir), [reports.REPORT_DATE]))
 
 
 def top_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def series_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def series_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.series_hour(typed_incidents(spark, tables_dir))
+    return reports.series_hour(incidents_on(raw_incidents(spark, tables_dir), [reports.REPORT_DATE]))
 
 
 # --- building blocks ---------------------------------------------------------------------
@@ -627,3 +627,17 @@ def space_time_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_from_description(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.category_from_description(raw_incidents(spark, tables_dir))
+
+
+def compare_export_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a fresh download of the export, as the update feed leaves it, changes against the stored one."""
+    raw = raw_incidents(spark, tables_dir)
+    return snapshots.compare_exports(raw, snapshots.with_current_values(raw, merge_incident_updates(spark, tables_dir)))
+
+
+def repair_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair the incident rows, write the repaired table (replacing any earlier run) and read it back."""
+    repaired = repairs.repair_incidents(raw_incidents(spark, tables_dir), tables.offense_codes(spark, tables_dir), tables.districts(spark, tables_dir))
+    path = table_folder(spark, "repaired_incidents", tables_dir)
+    write_table(repaired, path)
+    return read_back(spark, path, repaired.schema)

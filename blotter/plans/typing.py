@@ -6,6 +6,9 @@ follows and prunes the raw columns a query does not need.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +52,14 @@ def normalize_incidents(raw: DataFrame) -> DataFrame:
     return raw.select(*typed_columns())
 
 
+def incidents_on(raw: DataFrame, dates: Iterable[dt.date]) -> DataFrame:
+    """Typed rows of some dates.
+
+    Only one text stands for a typed date, so the rows are chosen by their text, and a scan can skip what holds none of them.
+    """
+    return normalize_incidents(raw.where(F.col("Date").isin([f"{d:%m/%d}/{d.year:04}" for d in dates])))
+
+
 def distinct_rows(raw: DataFrame) -> DataFrame:
     """One raw row per ``PdId``: rows sharing a ``PdId`` are identical re-exported copies.
 

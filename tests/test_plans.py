@@ -32,6 +32,12 @@ def test_weekday_filter_reaches_the_scan(spark, sf001):
     assert "EqualTo(DayOfWeek,Sunday)" in plan
 
 
+@pytest.mark.parametrize("query", ["hours_by_volume", "series_hour", "dates_hourly_counts"])
+def test_date_filter_reaches_the_scan(spark, sf001, query):
+    plan = plan_of(getattr(catalog, query)(spark, sf001))
+    assert "EqualTo(Date,12/15/2017)" in plan or "In(Date, [12/15/2015,12/15/2016,12/15/2017])" in plan
+
+
 def test_top_districts_is_a_top_k(spark, sf001):
     assert "TakeOrderedAndProject" in plan_of(catalog.top_districts(spark, sf001))
 

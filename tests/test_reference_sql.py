@@ -8,13 +8,14 @@ also compared row by row in order.
 import pytest
 
 from blotter import catalog
-from blotter.plans import basics, blocks, events, periods, places, quality, reports, trends, typing, updates, validation
+from blotter.plans import basics, blocks, events, periods, places, quality, reports, snapshots, trends, typing, updates, validation
 from blotter.streaming import feeds
 from tests.conftest import duck_for
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
 
 # (query, reference SQL, whether the row order is fully defined)
 CASES = [
+    (catalog.compare_export_snapshots, snapshots.COMPARE_EXPORT_SNAPSHOTS_SQL, False),
     (catalog.weekly_command_report, periods.WEEKLY_COMMAND_REPORT_SQL, False),
     (catalog.category_level_shifts, periods.CATEGORY_LEVEL_SHIFTS_SQL, False),
     (catalog.seasonally_adjusted_counts, periods.SEASONALLY_ADJUSTED_COUNTS_SQL, False),
