@@ -12,14 +12,16 @@ def test_every_missing_value_is_repaired_from_the_next_best_source(spark):
     ring = [(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 1.0)]
     districts = spark.createDataFrame([(1, "PARK", "s", 1, 1.0, ring)], DISTRICTS_SCHEMA)
     codes = spark.createDataFrame([(11, "ARSON")], "offense_code int, category string")
-    whole = {"Date": "02/03/2016", "Time": "07:05", "Category": "Theft ", "PdDistrict": "bay", "Address": "A", "X": "0.5", "Y": "0.5"}
+    whole = {"IncidntNum": "1", "Date": "02/03/2016", "Time": "07:05", "Category": "Theft ", "PdDistrict": "bay", "Address": "A", "X": "0.5", "Y": "0.5"}
     rows = [
         {**whole, "PdId": "100011"}, {**whole, "PdId": "100011"}, {**whole, "PdId": "200011", "X": "0.4"}, {**whole, "PdId": "300011", "X": "0.4", "Y": "0.9"},
         {**whole, "PdId": "400011", "Date": "2/3/2016", "Time": "7:05", "Category": " ", "PdDistrict": None, "X": "-120.5", "Y": "90.0"},
         {**whole, "PdId": "500012", "Date": "2016-02-30", "Time": "24:00", "Category": None, "PdDistrict": "", "Address": "B", "X": None},
         {**whole, "PdId": "600012", "Date": "2016-02-29", "Address": None, "Y": "n/a"}]
     day = dt.date(2016, 2, 3)
-    got = {r.pd_id // 100_000: tuple(r)[1:] for r in repair_incidents(raw(spark, rows), codes, districts).collect()}
+    found = repair_incidents(raw(spark, rows), codes, districts).collect()
+    got = {r.pd_id // 100_000: tuple(r)[1:] for r in found}
+    assert len(found) == 6
     assert got == {
         1: (day, 7, "THEFT", "BAY", 0.5, 0.5, []), 2: (day, 7, "THEFT", "BAY", 0.4, 0.5, []), 3: (day, 7, "THEFT", "BAY", 0.4, 0.9, []),
         # All three points of the address occur once, since repeated rows count once; the smallest wins.
