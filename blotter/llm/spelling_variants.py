@@ -52,25 +52,33 @@ def with_slips(words: DataFrame, one_in: int = 31) -> DataFrame:
 
 
 def _trie(ways: DataFrame) -> DataFrame:
-    """A row for each prefix that a state can reach: the letters after it, and whether it is a word."""
+    """A row for each prefix that a state can reach: the letters after it, with the lengths of the words they lead to.
+
+    A word itself has the empty letter.
+    """
     depths = ways.select("way", "word", F.explode(F.expr(f"sequence({HALF}, length(word))")).alias("depth"))
     node = F.expr("left(word, depth)").alias("node")
-    steps = depths.select("way", "depth", node, F.expr("substr(word, depth + 1, 1)").alias("letter"))
-    return steps.groupBy("way", "depth", "node").agg(F.collect_set("letter").alias("letters"))
+    step = F.struct(F.expr("substr(word, depth + 1, 1)").alias("letter"), F.length("word").alias("length"))
+    return depths.select("way", "depth", node, step.alias("step")).groupBy("way", "depth", "node").agg(F.collect_set("step").alias("steps"))
 
 
 def _walk(states: DataFrame, level: DataFrame) -> DataFrame:
-    """States after the nodes of one depth; ``found`` is set where a neighbour is."""
+    """States after the nodes of one depth; ``found`` is set where a neighbour is.
+
+    ``aim`` is the length of the words looked for: the word's own, or one less once a letter is left out. States only follow letters
+    that lead to such words.
+    """
     here = states.join(level, ["way", "node"])
     # A state with its edit left may leave out this letter, which then counts as read. Of equal letters the last one is left out.
-    skipped = F.when(F.col("edits") == 1, F.struct("position", F.lit(1).alias("edits"))).when(
-        F.expr("substr(word, position + 1, 1) <> substr(word, position + 2, 1)"), F.struct((F.col("position") + 1).alias("position"), F.lit(1).alias("edits")))
-    reading = "substr(word, skipped.position + 1, 1)"
-    here = here.withColumn("skipped", skipped).withColumn("letter", F.expr(reading))
-    follow = "IF(skipped IS NOT NULL AND array_contains(letters, letter), array(struct(IF(letter = '', NULL, letter) AS letter, skipped.position + 1 AS position)), array())"
-    replace = "IF(edits = 0, transform(filter(letters, x -> x > substr(word, position + 1, 1)), x -> struct(x AS letter, position + 1 AS position)), array())"
+    skipped = F.when(F.col("edits") == 1, F.struct("position", "aim")).when(
+        F.expr("substr(word, position + 1, 1) <> substr(word, position + 2, 1)"), F.struct((F.col("position") + 1).alias("position"), (F.col("aim") - 1).alias("aim")))
+    here = here.withColumn("skipped", skipped).withColumn("letter", F.expr("substr(word, skipped.position + 1, 1)"))
+    follow = ("IF(exists(steps, s -> s.letter = letter AND s.length = skipped.aim), "
+              "array(struct(IF(letter = '', NULL, letter) AS letter, skipped.position + 1 AS position, skipped.aim AS aim)), array())")
+    replace = ("IF(edits = 0, transform(filter(steps, s -> s.length = aim AND s.letter > substr(word, position + 1, 1)), "
+               "s -> struct(s.letter AS letter, position + 1 AS position, aim AS aim)), array())")
     here = here.select("way", "word", "node", F.expr(f"inline(concat({follow}, {replace}))"))
-    return here.select("way", "word", "position", F.concat("node", F.coalesce("letter", F.lit(""))).alias("node"), F.col("letter").isNull().alias("found"))
+    return here.select("way", "word", "position", "aim", F.concat("node", F.coalesce("letter", F.lit(""))).alias("node"), F.col("letter").isNull().alias("found"))
 
 
 def _without_one_letter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,9 +122,9 @@ def near_words(words: DataFrame) -> DataFrame:
     moved = None
     for depth in range((span[0] or 0) // 2, (span[1] or -1) + 1):
         fresh = ways.where(f"{HALF} <= {depth} AND length(word) > {depth}")
-        states = fresh.select("way", "word", F.lit(depth).alias("position"), F.expr(f"left(word, {depth})").alias("node"), F.lit(0).alias("edits"))
+        states = fresh.select("way", "word", F.lit(depth).alias("position"), F.length("word").alias("aim"), F.expr(f"left(word, {depth})").alias("node"), F.lit(0).alias("edits"))
         if moved is not None:
-            states = states.unionByName(moved.where("NOT found").select("way", "word", "position", "node", F.lit(1).alias("edits")))
+            states = states.unionByName(moved.where("NOT found").select("way", "word", "position", "aim", "node", F.lit(1).alias("edits")))
         moved = stored(_walk(states, trie.where(F.col("depth") == depth).drop("depth")), "word_states")
         turned = lambda c: F.when(F.col("way") == 1, F.reverse(c)).otherwise(F.col(c))
         pairs = pairs.unionByName(moved.where("found").select(turned("word").alias("word"), turned("node").alias("other")))
