@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans import basics, estimates, events, jobs, models, places, quality, reports, trends, updates
-from blotter.plans import blocks, periods, repairs, scripts, snapshots, validation
+from blotter.plans import blocks, periods, repairs, scripts, series, snapshots, validation
 from blotter.plans.typing import dedupe_incident_rows as _dedupe
 from blotter.plans.typing import normalize_incidents as _normalize
 from blotter.plans.typing import incidents_on, read_typed_table, write_typed_table
 from blotter.session import job_folder, table_folder
 from blotter.sources import tables
 from blotter.sources.sinks import read_back, write_table
-from blotter.streaming import feeds, upserts
+from blotter.streaming import feeds, reminders, upserts
 
 
 def raw_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -442,6 +442,13 @@ def stream_incident_updates_upsert(spark: SparkSession, tables_dir: str) -> Data
     return upserts.read_published_table(spark, f"{folder}/table")
 
 
+def stream_case_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = job_folder(spark, "case_reminders")
+    base = updates.report_base(raw_incidents(spark, tables_dir))
+    _run(reminders.start_case_reminders(spark, _stream_source(tables_dir, tables.INCIDENT_UPDATES), base, f"{folder}/table", f"{folder}/checkpoint"))
+    return reminders.read_reminders(spark, f"{folder}/table")
+
+
 # --- planning and scripts ----------------------------------------------------------------
 
 def category_transition_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -641,3 +648,7 @@ def repair_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = table_folder(spark, "repaired_incidents", tables_dir)
     write_table(repaired, path)
     return read_back(spark, path, repaired.schema)
+
+
+def link_crime_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.link_crime_series(raw_incidents(spark, tables_dir))

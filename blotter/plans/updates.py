@@ -8,7 +8,7 @@ where changes are counted, copies are first removed by ``update_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import parsing as P
@@ -40,8 +40,8 @@ def fold_updates(updates: DataFrame) -> DataFrame:
     )
 
 
-def refold(folds: DataFrame) -> DataFrame:
-    """Combine several folds of the same pd_ids (e.g. one per micro-batch) into one."""
+def refold(folds: DataFrame, *more: Column) -> DataFrame:
+    """Combine several folds of the same pd_ids (e.g. one per micro-batch) into one, with ``more`` aggregates of other columns."""
     return folds.groupBy("pd_id").agg(
         F.max("version").alias("version"),
         F.max_by("deleted", "version").alias("deleted"),
@@ -49,6 +49,7 @@ def refold(folds: DataFrame) -> DataFrame:
         F.max("category_version").alias("category_version"),
         F.max_by("resolution", "resolution_version").alias("resolution"),
         F.max("resolution_version").alias("resolution_version"),
+        *more,
     )
 
 

@@ -1,52 +1,27 @@
-"""The incident table kept current from the update stream, rewriting only what a micro-batch touches.
-
-The table is stored in blocks of neighbouring incident numbers. Changes mostly concern recent incidents, so a micro-batch
-touches few blocks however large the table is. It writes the new state of these blocks into a folder of its own,
-``batch=<id>/block=<n>``, which counts once Spark has marked it as finished. A reader takes each block from its newest
-finished batch. A batch that is stopped half-way thus leaves nothing that anyone reads, and its rerun replaces it.
-"""
+"""The incident table kept current from the update stream, rewriting only what a micro-batch touches."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.plans.updates import fold_updates, refold
+from blotter.sources.block_tables import BlockTable, incident_block
 from blotter.streaming.feeds import Trigger, read_updates_stream
 
 INCIDENTS_PER_BLOCK = 10_000
 #: State of a row id: its newest values with the versions that set them, and whether its newest version deletes it.
 STATE = "pd_id bigint, version int, deleted boolean, category string, category_version int, resolution string, resolution_version int"
-FIRST = -1
-
-
-def _folders(spark: SparkSession, pattern: str) -> list[str]:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or []]
-
-
-def _number(folder: str, name: str) -> int:
-    return int(folder.split(f"/{name}=")[-1].split("/")[0])
 
 
-def _newest_blocks(spark: SparkSession, table_path: str, before: float = float("inf")) -> dict[int, str]:
-    """The folder of each block's newest finished state, of batches before ``before``."""
-    finished = {_number(f, "batch") for f in _folders(spark, f"{table_path}/batch=*/_SUCCESS")}
-    if FIRST not in finished:
-        raise FileNotFoundError(f"no table is published in {table_path}")
-    folders = [f for f in _folders(spark, f"{table_path}/batch=*/block=*") if _number(f, "batch") in finished and _number(f, "batch") < before]
-    return {_number(f, "block"): f for f in sorted(folders, key=lambda f: _number(f, "batch"))}
+def _table(spark: SparkSession, path: str, incidents_per_block: int = INCIDENTS_PER_BLOCK) -> BlockTable:
+    return BlockTable(spark, path, STATE, incident_block(incidents_per_block))
 
 
-def _read(spark: SparkSession, folders: list[str]) -> DataFrame:
-    return spark.read.schema(STATE).parquet(*folders) if folders else spark.createDataFrame([], STATE)
-
-
-def _write(state: DataFrame, folder: str, incidents_per_block: int) -> None:
-    block = F.coalesce(F.expr(f"pd_id DIV {incidents_per_block * 100_000}L"), F.lit(0))
-    state.withColumn("block", block).hint("rebalance", "block").write.mode("overwrite").partitionBy("block").parquet(folder)
+def reported_state(base: DataFrame) -> DataFrame:
+    """The state of ``pd_id, category, resolution`` rows before any change: version 0 set all of their values."""
+    since = lambda c: F.when(F.col(c).isNotNull(), F.lit(0)).alias(f"{c}_version")
+    return base.select("pd_id", F.lit(0).alias("version"), F.lit(False).alias("deleted"), "category", since("category"), "resolution", since("resolution"))
 
 
 def start_update_upserts(spark: SparkSession, source: str, base: DataFrame, table_path: str, checkpoint: str,
@@ -54,40 +29,19 @@ def start_update_upserts(spark: SparkSession, source: str, base: DataFrame, tabl
     """Merge the update stream into the table at ``table_path``, which starts as ``base`` (``pd_id, category, resolution``).
 
     The merge takes the newest value by version and is the same however often and in which order a change comes, so the
-    table does not depend on batches, copies, stops and restarts. ``incidents_per_block`` must stay the same for a table. Blocks that
-    this run wrote and replaced at least two batches ago are removed.
+    table does not depend on batches, copies, stops and restarts. ``incidents_per_block`` must stay the same for a table.
     """
-    if not _folders(spark, f"{table_path}/batch={FIRST}/_SUCCESS"):
-        since = lambda c: F.when(F.col(c).isNotNull(), F.lit(0)).alias(f"{c}_version")
-        start = base.select("pd_id", F.lit(0).alias("version"), F.lit(False).alias("deleted"), "category", since("category"), "resolution", since("resolution"))
-        _write(start, f"{table_path}/batch={FIRST}", incidents_per_block)
-    made: dict[int, list[tuple[int, str]]] = {}
+    table = _table(spark, table_path, incidents_per_block)
+    if not table.started():
+        table.start(reported_state(base))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changes = fold_updates(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            touched = [r[0] for r in changes.select(F.expr(f"pd_id DIV {incidents_per_block * 100_000}L")).distinct().collect()]
-            newest = _newest_blocks(spark, table_path, before=batch_id)
-            current = _read(spark, [newest[b] for b in touched if b in newest])
-            _write(refold(current.unionByName(changes)), f"{table_path}/batch={batch_id}", incidents_per_block)
-        finally:
-            changes.unpersist()
-        for block in touched:
-            states = made.setdefault(block, [])
-            while len(states) > 1 and states[1][0] <= batch_id - 2:
-                _remove(spark, states.pop(0)[1])
-            states.append((batch_id, f"{table_path}/batch={batch_id}/block={block}"))
+        table.change(fold_updates(batch), refold, batch_id)
 
     writer = read_updates_stream(spark, source, trigger).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
 
 
-def _remove(spark: SparkSession, folder: str) -> None:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def read_published_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The table as of the newest finished batch: ``pd_id, category, resolution, version`` of all rows that exist."""
-    state = _read(spark, list(_newest_blocks(spark, table_path).values()))
-    return state.where("NOT deleted").select("pd_id", "category", "resolution", "version")
+    return _table(spark, table_path).read().where("NOT deleted").select("pd_id", "category", "resolution", "version")
