@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from blotter.llm.tokens import END_ID, Encoder, read_vocabulary, tokenizer_file
 from blotter.runtime import ship_by_value
-from blotter.sources.sinks import stored
 from blotter.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
@@ -102,14 +101,18 @@ def pack_documents(docs: DataFrame, vocabulary: str, room: int = SEQUENCE_TOKENS
     Returns one row per piece: ``doc_id, start`` (its document's ids before it), ``length, ids`` (little-endian
     unsigned 32-bit integers), ``doc_tokens, sequence_id`` and ``offset`` in the sequence. A sequence is the
     ``ids`` of its pieces in the order of ``offset``. An empty table gives no pieces. The number of
-    groups follows the number of pieces and of ids, so a group holds about 20,000 pieces or fewer at any size of the corpus.
+``ids`` of its pieces in the order of ``offset``. An empty table gives no pieces. The number of
+    groups follows the number and length of the texts, so a group holds about 20,000 pieces or fewer at any size of the corpus.
+    Texts are dealt evenly over the tasks before they are encoded, however few files or row groups hold them.
     """
     ship_by_value()
     kinds = "doc_id long, start long, length long, ids binary, doc_tokens long"
-    pieces = stored(docs.select("doc_id", "text").mapInArrow(lambda batches: _pieces(batches, vocabulary, end_id, room), kinds), "pieces")
-    n_pieces, n_ids = pieces.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
-    groups = max(1, ceil(n_pieces / GROUP_PIECES), ceil(n_ids / GROUP_IDS))
-    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
+    texts = docs.select("doc_id", "text")
+    n_docs, n_bytes = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    n_ids = n_docs + n_bytes  # an id stands for one byte or more
+    groups = max(1, ceil((n_docs + n_ids / room) / GROUP_PIECES), ceil(n_ids / GROUP_IDS))
+    pieces = texts.repartition("doc_id", "text").mapInArrow(lambda batches: _pieces(batches, vocabulary, end_id, room), kinds)
+    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(groups)))
     return dealt.groupBy("pack_group").applyInArrow(lambda group: _packed(group, room), f"{kinds}, sequence_id long, offset long")
 
 

@@ -102,6 +102,11 @@ def test_every_token_is_packed_once(spark, vocabulary):
     assert pack_documents(spark.createDataFrame([], DOCUMENTS), vocabulary).count() == 0
 
 
+def test_texts_of_one_file_are_encoded_by_many_tasks(spark, vocabulary):
+    plan = pack_documents(documents(spark).coalesce(1), vocabulary)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("MapInArrow") < plan.index("hashpartitioning(doc_id")
+
+
 def test_listed_pieces_have_checksums_of_their_ids(spark, vocabulary, tmp_path):
     documents(spark).write.parquet(str(tmp_path / "documents.parquet"))
     ids = [np.array([*x, 0], dtype="<u4") for x in expected_ids(vocabulary, texts())]
