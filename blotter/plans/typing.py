@@ -64,11 +64,10 @@ def distinct_rows(raw: DataFrame) -> DataFrame:
     """One raw row per ``PdId``: rows sharing a ``PdId`` are identical re-exported copies.
 
     Because copies are identical, a distinct over the projected columns keeps
-    exactly one row per ``PdId``. It runs as a hash aggregate on the row
-    itself with map-side combining, so even a row copied a million times
-    costs one row per task before the shuffle.
+    exactly one row per ``PdId``. Rows are dealt by ``PdId`` first: a task that
+    reads a large file then never holds all of its rows, hardly any of which repeat.
     """
-    return raw.distinct()
+    return raw.repartition("PdId").distinct()
 
 
 def distinct_by_row_id(raw: DataFrame, **columns) -> DataFrame:

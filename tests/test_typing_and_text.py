@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.plans import basics, reports
-from blotter.plans.typing import normalize_incidents
+from blotter.plans.typing import distinct_rows, normalize_incidents
 from blotter.schema import RAW_COLUMNS, RAW_SCHEMA
 
 # Invented export rows for the tests: one clean row, a quoted description, a point on
@@ -155,3 +155,9 @@ def test_clean_label_folds_case_and_outer_white_space(spark):
     from blotter.functions.parsing import clean_label
     df = spark.createDataFrame([(" \t larceny/Theft \x0b\n",), ("A B",), (None,), ("  ",)], "c string")
     assert [r.x for r in df.select(clean_label("c").alias("x")).collect()] == ["LARCENY/THEFT", "A B", None, ""]
+
+
+def test_copies_are_dropped_after_rows_are_dealt_by_id(raw):
+    """A task that reads a large file must not hold its distinct rows."""
+    plan = distinct_rows(raw)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("hashpartitioning(PdId")
