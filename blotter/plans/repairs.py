@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import parsing as P
 from blotter.operators.spatial import locate_points
-from blotter.plans.typing import typed_columns
+from blotter.plans.typing import distinct_rows, typed_columns
 from blotter.schema import RAW_COLUMNS
 
 
@@ -41,7 +41,7 @@ def repair_incidents(raw: DataFrame, codes: DataFrame, districts: DataFrame) ->
     Dates and hours are read again less strictly. A missing category comes from the offense code. A missing or placeholder point
     becomes the most frequent point of the same address, and a missing district the one that holds the resulting point.
     """
-    rows = raw.select(*RAW_COLUMNS).distinct().select(
+    rows = distinct_rows(raw.select(*RAW_COLUMNS)).select(
         *typed_columns(), lenient_date("Date").alias("other_date"), lenient_hour("Time").alias("other_hour"),
         *[F.when(P.clean_label(c) != "", P.clean_label(c)).alias(f"clean_{c}") for c in ("Category", "PdDistrict")], P.offense_code("PdId").alias("offense_code"))
     by_code = codes.select("offense_code", P.clean_label("category").alias("code_category"))

@@ -38,3 +38,9 @@ def test_snapshots_differ_by_added_removed_and_changed_rows(spark):
     assert sorted(map(tuple, compare_exports(old, new).collect())) == want
     assert sorted((r.pd_id, r.change) for r in compare_exports(new, old).collect()) == [(3, "added"), (4, "changed"), (5, "removed")]
     assert compare_exports(old, old.select(*reversed(old.columns))).count() == 0
+
+
+def test_repairs_drop_copies_after_rows_are_dealt_by_id(spark):
+    districts = spark.createDataFrame([], DISTRICTS_SCHEMA)
+    rows = repair_incidents(raw(spark, [{"PdId": "100011"}]), spark.createDataFrame([], "offense_code int, category string"), districts)
+    assert "hashpartitioning(PdId" in rows._jdf.queryExecution().executedPlan().toString()
