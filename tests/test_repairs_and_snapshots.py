@@ -3,7 +3,7 @@
 import datetime as dt
 
 from blotter.plans.repairs import repair_incidents
-from blotter.plans.snapshots import compare_exports
+from blotter.plans.snapshots import compare_exports, with_current_values
 from blotter.schema import DISTRICTS_SCHEMA
 from tests.test_periods import raw
 
@@ -44,3 +44,18 @@ def test_repairs_drop_copies_after_rows_are_dealt_by_id(spark):
     districts = spark.createDataFrame([], DISTRICTS_SCHEMA)
     rows = repair_incidents(raw(spark, [{"PdId": "100011"}]), spark.createDataFrame([], "offense_code int, category string"), districts)
     assert "hashpartitioning(PdId" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_comparing_an_export_with_its_updated_state_shuffles_it_once(spark):
+    export = raw(spark, [{"PdId": "1", "Category": "A"}, {"PdId": "1", "Category": "A"}, {"PdId": "2", "Address": "x"}, {"PdId": "3"}])
+    merged = spark.createDataFrame([(1, "B", None), (2, None, None), (4, "C", "NONE")], "pd_id bigint, category string, resolution string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = compare_exports(export, with_current_values(export, merged))
+        assert sorted(map(tuple, found.collect())) == [(1, "changed", ["Category"]), (3, "removed", []), (4, "added", [])]
+        plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # One shuffle of the export and one of the merged values.
+    assert sum("- Exchange hashpartitioning" in line for line in plan.splitlines()) == 2
