@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from blotter.plans import monthly_summary
+from blotter.plans import monthly_summary, series
 from blotter.plans.series import link_crime_series
 from blotter.schema import UPDATES_SCHEMA
 from blotter.streaming import feeds, reminders
@@ -52,6 +52,16 @@ def test_series_equal_a_comparison_of_all_pairs(spark):
     assert {tuple(r) for r in link_crime_series(raw(spark, rows + rows[:50])).collect()} == want
 
 
+def test_cells_of_several_blocks_are_linked_after_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(series, "POINTS_PER_TASK", 2)
+    # Cells are two units wide: the point of an odd one lies next to the following cell's, and too far from the one before.
+    members = spark.createDataFrame([("A", i, 2 * i + i % 2, 0, 0) for i in range(40)], "category string, cell bigint, x bigint, y bigint, day bigint")
+    links = series.linked_cells(members, {"x": 1, "y": 1, "day": 1})
+    assert sorted(map(tuple, links.collect())) == [(i, i + 1) for i in range(1, 39, 2)]
+    plan = links._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert sum("- Exchange" in line for line in plan.splitlines()) == 1
+
+
 def test_points_link_up_to_the_limit_and_not_beyond(spark):
     day = D(1969, 12, 30)
     apart = dt.timedelta(7)
