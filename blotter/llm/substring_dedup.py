@@ -124,12 +124,13 @@ def _wanted(lists: pa.Array, a: int, b: int) -> tuple[np.ndarray, np.ndarray]:
     return part.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), np.repeat(np.arange(b - a), counts)
 
 
-def _hashed(step: Callable) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Emit what ``step`` finds in each slice of (doc_id, text[, hashes]): places, keys and checks."""
+def _hashed(step: Callable, wanted: str | None = None) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Emit what ``step`` finds in each slice of texts, given the hashes in the column ``wanted``: places, keys and checks."""
 
     def over(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for batch in batches:
+            batch = batch.select(["doc_id", "text", *([wanted] if wanted else [])])
             batch = batch.filter(batch.column(0).is_valid())
             doc_ids = batch.column(0).to_numpy()
             for a, b, data, bounds in text_slices(batch.column(1)):
@@ -161,7 +162,7 @@ def _open_seeds(length: int) -> Callable:
         open_ = settled_before[ends] - settled_before[starts] < ends - starts
         return starts[open_], names[open_] & SEED_BITS, np.zeros(int(open_.sum()), dtype=np.uint64)
 
-    return _hashed(step)
+    return _hashed(step, "_phrases")
 
 
 def _named_runs(length: int) -> Callable:
@@ -176,7 +177,7 @@ def _named_runs(length: int) -> Callable:
         starts, ends, names = starts[open_], ends[open_], names[open_]
         return starts, names & SEED_BITS, part.first.of(starts, ends + length - 1) & SEED_BITS
 
-    return _hashed(step)
+    return _hashed(step, "_seeds")
 
 
 def _single_windows(length: int) -> Callable:
@@ -188,7 +189,7 @@ def _single_windows(length: int) -> Callable:
         starts = np.flatnonzero(part.covered(starts[kept], ends[kept]))
         return starts, part.first.of(starts, starts + length), part.second().of(starts, starts + length) & CHECK_BITS
 
-    return _hashed(step)
+    return _hashed(step, "_seeds")
 
 
 def _trimmed(length: int) -> Callable:
@@ -251,15 +252,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     ship_by_value()
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
-    texts = docs.select("doc_id", "text")
-    phrases = _later(texts.mapInArrow(_phrase_hashes(length), HASHES), "_phrases")
-    seeds = _shared(texts.join(phrases, "doc_id", "left").mapInArrow(_open_seeds(length), HASHES), "_seeds")
-    named = texts.join(seeds, "doc_id", "left").mapInArrow(_named_runs(length), HASHES).repartition("key")
+    # Every join takes all columns of the documents, as only then do they share one shuffle.
+    phrases = _later(docs.select("doc_id", "text").mapInArrow(_phrase_hashes(length), HASHES), "_phrases")
+    seeds = _shared(docs.join(phrases, "doc_id", "left").mapInArrow(_open_seeds(length), HASHES), "_seeds")
+    named = docs.join(seeds, "doc_id", "left").mapInArrow(_named_runs(length), HASHES).repartition("key")
     name, content = Window.partitionBy("key"), Window.partitionBy("key", "check")
     named = named.withColumns({"low": F.min("check").over(name), "high": F.max("check").over(name)}).withColumn("first", F.min("doc_id").over(content))
     runs = _gathered(named.where("first < doc_id"), "_runs", "check")
     varied = _gathered(named.where("first = doc_id AND low < high"), "_seeds")
-    windows = _later(texts.join(varied, "doc_id", "left").mapInArrow(_single_windows(length), HASHES), "_windows")
+    windows = _later(docs.join(varied, "doc_id", "left").mapInArrow(_single_windows(length), HASHES), "_windows")
     joined = docs.join(phrases, "doc_id", "left").join(runs, "doc_id", "left").join(windows, "doc_id", "left")
     others = [c for c in docs.columns if c != "text"]
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")

@@ -34,3 +34,18 @@ def test_odd_rows(spark):
     got = sorted(((r.doc_id, r.n_removed) for r in df.collect()), key=str)
     assert got == sorted([(None, 0), (1, 0), (1, 0), (2, 128), (3, 0)], key=str)
     assert remove_repeats(spark.createDataFrame([], DOCUMENTS)).count() == 0
+
+
+def test_texts_with_other_columns_are_shuffled_once(spark, tmp_path):
+    documents(spark).write.parquet(str(tmp_path / "documents"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = remove_repeats(spark.read.parquet(str(tmp_path / "documents")))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    # One scan feeds the first hashes, the other the shuffle that all joins share.
+    assert plan.count("FileScan") == 2
