@@ -36,7 +36,9 @@ PHRASE_BYTES = 128
 SHORT_SEED, LONG_SEED = 16, 32
 #: Names of seeds need not be unique: a chance match only costs a look at the next longer one. Their low bits
 #: are left out, as these lie next to other zeros in a shuffled row and take no room there.
-SEED_BITS = np.uint64(2**64 - 2**16)
+NAME_BITS = np.uint64(2**64 - 2**24)
+#: Of the hash of a run's content more bits are kept, since equal runs are settled by it and the name.
+RUN_BITS = np.uint64(2**64 - 2**16)
 #: With the 64 bits of the first hash, 88 tell strings apart.
 CHECK_BITS = np.uint64(2**24 - 1)
 
@@ -160,7 +162,7 @@ def _open_seeds(length: int) -> Callable:
         settled_before = np.concatenate([[0], np.cumsum(part.covered(starts[done], ends[done]))])
         starts, ends, names = part.names(SHORT_SEED, length)
         open_ = settled_before[ends] - settled_before[starts] < ends - starts
-        return starts[open_], names[open_] & SEED_BITS, np.zeros(int(open_.sum()), dtype=np.uint64)
+        return starts[open_], names[open_] & NAME_BITS, np.zeros(int(open_.sum()), dtype=np.uint64)
 
     return _hashed(step, "_phrases")
 
@@ -170,12 +172,12 @@ def _named_runs(length: int) -> Callable:
 
     def step(part: Slice, shared):
         starts, ends, names = part.names(SHORT_SEED, length)
-        kept = part.among(starts, names & SEED_BITS, shared)
+        kept = part.among(starts, names & NAME_BITS, shared)
         left = np.concatenate([[0], np.cumsum(part.covered(starts[kept], ends[kept]))])
         starts, ends, names = part.names(LONG_SEED, length)
         open_ = left[ends] > left[starts]
         starts, ends, names = starts[open_], ends[open_], names[open_]
-        return starts, names & SEED_BITS, part.first.of(starts, ends + length - 1) & SEED_BITS
+        return starts, names & NAME_BITS, part.first.of(starts, ends + length - 1) & RUN_BITS
 
     return _hashed(step, "_seeds")
 
@@ -185,7 +187,7 @@ def _single_windows(length: int) -> Callable:
 
     def step(part: Slice, varied):
         starts, ends, names = part.names(LONG_SEED, length)
-        kept = part.among(starts, names & SEED_BITS, varied)
+        kept = part.among(starts, names & NAME_BITS, varied)
         starts = np.flatnonzero(part.covered(starts[kept], ends[kept]))
         return starts, part.first.of(starts, starts + length), part.second().of(starts, starts + length) & CHECK_BITS
 
@@ -203,7 +205,7 @@ def _trimmed(length: int) -> Callable:
                 starts, ends = part.phrases(length)
                 done = part.among(starts, part.first.of(starts, ends + length - 1), phrases)
                 more, last, _ = part.names(LONG_SEED, length)
-                done = np.concatenate([done, part.among(more, part.first.of(more, last + length - 1) & SEED_BITS, runs)])
+                done = np.concatenate([done, part.among(more, part.first.of(more, last + length - 1) & RUN_BITS, runs)])
                 starts, ends = np.concatenate([starts, more]), np.concatenate([ends, last])
                 every = part.first.every(length)
                 single = np.flatnonzero(part.among(np.arange(len(every)), every, windows)) if len(windows[0]) else np.zeros(0, dtype=np.int64)
